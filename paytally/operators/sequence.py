@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paytally.session import shared_dir
+
 # Consecutive sequence numbers per block for the run counter and prior maximum.
 DEFAULT_BLOCK_ROWS = 1 << 20
 
@@ -51,12 +53,16 @@ def ordinal(
     to be deterministic.  The rows are range partitioned on
     ``partition_cols + order`` into contiguous blocks and sorted within each;
     a row's position is the number of its partition's rows in earlier blocks
-    plus its place in its own block.  Nothing is collected, and no task holds
-    more than one block.
+    plus its place in its own block.  Nothing is collected, no task holds
+    more than one block, and a hot key value is split over several blocks.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     n = num_blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in partition_cols] + list(order)
+    # The blocks are checkpointed once: the per-block counts and the rows
+    # then come from the same range partitioning (range bounds are sampled
+    # per shuffle), and the input is not computed twice.
     blocks = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
@@ -64,6 +70,7 @@ def ordinal(
         # Row index inside the block: the id's low 33 bits count rows in
         # partition order, which the sort above fixes.
         .withColumn("_idx", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
+        .checkpoint(eager=True)
     )
     segments = blocks.groupBy("_blk", *partition_cols).agg(
         F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_n")
