@@ -44,23 +44,36 @@ def variant_type(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, path, "variant"))
 
 
-def coerce_id(v: Column, path: str) -> Column:
-    """BIGINT id at ``path``, or null when the value is not an integer id.
+def id_fields(v: Column, path: str, prefix: str) -> list[Column]:
+    """The raw pieces an id is judged from: its type, its text and its integer value."""
+    return [
+        variant_type(v, path).alias(f"{prefix}_type"),
+        F.try_variant_get(v, path, "string").alias(f"{prefix}_text"),
+        F.try_variant_get(v, path, "bigint").alias(f"{prefix}_number"),
+    ]
+
+
+def id_from_fields(vtype: Column, text: Column, number: Column) -> Column:
+    """BIGINT id from :func:`id_fields`, or null when the value is not an integer id.
 
     Accepted: a JSON integer, a JSON number with a fraction (truncated toward
     zero) or a string holding a base-10 integer, padded or not.  Rejected:
     booleans, objects, strings such as ``"7.5"`` and values beyond 64 bits.
     """
-    vtype = variant_type(v, path)
     is_number = vtype.isin(*_NUMBER_TYPES) | vtype.startswith("DECIMAL(")
-    text = F.try_variant_get(v, path, "string")
     is_int_string = (vtype == "STRING") & text.rlike(_STRING_ID_PATTERN)
     return (
-        F.when(is_number, F.try_variant_get(v, path, "bigint"))
+        F.when(is_number, number)
         .when(is_int_string, F.trim(text, F.lit(" \t\n\r\f\u000b")).try_cast("bigint"))
     )
 
 
+def coerce_id(v: Column, path: str) -> Column:
+    """BIGINT id at ``path`` of a parsed record; see :func:`id_from_fields`."""
+    vtype, text, number = (c for c in id_fields(v, path, "_id"))
+    return id_from_fields(vtype, text, number)
+
+
 def time_text(v: Column) -> Column:
     """``created_time`` as text when it is a JSON string, else null."""
     return F.when(variant_type(v, TIME_PATH) == "STRING",

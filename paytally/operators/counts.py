@@ -46,6 +46,33 @@ def count_by_year_receiver(payments: DataFrame) -> DataFrame:
     return payments.groupBy(_year(), "receiver_id").agg(F.count(F.lit(1)).alias("txn_count"))
 
 
+def count_by_year_role(payments: DataFrame) -> DataFrame:
+    """Payments per (year, role, user_id), role ``sent`` or ``received``, in one aggregation.
+
+    Jobs that need both the sender and the receiver table derive them from
+    this one aggregate, so the archive is parsed and shuffled once; Spark
+    reuses the single exchange for every branch that reads it.
+    """
+    roles = F.array(
+        F.struct(F.lit("sent").alias("role"), F.col("sender_id").alias("user_id")),
+        F.struct(F.lit("received").alias("role"), F.col("receiver_id").alias("user_id")),
+    )
+    return (
+        payments.select(_year(), F.inline(roles))
+        .groupBy("year", "role", "user_id")
+        .agg(F.count(F.lit(1)).alias("txn_count"))
+    )
+
+
+def role_tables(year_role: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sender and receiver count tables of :func:`count_by_year_role`."""
+    senders = year_role.where(F.col("role") == "sent").select(
+        "year", F.col("user_id").alias("sender_id"), "txn_count")
+    receivers = year_role.where(F.col("role") == "received").select(
+        "year", F.col("user_id").alias("receiver_id"), "txn_count")
+    return senders, receivers
+
+
 def union_roles(year_sender: DataFrame, year_receiver: DataFrame) -> DataFrame:
     """Sender counts then receiver counts as ``(year, user_id, txn_count)``; equal rows both stay."""
     return year_sender.withColumnRenamed("sender_id", "user_id").unionByName(

@@ -67,7 +67,8 @@ def user_balance_all_users(year_sender: DataFrame, year_receiver: DataFrame) ->
 
 def top_overlap_pct(year_sender: DataFrame, year_receiver: DataFrame, k: int = 100) -> DataFrame:
     """Per year, how many top-k senders are also top-k receivers, and that as a percent of k."""
-    years = year_sender.select("year").distinct()
+    # Every year with payments has at least one top sender.
+    years = top_senders(year_sender, None, k).select("year").distinct()
     overlap = user_balance(year_sender, year_receiver, k).groupBy("year").agg(F.count(F.lit(1)).alias("overlap"))
     return years.join(overlap, "year", "left").select(
         "year",

@@ -1,9 +1,11 @@
 """Turn raw archive lines and topic messages into payments and ticks.
 
-``parse_lines`` parses each line once and derives every field from that one
-parse.  The parse is put behind a one-element ``explode`` so that Catalyst
-cannot copy the JSON parse into each pushed-down predicate: filters on the
-derived columns stop at the generator and reuse its single parse.
+Each line is parsed once.  The parse, and then the raw field values read
+from it (type, text and number of each id, the time text), are each put
+behind a one-element ``explode``.  A generator is a barrier to predicate
+pushdown, so Catalyst cannot copy the parse or the variant lookups into each
+pushed-down predicate: filters on the derived columns stop at the generator
+and reuse the values computed once per line.
 """
 
 from __future__ import annotations
@@ -14,7 +16,8 @@ from pyspark.sql import functions as F
 from paytally.functions.records import (
     RECEIVER_PATH,
     SENDER_PATH,
-    coerce_id,
+    id_fields,
+    id_from_fields,
     local_time,
     parse_record,
     time_text,
@@ -24,16 +27,25 @@ PAYMENT_COLUMNS = ("file_path", "line_no", "sender_id", "receiver_id", "event_ti
 TICK_COLUMNS = ("source_partition", "seq", "event_time")
 
 
-def _parsed(df: DataFrame, keep: list[str]) -> DataFrame:
-    record = F.explode(F.array(parse_record(F.col("value")))).alias("_v")
-    return df.select(*keep, record)
+def _once(*cols: Column) -> Column:
+    """One-row generator over a struct: its fields are computed once per input row."""
+    return F.inline(F.array(F.struct(*cols)))
 
 
-def _reason(value: Column, v: Column, sender: Column, receiver: Column, event_time: Column) -> Column:
+def _fields(df: DataFrame, keep: list[str], with_ids: bool) -> DataFrame:
+    parsed = df.select(*keep, _once(parse_record(F.col("value")).alias("_v")))
+    v = F.col("_v")
+    raw = [time_text(v).alias("_time_text"), v.isNull().alias("_no_json")]
+    if with_ids:
+        raw += id_fields(v, SENDER_PATH, "_s") + id_fields(v, RECEIVER_PATH, "_r")
+    return parsed.select(*keep, _once(*raw))
+
+
+def _reason(value: Column, no_json: Column, sender: Column, receiver: Column, event_time: Column) -> Column:
     """Short label for why a line is not a payment; null for a valid payment."""
     return (
         F.when(value.isNull() | (F.trim(value, F.lit(" \t\n\r\f\u000b")) == ""), "blank")
-        .when(v.isNull(), "not_json")
+        .when(no_json, "not_json")
         .when(event_time.isNull(), "bad_time")
         .when(sender.isNull(), "bad_sender")
         .when(receiver.isNull(), "bad_receiver")
@@ -47,18 +59,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     or invalid) and ``reason`` (null exactly when the line is a valid
     payment).  The original ``value`` is kept untouched.
     """
-    v = F.col("_v")
-    sender = coerce_id(v, SENDER_PATH)
-    receiver = coerce_id(v, RECEIVER_PATH)
-    event_time = local_time(time_text(v))
-    return _parsed(lines, ["file_path", "line_no", "value"]).select(
+    sender = id_from_fields(F.col("_s_type"), F.col("_s_text"), F.col("_s_number"))
+    receiver = id_from_fields(F.col("_r_type"), F.col("_r_text"), F.col("_r_number"))
+    event_time = local_time(F.col("_time_text"))
+    return _fields(lines, ["file_path", "line_no", "value"], with_ids=True).select(
         "file_path",
         "line_no",
         "value",
         sender.alias("sender_id"),
         receiver.alias("receiver_id"),
         event_time.alias("event_time"),
-        _reason(F.col("value"), v, sender, receiver, event_time).alias("reason"),
+        _reason(F.col("value"), F.col("_no_json"), sender, receiver, event_time).alias("reason"),
     )
 
 
@@ -84,8 +95,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     for a missing actor is still a tick.  ``event_time`` is null for
     tombstones, non-JSON text and invalid times.
     """
-    return _parsed(messages, messages.columns).select(
-        *messages.columns, local_time(time_text(F.col("_v"))).alias("event_time")
+    return _fields(messages, messages.columns, with_ids=False).select(
+        *messages.columns, local_time(F.col("_time_text")).alias("event_time")
     )
 
 

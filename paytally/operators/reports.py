@@ -122,10 +122,10 @@ def slice_by_weekday(hour_weekday: DataFrame, weekday: int = 0) -> DataFrame:
 
 def compare_weekdays(weekday_hour_avg: DataFrame, a: int = 0, b: int = 0) -> DataFrame:
     """Hourly averages of weekdays ``a`` and ``b`` side by side; 0.0 where a side has none."""
-    side_a = weekday_hour_avg.where(F.col("weekday") == a).select("hour", F.col("avg_count").alias("avg_a"))
-    side_b = weekday_hour_avg.where(F.col("weekday") == b).select("hour", F.col("avg_count").alias("avg_b"))
-    return side_a.join(side_b, "hour", "full").select(
-        "hour",
-        F.coalesce("avg_a", F.lit(0.0)).alias("avg_a"),
-        F.coalesce("avg_b", F.lit(0.0)).alias("avg_b"),
+    # One pass with conditional aggregates instead of a self-join, so the
+    # input is computed once; ``a == b`` simply fills both columns.
+    picked = weekday_hour_avg.where(F.col("weekday").isin(a, b))
+    return picked.groupBy("hour").agg(
+        F.coalesce(F.max(F.when(F.col("weekday") == a, F.col("avg_count"))), F.lit(0.0)).alias("avg_a"),
+        F.coalesce(F.max(F.when(F.col("weekday") == b, F.col("avg_count"))), F.lit(0.0)).alias("avg_b"),
     )

@@ -104,7 +104,7 @@ def run_count(
     equals the key of the row just before it, else 1.  ``seq_col`` must be
     unique per partition.
     """
-    blk = F.floor(F.col(seq_col) / block_rows).alias("_blk")
+    blk = F.expr(f"`{seq_col}` div {int(block_rows)}").alias("_blk")
     part = [*partition_cols, "_blk"]
     w = Window.partitionBy(*part).orderBy(seq_col)
     rows = (
@@ -152,7 +152,7 @@ def prior_max(
 
     Null for the first row of each partition.
     """
-    blk = F.floor(F.col(seq_col) / block_rows).alias("_blk")
+    blk = F.expr(f"`{seq_col}` div {int(block_rows)}").alias("_blk")
     part = [*partition_cols, "_blk"]
     w = Window.partitionBy(*part).orderBy(seq_col).rowsBetween(*_ALL_BEFORE)
     rows = df.select("*", blk).withColumn("_local", F.max(value_col).over(w))

@@ -9,6 +9,7 @@ they stored, read back.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -108,16 +109,20 @@ def load_count_tables(payments: DataFrame, target_root: str) -> dict[str, dict[s
     """The batch job: six count tables, created when missing and filled with insert-ignore."""
     spark = payments.sparkSession
     payments = payments.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def load(item: tuple[str, DataFrame]) -> tuple[str, dict[str, int]]:
+        name, df = item
+        root = f"{target_root.rstrip('/')}/{name}"
+        tables.ensure_table(spark, root, COUNT_TABLE_SCHEMAS[name])
+        return name, tables.insert_ignore(df, root, counts.COUNT_TABLE_KEYS[name], schema=COUNT_TABLE_SCHEMAS[name])
+
     try:
-        report = {}
-        for name, df in counts.count_tables(payments).items():
-            root = f"{target_root.rstrip('/')}/{name}"
-            tables.ensure_table(spark, root, COUNT_TABLE_SCHEMAS[name])
-            report[name] = tables.insert_ignore(df, root, counts.COUNT_TABLE_KEYS[name],
-                                                schema=COUNT_TABLE_SCHEMAS[name])
+        # The six tables are independent jobs; submitting them together lets
+        # the scheduler overlap their stages.  Any failure is raised here.
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            return dict(pool.map(load, counts.count_tables(payments).items()))
     finally:
         payments.unpersist()
-    return report
 
 
 def count_table_summary(spark: SparkSession, target_root: str) -> DataFrame:

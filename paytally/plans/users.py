@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paytally.operators import activity, counts, leaderboards
 from paytally.plans.inputs import archive_payments
+from paytally.session import shared_dir
 
 
 def _senders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -16,6 +17,18 @@ def _receivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.count_by_year_receiver(archive_payments(spark, tables_dir))
 
 
+def _both_roles(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Sender and receiver tables from one parse and one shuffle of the archive.
+
+    The per-role aggregate is checkpointed to the shared folder: the jobs
+    below read it from several branches, and column pruning would otherwise
+    give each branch its own plan and its own parse of the archive.
+    """
+    shared_dir(spark)
+    year_role = counts.count_by_year_role(archive_payments(spark, tables_dir)).checkpoint(eager=True)
+    return counts.role_tables(year_role)
+
+
 def count_by_year_sender(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _senders(spark, tables_dir)
 
@@ -25,11 +38,11 @@ def count_by_year_receiver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def union_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return counts.union_roles(_senders(spark, tables_dir), _receivers(spark, tables_dir))
+    return counts.union_roles(*_both_roles(spark, tables_dir))
 
 
 def count_by_year_user(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return counts.count_by_year_user(_senders(spark, tables_dir), _receivers(spark, tables_dir))
+    return counts.count_by_year_user(*_both_roles(spark, tables_dir))
 
 
 def count_by_hour_sender(spark: SparkSession, tables_dir: str, year: int = 2015) -> DataFrame:
@@ -45,15 +58,15 @@ def top_receivers(spark: SparkSession, tables_dir: str, year: int | None = 2012,
 
 
 def user_balance(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
-    return leaderboards.user_balance(_senders(spark, tables_dir), _receivers(spark, tables_dir), k)
+    return leaderboards.user_balance(*_both_roles(spark, tables_dir), k)
 
 
 def user_balance_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return leaderboards.user_balance_all_users(_senders(spark, tables_dir), _receivers(spark, tables_dir))
+    return leaderboards.user_balance_all_users(*_both_roles(spark, tables_dir))
 
 
 def top_overlap_pct(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
-    return leaderboards.top_overlap_pct(_senders(spark, tables_dir), _receivers(spark, tables_dir), k)
+    return leaderboards.top_overlap_pct(*_both_roles(spark, tables_dir), k)
 
 
 def top_hour_senders(spark: SparkSession, tables_dir: str, year: int = 2015, k: int = 30) -> DataFrame:
@@ -71,12 +84,12 @@ def sender_rank_within_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_users_per_year(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
-    year_user = counts.count_by_year_user(_senders(spark, tables_dir), _receivers(spark, tables_dir))
+    year_user = counts.count_by_year_user(*_both_roles(spark, tables_dir))
     return leaderboards.top_users_per_year(year_user, k)
 
 
 def active_users_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    senders, receivers = _senders(spark, tables_dir), _receivers(spark, tables_dir)
+    senders, receivers = _both_roles(spark, tables_dir)
     return activity.active_users_per_year(senders, receivers, counts.count_by_year_user(senders, receivers))
 
 

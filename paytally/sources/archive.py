@@ -17,9 +17,25 @@ from pyspark.sql import functions as F
 ARCHIVE_PREFIX = "pay"
 
 
+def spread_narrow_input(df: DataFrame, *key_cols: str) -> DataFrame:
+    """Hash-partition a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as one file with one row group is read by a single task,
+    which would then parse every line alone.  Wide scans (many files or row
+    groups, the normal case for a large archive) are returned unchanged, so
+    no shuffle is added at scale.  Partitioning on a unique key keeps row
+    placement deterministic.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *key_cols)
+
+
 def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
     """Archive lines stored as a table ``(file_path, line_no, value)``."""
-    return spark.read.parquet(path).select("file_path", "line_no", "value")
+    lines = spark.read.parquet(path).select("file_path", "line_no", "value")
+    return spread_narrow_input(lines, "file_path", "line_no")
 
 
 def read_lines_text(spark: SparkSession, glob: str) -> DataFrame:

@@ -113,17 +113,15 @@ def insert_ignore(df: DataFrame, root: str, keys: Sequence[str],
     Returns how many rows were offered and how many were inserted.
     """
     spark = df.sparkSession
-    offered = Observation("offered")
+    offered, inserted = Observation("offered"), Observation("inserted")
     stored = read_table(spark, root, schema).select(*keys)
     fresh = df.observe(offered, F.count(F.lit(1)).alias("rows"))
     new_rows = fresh.join(stored, list(keys), "left_anti").checkpoint(eager=True)
-    inserted = new_rows.count()
-    if inserted:
-        writer = new_rows.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(current_path(spark, root))
-    return {"offered": int(offered.get.get("rows", 0)), "inserted": int(inserted)}
+    writer = new_rows.observe(inserted, F.count(F.lit(1)).alias("rows")).write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(current_path(spark, root))
+    return {"offered": int(offered.get.get("rows", 0)), "inserted": int(inserted.get.get("rows", 0))}
 
 
 def upsert(df: DataFrame, root: str, keys: Sequence[str],

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paytally.sources.archive import spread_narrow_input
 from paytally.sources.tables import is_file
 
 MESSAGE_SCHEMA = "source_partition INT, seq BIGINT, ingest_time TIMESTAMP, value STRING"
@@ -44,7 +45,7 @@ def read_topic_files(spark: SparkSession, path: str, max_files_per_trigger: int
 
 def read_topic_log(spark: SparkSession, path: str) -> DataFrame:
     """The stored message log, read as a batch table."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    return spread_narrow_input(spark.read.schema(MESSAGE_SCHEMA).parquet(path), "source_partition", "seq")
 
 
 def publish(messages: DataFrame, target: str, fmt: str = "parquet", **options: str) -> None:
