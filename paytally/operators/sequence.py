@@ -40,6 +40,13 @@ def _null_safe_on(left: str, right: str, cols: Sequence[str]) -> Column:
     return cond
 
 
+def _materialize(rows: DataFrame) -> DataFrame:
+    """Checkpoint per-row block results once, so the rows and the per-block
+    summary come from one evaluation of the input and of the window."""
+    shared_dir(rows.sparkSession)
+    return rows.checkpoint(eager=True)
+
+
 def ordinal(
     df: DataFrame,
     order: Sequence[Column],
@@ -114,6 +121,7 @@ def run_count(
         .withColumn("_brk", F.when(F.col("_prev").isNotNull() & (F.col("_prev") != F.col(key_col)), F.col("_i")))
         .withColumn("_last_brk", F.max("_brk").over(w.rowsBetween(*_UP_TO_HERE)))
     )
+    rows = _materialize(rows)
     summary = rows.groupBy(*part).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min_by(key_col, seq_col).alias("_first_key"),
@@ -155,7 +163,7 @@ def prior_max(
     blk = F.expr(f"`{seq_col}` div {int(block_rows)}").alias("_blk")
     part = [*partition_cols, "_blk"]
     w = Window.partitionBy(*part).orderBy(seq_col).rowsBetween(*_ALL_BEFORE)
-    rows = df.select("*", blk).withColumn("_local", F.max(value_col).over(w))
+    rows = _materialize(df.select("*", blk).withColumn("_local", F.max(value_col).over(w)))
     summary = rows.groupBy(*part).agg(F.max(value_col).alias("_bmax"))
     ws = Window.partitionBy(*partition_cols).orderBy("_blk").rowsBetween(*_ALL_BEFORE)
     summary = summary.select(*part, F.max("_bmax").over(ws).alias("_carry"))

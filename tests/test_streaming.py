@@ -112,3 +112,24 @@ def test_partitions_without_ticks_keep_snapshot(spark, scratch_dir):
     run(spark, jobs.start_snapshot, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ck", unit="hour")
     snap = {r.source_partition: r.hour for r in spark.read.parquet(f"{scratch_dir}/out").collect()}
     assert snap == {0: 11, 1: 9}
+
+
+@pytest.mark.parametrize("pieces", [1, 3, 7])
+def test_stream_counter_equals_batch_history(spark, scratch_dir, pieces):
+    """The live counter over a topic log cut into deliveries equals the batch recomputation."""
+    from conftest import tables_dir
+
+    from paytally.operators.parse import ticks
+    from paytally.operators.ticks import run_count_history
+    from paytally.sources.topic import read_topic_log
+
+    log_path = f"{tables_dir('sf0.001')}/stream_messages.parquet"
+    log = read_topic_log(spark, log_path)
+    # arrival order: ingest time never decreases with the offset inside a partition
+    rows = [tuple(r) for r in log.orderBy("ingest_time", "source_partition", "seq").collect()]
+    step = -(-len(rows) // pieces)
+    write_deliveries(spark, f"{scratch_dir}/in", rows, list(range(step, len(rows), step)))
+    run(spark, jobs.start_live_series, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    live = {(r.source_partition, r.seq): r.y for r in spark.read.parquet(f"{scratch_dir}/out").collect()}
+    batch = {(r.source_partition, r.seq): r.counting for r in run_count_history(ticks(log), "hour").collect()}
+    assert live == batch
