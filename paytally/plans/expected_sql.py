@@ -1,4 +1,4 @@
-"""Reference SQL of the batch queries, for checking them against DuckDB.
+"""Expected-result SQL of the batch queries, for checking them against DuckDB.
 
 Each query's result is stated independently in DuckDB SQL under ``sql/``:
 ``payments_and_ticks.sql`` parses the raw tables (registered as views under
@@ -18,11 +18,11 @@ def _read(name: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of the queries that have reference SQL."""
+    """Names of the queries that have expected-result SQL."""
     folder = resources.files("paytally.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql") and p.name[:-4] != _PRELUDE)
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The full DuckDB statement giving the expected result of query ``name``."""
     return f"WITH {_read(_PRELUDE).strip()}\nSELECT * FROM (\n{_read(name).strip()}\n)"

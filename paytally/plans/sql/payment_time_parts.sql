@@ -1,4 +1,4 @@
--- Reference result of the payment_time_parts query for DuckDB, placed after the common
+-- Expected result of the payment_time_parts query for DuckDB, placed after the common
 -- expressions of payments_and_ticks.sql.
 SELECT file_path, line_no, year(event_time)::INT AS year, month(event_time)::INT AS month,
        day(event_time)::INT AS date, dayofweek(event_time)::INT AS dayofweek, ((dayofweek(event_time) + 6) % 7)::INT AS weekday,

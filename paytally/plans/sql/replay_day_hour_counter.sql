@@ -1,4 +1,4 @@
--- Reference result of the replay_day_hour_counter query for DuckDB, placed after the common
+-- Expected result of the replay_day_hour_counter query for DuckDB, placed after the common
 -- expressions of payments_and_ticks.sql.
 WITH t AS (
     SELECT a.file_path, a.line_no, a.event_time,

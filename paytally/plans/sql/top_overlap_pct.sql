@@ -1,4 +1,4 @@
--- Reference result of the top_overlap_pct query for DuckDB, placed after the common
+-- Expected result of the top_overlap_pct query for DuckDB, placed after the common
 -- expressions of payments_and_ticks.sql.
 WITH s AS (SELECT year, sender_id, txn_count, rank FROM (
     SELECT year, sender_id, txn_count, row_number() OVER (PARTITION BY year ORDER BY txn_count DESC, sender_id)::INT AS rank

@@ -1,4 +1,4 @@
--- Reference result of the topic_backfill_from_archive query for DuckDB, placed after the common
+-- Expected result of the topic_backfill_from_archive query for DuckDB, placed after the common
 -- expressions of payments_and_ticks.sql.
 WITH day AS (
     SELECT a.file_path, a.line_no, a.value, p.event_time

@@ -1,4 +1,4 @@
--- Reference result of the topic_wide_run_counter query for DuckDB, placed after the common
+-- Expected result of the topic_wide_run_counter query for DuckDB, placed after the common
 -- expressions of payments_and_ticks.sql.
 WITH t AS (
     SELECT source_partition, seq, ingest_time, event_time,

@@ -1,3 +1,3 @@
--- Reference result of the year_dayofweek_profile query for DuckDB, placed after the common
+-- Expected result of the year_dayofweek_profile query for DuckDB, placed after the common
 -- expressions of payments_and_ticks.sql.
 SELECT year, dayofweek, sum(txn_count)::BIGINT AS txn_count FROM base_counts GROUP BY ALL

@@ -1,4 +1,4 @@
--- Reference result of the yearly_growth query for DuckDB, placed after the common
+-- Expected result of the yearly_growth query for DuckDB, placed after the common
 -- expressions of payments_and_ticks.sql.
 WITH t AS (SELECT year, sum(txn_count)::BIGINT AS txn_count FROM base_counts GROUP BY ALL)
 SELECT t.year, t.txn_count, p.txn_count AS prev_count,

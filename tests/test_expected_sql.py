@@ -1,4 +1,4 @@
-"""Every batch and live query against its DuckDB reference SQL."""
+"""Every batch and live query against its DuckDB expected-result SQL."""
 
 import duckdb
 import pytest
@@ -6,7 +6,7 @@ from conftest import tables_dir
 from helpers import rows_of
 
 from paytally.plans import archive, reports, topic, users
-from paytally.plans.reference_sql import available, reference_sql
+from paytally.plans.expected_sql import available, expected_sql
 from paytally.streaming import jobs as live
 
 TABLES = ("archive_lines", "stream_messages", "prior_time_counts", "prior_sender_counts", "prior_receiver_counts")
@@ -29,7 +29,7 @@ def duck_rows(folder, sql):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", available())
-def test_matches_reference(spark, name, scale):
+def test_matches_expected_result(spark, name, scale):
     folder = tables_dir(scale)
     got = job(name)(spark, folder)
-    assert rows_of(got.collect()) == duck_rows(folder, reference_sql(name))
+    assert rows_of(got.collect()) == duck_rows(folder, expected_sql(name))
