@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paytally.session import shared_dir
+
 _SNAPSHOT = re.compile(r"^v(\d{6})$")
 
 
@@ -113,6 +115,7 @@ def insert_ignore(df: DataFrame, root: str, keys: Sequence[str],
     Returns how many rows were offered and how many were inserted.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     offered, inserted = Observation("offered"), Observation("inserted")
     stored = read_table(spark, root, schema).select(*keys)
     fresh = df.observe(offered, F.count(F.lit(1)).alias("rows"))

@@ -27,7 +27,7 @@ from paytally.operators.ticks import (
     snapshot_key_values,
 )
 from paytally.plans.inputs import archive_payments, stream_messages_path
-from paytally.session import run_dir
+from paytally.session import run_dir, shared_dir
 from paytally.sources.topic import read_topic_files
 from paytally.streaming.counters import count_runs
 from paytally.streaming.sinks import (
@@ -106,6 +106,7 @@ def start_live_vs_history(messages: DataFrame, history: DataFrame, keys: list[st
     on (dayofweek, hour); it has at most 168 rows, a fixed bound, so it is
     read once, kept, and broadcast.
     """
+    shared_dir(history.sparkSession)
     hist = F.broadcast(history.checkpoint(eager=True))
     live = clock_counts(_ticks(messages), "hour")
 
