@@ -114,7 +114,7 @@ def topic_wide_counter(messages: DataFrame, unit: str = "hour") -> DataFrame:
     )
     keyed = ordered.withColumn("_key", counter_key(F.col("event_time"), unit))
     counted = run_count(keyed, [], "arrival", "_key")
-    return counted.select("arrival", "source_partition", "seq", "ingest_time", "event_time", "counting")
+    return counted.select("arrival", "source_partition", "seq", "event_time", "counting")
 
 
 def topic_wide_run_counter(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -126,8 +126,13 @@ def start_live_vs_history(messages: DataFrame, history: DataFrame, keys: list[st
 
 def start_message_tally(messages: DataFrame, target: str, checkpoint: str,
                         trigger: dict = EVERY_SECOND) -> StreamingQuery:
-    """Raw messages and usable ticks per partition; malformed messages only count as rejected."""
-    parsed = parse_messages(messages)
+    """Raw messages and usable ticks per partition; malformed messages only count as rejected.
+
+    Each micro-batch's raw message count is also recorded, before parsing, as
+    the observed metric ``raw_messages`` in the query's progress reports.
+    """
+    raw = messages.observe("raw_messages", F.count(F.lit(1)).alias("messages"))
+    parsed = parse_messages(raw)
     tally = parsed.groupBy("source_partition").agg(
         F.count(F.lit(1)).alias("messages"), F.count("event_time").alias("ticks"))
 

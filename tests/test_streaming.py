@@ -99,9 +99,12 @@ def test_tally_counts_rejected_messages(spark, scratch_dir):
     extra = [(0, 100, dt.datetime(2015, 1, 3), None), (0, 101, dt.datetime(2015, 1, 3), "{not json"),
              (1, 5, dt.datetime(2015, 1, 3), record(created="2015-01-03"))]
     write_deliveries(spark, f"{scratch_dir}/in", messages(extra), [4])
-    run(spark, jobs.start_message_tally, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    query = run(spark, jobs.start_message_tally, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ck")
     got = {tuple(r) for r in spark.read.parquet(f"{scratch_dir}/out").select(*jobs.TALLY_COLUMNS).collect()}
     assert got == {(0, 11, 9, 2), (1, 1, 0, 1)}
+    per_batch = [p.observedMetrics["raw_messages"]["messages"] for p in query.recentProgress
+                 if "raw_messages" in p.observedMetrics]
+    assert sum(per_batch) == 12 and len(per_batch) == 2
 
 
 def test_partitions_without_ticks_keep_snapshot(spark, scratch_dir):
