@@ -46,3 +46,12 @@ def test_stored_tables_prune_columns(spark, scratch_dir):
 def test_run_counter_has_no_unpartitioned_window(spark):
     text = plan(topic.run_count_history_hour(spark, tables_dir("sf0.001")))
     assert "SinglePartition" not in text
+
+
+def test_top_k_limits_before_the_shuffle(spark):
+    df = users.top_senders(spark, tables_dir("sf0.001"), year=None, k=10)
+    text = df._jdf.queryExecution().executedPlan().toString()
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in text + final
+    assert "Partial" in final.split("WindowGroupLimit", 2)[-1] or "Partial" in text
