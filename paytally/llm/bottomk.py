@@ -26,9 +26,10 @@ def with_sketch(df: DataFrame, text: str, name: str, k: int = SKETCH_SIZE, shing
     A text shorter than a shingle is one shingle; null and blank texts have an
     empty sketch.
     """
-    words = df.withColumn("_words", F.filter(F.split(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != ""))
+    words = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    # Each word is hashed once; a shingle's hash is made from its words' hashes.
+    words = df.withColumn("_words", F.transform(words, lambda w: F.xxhash64(w)))
     n = F.size("_words")
-    # Indexing an array is checked nowhere else: all places lie inside it.
     shingles = F.transform(F.sequence(F.lit(0), n - shingle_words), lambda i: F.xxhash64(*[F.get("_words", i + j) for j in range(shingle_words)]))
     short = F.array(F.xxhash64(*[F.get("_words", F.lit(j)) for j in range(shingle_words)]))
     hashes = F.when(n == 0, F.array().cast("array<bigint>")).when(n < shingle_words, short).otherwise(shingles)
