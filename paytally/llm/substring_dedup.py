@@ -9,8 +9,8 @@ and their neighbours.  Equal passages therefore get equal symbols everywhere
 except near their ends.
 
 Each symbol keeps track of the words that its name and place depend on.  A
-window of words is filed under the smallest name among the symbols that depend
-on nothing outside the window.  Equal windows are filed under equal names,
+window of words is filed under the longest symbol that depends on nothing
+outside the window, as a long symbol is rarely shared by chance.  Equal windows are filed under equal names,
 whatever surrounds them, and neighbouring windows mostly share one.  So a text
 falls into short stretches, about one for every dozen words, and only those are
 exchanged:
@@ -20,7 +20,7 @@ exchanged:
 3. Stretches that share a name but differ hold windows at the edge of a
    repeat.  Only these are compared window by window.
 
-Equality is decided by 128-bit hashes of word sequences.
+Equality is decided by hashes of word sequences of about 128 bits.
 """
 
 from __future__ import annotations
@@ -37,26 +37,27 @@ from paytally.llm.wordhash import Powers, mix, slices, word_hashes
 from paytally.session import ship_package
 
 WINDOW_WORDS = 50
-ROUNDS = 3
+ROUNDS = 4
 
 _U = np.uint64
 _NONE = _U(0xFFFFFFFFFFFFFFFF)
 _SEQUENCE_POWERS = (Powers(0xA0761D6478BD642F), Powers(0xE7037ED1A0B428DB))
 
 
-def recompress(words: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(name, first, end)`` of the symbols after some rounds; each depends on words ``first`` to ``end - 1``.
+def recompress(words: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(name, length, first, end)`` of the symbols after some rounds; each depends on words ``first`` to ``end - 1``.
 
     ``words`` holds word hashes with a 0 before, between and after texts.  The
     0 never joins anything, and what depends on a text's edge depends on it.
     """
     name, first = words, np.arange(len(words))
-    end = first + 1
+    at, end = first, first + 1
     for k in range(rounds):
         # Runs of one symbol: a run ends where the neighbours differ, and so depends on both.
         heads = np.flatnonzero(np.concatenate([[True], name[1:] != name[:-1]]))
         length = np.diff(np.append(heads, len(name)))
         tails = heads + length - 1
+        at = at[heads]
         name, first, end = (
             np.where(length > 1, mix(name[heads] + length.astype(_U) * _U(0x9E3779B97F4A7C15)), name[heads]),
             first[np.maximum(heads - 1, 0)], end[np.minimum(tails + 1, len(end) - 1)])
@@ -69,8 +70,8 @@ def recompress(words: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.
         # A left symbol never joins the one before it, nor a right one the one after, whatever these are.
         first = np.where(left[heads], first[heads], first[np.maximum(heads - 1, 0)])
         end = np.where(right[tails], end[tails], end[np.minimum(tails + 1, len(end) - 1)])
-        name = np.where(joins[heads], mix(name[heads] * _U(3) + mix(name[tails])), name[heads])
-    return name, first, end
+        name, at = np.where(joins[heads], mix(name[heads] * _U(3) + mix(name[tails])), name[heads]), at[heads]
+    return name, np.diff(np.append(at, len(words))), first, end
 
 
 def sequence_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,12 +85,17 @@ def sequence_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
 
 
 def names_of_windows(words: np.ndarray, window: int, rounds: int = ROUNDS) -> np.ndarray:
-    """For each place in ``words``, the smallest name of a symbol that depends only on the window that starts there."""
-    name, first, end = recompress(words, rounds)
+    """For each place in ``words``, the longest symbol that depends only on the window that starts there.
+
+    Of equally long ones the smallest name counts.  The result's upper bits
+    hold the length, counted down, and the others the name.
+    """
+    name, length, first, end = recompress(words, rounds)
     # A symbol belongs to all windows from end - window to first; cover them with two ranges of 2**k places.
     lo, hi = np.maximum(end - window, 0), first
     fits = (lo <= hi) & (name != 0)
-    lo, hi, name = lo[fits], hi[fits], mix(name[fits])
+    lo, hi = lo[fits], hi[fits]
+    name = (_U(62) - np.minimum(length[fits], 62).astype(_U)) << _U(58) | mix(name[fits]) >> _U(6)
     size = np.log2(hi - lo + 1).astype(np.int64)
     best = np.full(len(words), _NONE)
     for k in range(int(window).bit_length() - 1, -1, -1):
@@ -103,7 +109,7 @@ def names_of_windows(words: np.ndarray, window: int, rounds: int = ROUNDS) -> np
 
 
 def stretches(texts: pa.Array, window: int) -> tuple[np.ndarray, ...]:
-    """``(row, start, windows, name, hash, hash)``: stretches of windows filed under one name, in texts of ``window`` words or more."""
+    """``(row, start, windows, name, hash)``: stretches of windows filed under one name, in texts of ``window`` words or more."""
     hashes, counts = word_hashes(texts)
     offsets = np.concatenate([[0], np.cumsum(counts)])
     row_of = np.repeat(np.arange(len(counts)), counts)
@@ -115,15 +121,16 @@ def stretches(texts: pa.Array, window: int) -> tuple[np.ndarray, ...]:
     row = np.repeat(np.arange(len(counts)), n)
     at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + begin[row]
     if not len(at):
-        return tuple(np.zeros(0, np.int64) for _ in range(6))
+        return tuple(np.zeros(0, np.int64) for _ in range(5))
     key = best[at]
     alone = np.flatnonzero(key == _NONE)
     # A window without a symbol of its own, as within a long run, is filed under its words.
     key[alone] = sequence_hashes(words, at[alone], at[alone] + window)[0].view(_U)
     heads = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (row[1:] != row[:-1])]))
     size = np.diff(np.append(heads, len(key)))
-    h1, h2 = sequence_hashes(words, at[heads], at[heads] + size + window - 1)
-    return row[heads], at[heads] - begin[row[heads]], size, key[heads].view(np.int64), h1, h2
+    # The name is itself a hash of some of the words, so one more makes about 128 bits.
+    h1, _ = sequence_hashes(words, at[heads], at[heads] + size + window - 1)
+    return row[heads], at[heads] - begin[row[heads]], size, key[heads].view(np.int64), h1
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -161,9 +168,9 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
             for part in slices(batch):
                 row, *columns = stretches(part.column("text"), window)
                 ids = [part.column(c).take(pa.array(row)) for c in ("doc_id", "sum")]
-                yield pa.RecordBatch.from_arrays([*ids, *map(pa.array, columns)], ["doc_id", "sum", "start", "size", "name", "h1", "h2"])
+                yield pa.RecordBatch.from_arrays([*ids, *map(pa.array, columns)], ["doc_id", "sum", "start", "size", "name", "h1"])
 
-    found = docs.select("doc_id", "sum", "text").mapInArrow(find, "doc_id BIGINT, sum BIGINT, start BIGINT, size BIGINT, name BIGINT, h1 BIGINT, h2 BIGINT")
+    found = docs.select("doc_id", "sum", "text").mapInArrow(find, "doc_id BIGINT, sum BIGINT, start BIGINT, size BIGINT, name BIGINT, h1 BIGINT")
     found = found.withColumn("start", F.col("start").cast("int")).withColumn("size", F.col("size").cast("int"))
     shared = (
         found.groupBy("name").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.min("h1").alias("c"), F.max("h1").alias("d"))
@@ -171,8 +178,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     )
     shared = stored(shared, "repeat-names")
     likely = stored(found.join(shared, "name"), "repeat-stretches")
-    firsts = stored(likely.groupBy("h1", "h2").agg(F.min("doc_id").alias("owner")), "repeat-owners")
-    judged = likely.join(firsts, ["h1", "h2"]).withColumn("repeat", F.col("owner") < F.col("doc_id")).filter("repeat OR differ")
+    firsts = stored(likely.groupBy("name", "h1").agg(F.min("doc_id").alias("owner")), "repeat-owners")
+    judged = likely.join(firsts, ["name", "h1"]).withColumn("repeat", F.col("owner") < F.col("doc_id")).filter("repeat OR differ")
     by_row = judged.groupBy("doc_id", "sum").agg(F.collect_list(F.struct("start", "size", "repeat")).alias("found"))
 
     schema = "doc_id BIGINT, sum BIGINT, n_words BIGINT, n_removed BIGINT, kept STRING, starts ARRAY<INT>, sizes ARRAY<INT>, places ARRAY<INT>, h1 ARRAY<BIGINT>, h2 ARRAY<BIGINT>"
