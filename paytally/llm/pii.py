@@ -254,7 +254,7 @@ def mask(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t if not t else masked(t, all_spans(t, model)[1]) for t in map(pa.Scalar.as_py, batch.column("text"))]
+            texts = [t if not t else masked(t, all_spans(t, model)[1]) for t in (x.as_py() for x in batch.column("text"))]
             yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
 
     changed = docs.mapInArrow(run, docs.schema)
