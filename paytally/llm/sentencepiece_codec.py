@@ -32,7 +32,7 @@ from paytally.session import ship_package
 MODEL_NAME = "piece_bpe_32k.model"
 # Words of up to this many characters are remembered, this many at a time.
 WORD_CHARS = 64
-WORDS_KEPT = 800_000
+WORDS_KEPT = 400_000
 _SPACE = "▁"
 # Superscript and fraction signs, which count as word characters but are no letters.
 _SIGNS = "²³¹¼½¾"
