@@ -44,12 +44,30 @@ def variant_type(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, path, "variant"))
 
 
-def id_fields(v: Column, path: str, prefix: str) -> list[Column]:
-    """The raw pieces an id is judged from: its type, its text and its integer value."""
+# The two ids with all their digits.
+_EXACT_IDS = "actor STRUCT<id: DECIMAL(38,18)>, transactions ARRAY<STRUCT<target: STRUCT<id: DECIMAL(38,18)>>>"
+
+
+def _exact_number(value: Column, path: str) -> Column:
+    record = F.from_json(value, _EXACT_IDS)
+    found = record["actor"]["id"] if path == SENDER_PATH else F.get(record["transactions"], 0)["target"]["id"]
+    return found.try_cast("bigint")
+
+
+def id_fields(v: Column, path: str, prefix: str, value: Column | None = None) -> list[Column]:
+    """The raw pieces an id is judged from: its type, its text and its integer value.
+
+    A number too long or written with an exponent is held as a double, which
+    loses digits.  Given the record's text ``value``, such an id is read again
+    from there.
+    """
+    number = F.try_variant_get(v, path, "bigint")
+    if value is not None:
+        number = F.when(variant_type(v, path) == "DOUBLE", F.coalesce(_exact_number(value, path), number)).otherwise(number)
     return [
         variant_type(v, path).alias(f"{prefix}_type"),
         F.try_variant_get(v, path, "string").alias(f"{prefix}_text"),
-        F.try_variant_get(v, path, "bigint").alias(f"{prefix}_number"),
+        number.alias(f"{prefix}_number"),
     ]
 
 

@@ -69,17 +69,24 @@ def active_users_per_year(year_sender: DataFrame, year_receiver: DataFrame, year
     )
 
 
+# Parts of a year whose sketches are merged apart.
+SKETCH_PARTS = 64
+
+
 def approx_active_users_per_year(payments: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct senders, receivers and users per year from mergeable HLL sketches.
 
-    One sketch per role and year is built with partial aggregation; the
+    Sketches are merged in two steps, first by year and part of the payments,
+    so that the tasks' sketches of a year do not all meet in one task.  The
     users estimate is the union of the two role sketches, so the payments
     are read once.
     """
-    sketches = payments.groupBy(F.year("event_time").alias("year")).agg(
+    part = F.pmod(F.xxhash64("sender_id", "receiver_id"), F.lit(SKETCH_PARTS))
+    parts = payments.groupBy(F.year("event_time").alias("year"), part.alias("_part")).agg(
         F.hll_sketch_agg("sender_id", lg_k).alias("_s"),
         F.hll_sketch_agg("receiver_id", lg_k).alias("_r"),
     )
+    sketches = parts.groupBy("year").agg(F.hll_union_agg("_s").alias("_s"), F.hll_union_agg("_r").alias("_r"))
     return sketches.select(
         "year",
         F.hll_sketch_estimate("_s").cast("double").alias("senders"),
@@ -102,3 +109,23 @@ def approx_top_senders(payments: DataFrame, k: int = 100, tracked: int = TOP_K_T
         F.col("_e.item").cast("bigint").alias("sender_id"),
         F.col("_e.count").cast("bigint").alias("est_count"),
     )
+
+
+def first_payment_per_user(payments: DataFrame) -> DataFrame:
+    """When each user first sent or received a payment, and the year of it."""
+    both = payments.select(F.explode(F.array("sender_id", "receiver_id")).alias("user_id"), "event_time")
+    first = both.groupBy("user_id").agg(F.min("event_time").alias("first_time"))
+    return first.withColumn("join_year", F.year("first_time"))
+
+
+def sender_receiver_pairs_per_year(payments: DataFrame) -> DataFrame:
+    """Per year, its payments, its distinct sender-receiver pairs, and how much pairs with several payments carry."""
+    pairs = payments.groupBy(F.year("event_time").alias("year"), "sender_id", "receiver_id").agg(F.count(F.lit(1)).alias("n"))
+    repeated = F.col("n") >= 2
+    total = F.sum("n")
+    return pairs.groupBy("year").agg(
+        total.alias("txn_count"),
+        F.count(F.lit(1)).alias("pairs"),
+        F.count_if(repeated).alias("repeated_pairs"),
+        (F.sum(F.when(repeated, F.col("n")).otherwise(0)) / total).alias("repeated_share"),
+    )

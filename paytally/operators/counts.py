@@ -98,10 +98,13 @@ def count_by_hour_sender(payments: DataFrame, year: int = 2015) -> DataFrame:
 
 def count_tables(payments: DataFrame) -> dict[str, DataFrame]:
     """All six count tables, keyed by their stored names."""
-    ydh = count_by_year_dayofweek_hour(payments)
+    return count_tables_from(
+        count_by_year_dayofweek_hour(payments), count_by_year_sender(payments), count_by_year_receiver(payments))
+
+
+def count_tables_from(ydh: DataFrame, ys: DataFrame, yr: DataFrame) -> dict[str, DataFrame]:
+    """All six count tables from the three finest: by year-weekday-hour, year-sender and year-receiver."""
     dh = count_by_dayofweek_hour(ydh)
-    ys = count_by_year_sender(payments)
-    yr = count_by_year_receiver(payments)
     return {
         "year_dayofweek_hour": ydh,
         "dayofweek_hour": dh,

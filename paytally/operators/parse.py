@@ -37,7 +37,7 @@ def _fields(df: DataFrame, keep: list[str], with_ids: bool) -> DataFrame:
     v = F.col("_v")
     raw = [time_text(v).alias("_time_text"), v.isNull().alias("_no_json")]
     if with_ids:
-        raw += id_fields(v, SENDER_PATH, "_s") + id_fields(v, RECEIVER_PATH, "_r")
+        raw += id_fields(v, SENDER_PATH, "_s", F.col("value")) + id_fields(v, RECEIVER_PATH, "_r", F.col("value"))
     return parsed.select(*keep, _once(*raw))
 
 

@@ -129,3 +129,31 @@ def compare_weekdays(weekday_hour_avg: DataFrame, a: int = 0, b: int = 0) -> Dat
         F.coalesce(F.max(F.when(F.col("weekday") == a, F.col("avg_count"))), F.lit(0.0)).alias("avg_a"),
         F.coalesce(F.max(F.when(F.col("weekday") == b, F.col("avg_count"))), F.lit(0.0)).alias("avg_b"),
     )
+
+
+def daily_payment_trend(payments: DataFrame) -> DataFrame:
+    """Payments per calendar date and their average over the seven dates up to it; dates without payments count as 0."""
+    daily = payments.groupBy(F.to_date("event_time").alias("date")).agg(F.count(F.lit(1)).alias("txn_count"))
+    # One row per date: the window's only partition grows with the years covered, not with the payments.
+    week = Window.orderBy(F.unix_date("date")).rangeBetween(-6, 0)
+    return daily.withColumn("avg_7_days", F.sum("txn_count").over(week) / 7)
+
+
+def archive_lateness_by_day(payments: DataFrame) -> DataFrame:
+    """Payments per date of their archive file and days that they are late; only files named by date count."""
+    name = r"^([0-9]{4}_[0-9]{2})/pay_(\1_[0-9]{2})-[0-9]+\.json$"
+    file_date = F.try_to_date(F.nullif(F.regexp_extract("file_path", name, 2), F.lit("")), "yyyy_MM_dd")
+    dated = payments.select(file_date.alias("file_date"), F.to_date("event_time").alias("_paid")).where("file_date IS NOT NULL")
+    return dated.groupBy("file_date", F.datediff("file_date", "_paid").alias("days_late")).agg(F.count(F.lit(1)).alias("txn_count"))
+
+
+def stored_time_reports(time_counts: DataFrame, before: int = 2017) -> DataFrame:
+    """The points of the year, year-by-hour and year-by-weekday charts, from a stored year-weekday-hour table."""
+    total = F.sum("txn_count").alias("txn_count")
+
+    def chart(report: str, rows: DataFrame, x: str) -> DataFrame:
+        points = rows.groupBy("year", F.col(x).alias("x")).agg(total)
+        return points.select(F.lit(report).alias("report"), "year", "x", "txn_count")
+
+    yearly = chart("year", time_counts.where(F.col("year") < before), "year")
+    return yearly.union(chart("year_hour", time_counts, "hour")).union(chart("year_dayofweek", time_counts, "dayofweek"))

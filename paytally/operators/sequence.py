@@ -67,11 +67,11 @@ def ordinal(
     shared_dir(spark)
     n = num_blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in partition_cols] + list(order)
-    # The blocks are checkpointed once: the per-block counts and the rows
-    # then come from the same range partitioning (range bounds are sampled
-    # per shuffle), and the input is not computed twice.
+    # Range partitioning samples its input first, so the rows are stored before
+    # it and the input is computed once.  The blocks are stored too: their
+    # counts and rows then come from the same range bounds.
     blocks = (
-        df.repartitionByRange(n, *keys)
+        _materialize(df).repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_blk", F.spark_partition_id())
         # Row index inside the block: the id's low 33 bits count rows in
@@ -80,8 +80,12 @@ def ordinal(
         .checkpoint(eager=True)
     )
     segments = blocks.groupBy("_blk", *partition_cols).agg(
-        F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_n")
+        F.min("_idx").alias("_first"), F.max("_idx").alias("_last"), F.count(F.lit(1)).alias("_n")
     )
+    # An index that ran out of its 33 bits starts again at 0, so the block's places no longer follow each other.
+    fits = F.col("_last") - F.col("_first") + 1 == F.col("_n")
+    segments = segments.withColumn("_n", F.when(fits, F.col("_n")).otherwise(
+        F.raise_error(F.lit("a block has over 2^33 rows: raise num_blocks or spark.sql.shuffle.partitions"))))
     before = Window.partitionBy(*partition_cols).orderBy("_blk").rowsBetween(*_ALL_BEFORE)
     segments = segments.select(
         "_blk", *partition_cols, "_first",

@@ -21,9 +21,9 @@ from paytally.operators.quality import duplicate_archive_lines as _duplicates
 from paytally.operators.quality import parse_quality_by_file as _quality
 from paytally.operators.sequence import ordinal
 from paytally.plans.inputs import archive_lines, archive_payments, parsed_archive
-from paytally.session import run_dir
+from paytally.session import run_dir, shared_dir
 from paytally.sources import tables
-from paytally.sources.archive import day_lines
+from paytally.sources.archive import day_lines, is_day_file, read_lines_text
 from paytally.sources.topic import publish
 
 DEFAULT_DAY = "2017-06-15"
@@ -56,7 +56,9 @@ def ingest_archive(lines: DataFrame, payments_root: str, quarantine_root: str) -
     Each table is written as a new snapshot, so a rerun over the same
     archive stores the same content again.  Returns the snapshot folders.
     """
-    parsed = parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    # Only rejected lines need their text after the parse.
+    text = F.when(F.col("reason").isNotNull(), F.col("value"))
+    parsed = parse_lines(lines).withColumn("value", text).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stored = tables.write_snapshot(_with_year(valid_payments(parsed)), payments_root, ["year"])
         quarantined = tables.write_snapshot(rejected_lines(parsed), quarantine_root)
@@ -74,7 +76,21 @@ def ingest_day(lines: DataFrame, day: str | dt.date, payments_root: str) -> dict
     spark = lines.sparkSession
     tables.ensure_table(spark, payments_root, PAYMENTS_SCHEMA, ["year"])
     fresh = _with_year(valid_payments(parse_lines(day_lines(lines, day))))
-    return tables.insert_ignore(fresh, payments_root, ["file_path", "line_no"], ["year"], PAYMENTS_SCHEMA)
+    # All keys lie in the day's own files, so no other stored payment is compared.
+    return tables.insert_ignore(fresh, payments_root, ["file_path", "line_no"], ["year"], PAYMENTS_SCHEMA,
+                                among=is_day_file(F.col("file_path"), day))
+
+
+def ingest_day_text(spark: SparkSession, archive_root: str, day: str | dt.date, payments_root: str) -> dict[str, int]:
+    """Append one day's payments from JSON-lines text files; only that day's files are read.
+
+    Text lines have no number, so a file is loaded as a whole: files that have
+    stored payments already are skipped.
+    """
+    tables.ensure_table(spark, payments_root, PAYMENTS_SCHEMA, ["year"])
+    fresh = _with_year(valid_payments(parse_lines(read_lines_text(spark, archive_root, day))))
+    return tables.insert_ignore(fresh, payments_root, ["file_path"], ["year"], PAYMENTS_SCHEMA,
+                                among=is_day_file(F.col("file_path"), day))
 
 
 def read_payments(spark: SparkSession, payments_root: str) -> DataFrame:
@@ -109,6 +125,7 @@ def load_count_tables(payments: DataFrame, target_root: str) -> dict[str, dict[s
     """The batch job: six count tables, created when missing and filled with insert-ignore."""
     spark = payments.sparkSession
     payments = payments.persist(StorageLevel.MEMORY_AND_DISK)
+    shared_dir(spark)
 
     def load(item: tuple[str, DataFrame]) -> tuple[str, dict[str, int]]:
         name, df = item
@@ -120,7 +137,10 @@ def load_count_tables(payments: DataFrame, target_root: str) -> dict[str, dict[s
         # The six tables are independent jobs; submitting them together lets
         # the scheduler overlap their stages.  Any failure is raised here.
         with ThreadPoolExecutor(max_workers=6) as pool:
-            return dict(pool.map(load, counts.count_tables(payments).items()))
+            # The three finest tables are computed once; the others are sums of them.
+            finest = pool.map(lambda count: count(payments).checkpoint(eager=True), (
+                counts.count_by_year_dayofweek_hour, counts.count_by_year_sender, counts.count_by_year_receiver))
+            return dict(pool.map(load, counts.count_tables_from(*finest).items()))
     finally:
         payments.unpersist()
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paytally.operators import activity, counts, reports
-from paytally.plans.inputs import archive_payments
+from paytally.plans.inputs import archive_payments, table_path
+from paytally.sources.tables import read_count_table
 
 
 def _base(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,3 +97,16 @@ def payment_time_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def self_payments_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.self_payments_per_year(archive_payments(spark, tables_dir))
+
+
+def daily_payment_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.daily_payment_trend(archive_payments(spark, tables_dir))
+
+
+def archive_lateness_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.archive_lateness_by_day(archive_payments(spark, tables_dir))
+
+
+def stored_time_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart points from the stored count table alone; the archive is not read."""
+    return reports.stored_time_reports(read_count_table(spark, table_path(tables_dir, "prior_time_counts")))

@@ -99,3 +99,11 @@ def approx_active_users_per_year(spark: SparkSession, tables_dir: str) -> DataFr
 
 def approx_top_senders(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     return activity.approx_top_senders(archive_payments(spark, tables_dir), k)
+
+
+def first_payment_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.first_payment_per_user(archive_payments(spark, tables_dir))
+
+
+def sender_receiver_pairs_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.sender_receiver_pairs_per_year(archive_payments(spark, tables_dir))

@@ -61,7 +61,7 @@ def ship_package(spark: SparkSession) -> None:
 
     Only operators that run Python on the executors (the streaming counter's
     pandas state function) need it.  The package is zipped once per
-    application into the shared folder and added to the session.
+    application on the driver, and Spark sends it to the executors.
     """
     import os
     import zipfile

@@ -17,34 +17,29 @@ from pyspark.sql import functions as F
 ARCHIVE_PREFIX = "pay"
 
 
-def spread_narrow_input(df: DataFrame, *key_cols: str) -> DataFrame:
-    """Hash-partition a scan that yields fewer partitions than the cluster has cores.
-
-    A table stored as one file with one row group is read by a single task,
-    which would then parse every line alone.  Wide scans (many files or row
-    groups, the normal case for a large archive) are returned unchanged, so
-    no shuffle is added at scale.  Partitioning on a unique key keeps row
-    placement deterministic.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *key_cols)
-
+def read_lines_table(spark: SparkSession, path: str, num_partitions: int | None = None) -> DataFrame:
+    """Archive lines stored as a table ``(file_path, line_no, value)``.
 
-def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
-    """Archive lines stored as a table ``(file_path, line_no, value)``."""
+    A table of one file with one row group is read by one task.  Pass
+    ``num_partitions`` to deal such a table out before it is parsed; that
+    costs a shuffle of the raw text.
+    """
     lines = spark.read.parquet(path).select("file_path", "line_no", "value")
-    return spread_narrow_input(lines, "file_path", "line_no")
+    return lines if num_partitions is None else lines.repartition(num_partitions, "file_path", "line_no")
 
 
-def read_lines_text(spark: SparkSession, glob: str) -> DataFrame:
-    """Archive lines straight from JSON-lines files matching ``glob``.
+def read_lines_text(spark: SparkSession, root: str, day: str | dt.date | None = None) -> DataFrame:
+    """Archive lines straight from the JSON-lines files under ``root``, of one ``day`` if given.
 
-    Gives ``(file_path, value)``.  Text files split across tasks, so no line
-    position is available here; use the lines table where one is needed.
+    Gives ``(file_path, line_no, value)`` with ``file_path`` relative to the
+    root, as in the lines table.  Text files are split across tasks, so lines
+    have no number: ``line_no`` is null, and rows are known by their file.
+    Only the chosen day's files are listed and read.
     """
-    return spark.read.text(glob).select(F.col("_metadata.file_path").alias("file_path"), "value")
+    files = f"{root.rstrip('/')}/*/{ARCHIVE_PREFIX}_*.json" if day is None else day_file_glob(root, day)
+    return spark.read.schema("value STRING").text(files).select(
+        F.regexp_extract(F.col("_metadata.file_path"), "([^/]+/[^/]+)$", 1).alias("file_path"),
+        F.lit(None).cast("bigint").alias("line_no"), "value")
 
 
 def _as_date(day: str | dt.date) -> dt.date:

@@ -17,7 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,15 +42,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
-def _snapshots(spark: SparkSession, root: str) -> list[int]:
+def _snapshots(spark: SparkSession, root: str, committed: bool = True) -> list[int]:
+    """Snapshot versions under a root, without those whose write never finished unless asked for."""
     fs, hpath = _fs(spark, root)
     if not fs.exists(hpath) or fs.getFileStatus(hpath).isFile():
         return []
     versions = []
     for status in fs.listStatus(hpath):
         m = _SNAPSHOT.match(status.getPath().getName())
-        if m and status.isDirectory() and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                status.getPath(), "_SUCCESS")):
+        if m and status.isDirectory() and (not committed or fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+                status.getPath(), "_SUCCESS"))):
             versions.append(int(m.group(1)))
     return sorted(versions)
 
@@ -66,7 +67,8 @@ def current_path(spark: SparkSession, root: str) -> str:
 
 
 def table_exists(spark: SparkSession, root: str) -> bool:
-    return bool(_snapshots(spark, root)) or path_exists(spark, root)
+    """Whether there is a finished snapshot, or a plain Parquet table."""
+    return bool(_snapshots(spark, root)) or path_exists(spark, root) and not _snapshots(spark, root, committed=False)
 
 
 def read_table(spark: SparkSession, root: str, schema: StructType | str | None = None) -> DataFrame:
@@ -88,7 +90,8 @@ def read_count_table(spark: SparkSession, root: str) -> DataFrame:
 def write_snapshot(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as the next snapshot of the table at ``root``; returns its folder."""
     spark = df.sparkSession
-    versions = _snapshots(spark, root)
+    # The folder of a write that failed keeps its number; the next write takes a new one.
+    versions = _snapshots(spark, root, committed=False)
     target = _snapshot_path(root, (versions[-1] if versions else 0) + 1)
     writer = df.write.mode("errorifexists")
     if partition_by:
@@ -107,9 +110,14 @@ def ensure_table(spark: SparkSession, root: str, schema: StructType | str,
 
 
 def insert_ignore(df: DataFrame, root: str, keys: Sequence[str],
-                  partition_by: Sequence[str] = (), schema: StructType | str | None = None) -> dict[str, int]:
+                  partition_by: Sequence[str] = (), schema: StructType | str | None = None,
+                  among: Column | None = None) -> dict[str, int]:
     """Append the rows of ``df`` whose key is not stored yet; stored keys keep their values.
 
+    Keys of ``df`` must not repeat.  If all of them lie in one part of the
+    table, pass the condition ``among`` that selects it, and only that part is
+    read.
+
     The new rows are checkpointed (materialized in the shared folder) before
     they are appended, so the append never reads the table it writes.
     Returns how many rows were offered and how many were inserted.
@@ -117,7 +125,8 @@ def insert_ignore(df: DataFrame, root: str, keys: Sequence[str],
     spark = df.sparkSession
     shared_dir(spark)
     offered, inserted = Observation("offered"), Observation("inserted")
-    stored = read_table(spark, root, schema).select(*keys)
+    stored = read_table(spark, root, schema)
+    stored = (stored if among is None else stored.where(among)).select(*keys)
     fresh = df.observe(offered, F.count(F.lit(1)).alias("rows"))
     new_rows = fresh.join(stored, list(keys), "left_anti").checkpoint(eager=True)
     writer = new_rows.observe(inserted, F.count(F.lit(1)).alias("rows")).write.mode("append")

@@ -15,11 +15,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from paytally.session import ship_package
 
-COUNTED_SCHEMA = "source_partition INT, seq BIGINT, event_time TIMESTAMP_NTZ, counting BIGINT"
+# ``at`` is the tick's local time in whole seconds since 1970: pandas times end in the year 2262.
+COUNTED_SCHEMA = "source_partition INT, seq BIGINT, at BIGINT, counting BIGINT"
+EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 COUNTER_STATE_SCHEMA = "last_key INT, counting BIGINT"
 
 
@@ -34,25 +37,16 @@ def advance(keys: np.ndarray, last_key: int | None, last_count: int) -> np.ndarr
     return np.where(run_start >= 0, idx - run_start + 1, last_count + idx + 1).astype("int64")
 
 
-def _counter_update(unit: str):
-    def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frames = [c for c in chunks if len(c)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True).sort_values("seq", kind="stable")
-        times = pd.to_datetime(pdf["event_time"])
-        keys = (times.dt.hour if unit == "hour" else times.dt.minute).to_numpy(dtype="int64")
-        last_key, last_count = (state.get if state.exists else (None, 0))
-        counting = advance(keys, None if last_key is None else int(last_key), int(last_count or 0))
-        state.update((int(keys[-1]), int(counting[-1])))
-        yield pd.DataFrame({
-            "source_partition": pdf["source_partition"].to_numpy(),
-            "seq": pdf["seq"].to_numpy(),
-            "event_time": times.to_numpy(),
-            "counting": counting,
-        })
-
-    return update
+def _update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    frames = [c for c in chunks if len(c)]
+    if not frames:
+        return
+    pdf = pd.concat(frames, ignore_index=True).sort_values("seq", kind="stable")
+    keys = pdf["key"].to_numpy(dtype="int64")
+    last_key, last_count = (state.get if state.exists else (None, 0))
+    counting = advance(keys, None if last_key is None else int(last_key), int(last_count or 0))
+    state.update((int(keys[-1]), int(counting[-1])))
+    yield pdf[["source_partition", "seq", "at"]].assign(counting=counting)
 
 
 def count_runs(ticks: DataFrame, unit: str = "hour") -> DataFrame:
@@ -60,6 +54,10 @@ def count_runs(ticks: DataFrame, unit: str = "hour") -> DataFrame:
     if unit not in ("hour", "minute"):
         raise ValueError("unit must be 'hour' or 'minute'")
     ship_package(ticks.sparkSession)
-    return ticks.groupBy("source_partition").applyInPandasWithState(
-        _counter_update(unit), COUNTED_SCHEMA, COUNTER_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    part = F.hour("event_time") if unit == "hour" else F.minute("event_time")
+    seconds = F.expr(f"timestampdiff(SECOND, {EPOCH}, event_time)")
+    counted = ticks.select("source_partition", "seq", seconds.alias("at"), part.alias("key")).groupBy("source_partition").applyInPandasWithState(
+        _update, COUNTED_SCHEMA, COUNTER_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
+    event_time = F.expr(f"{EPOCH} + make_dt_interval(0, 0, 0, at)")
+    return counted.select("source_partition", "seq", event_time.alias("event_time"), "counting")

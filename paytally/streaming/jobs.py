@@ -40,9 +40,10 @@ from paytally.streaming.sinks import (
 EVERY_SECOND = {"processingTime": "1 second"}
 ALL_AVAILABLE = {"availableNow": True}
 
-SNAPSHOT_COLUMNS = ("source_partition", "year", "month", "date", "dayofweek", "hour", "min", "sec", "counting")
-KEY_VALUE_COLUMNS = ("source_partition", "key", "value")
-TALLY_COLUMNS = ("source_partition", "messages", "ticks", "rejected")
+SNAPSHOT_SCHEMA = "source_partition INT, year INT, month INT, date INT, dayofweek INT, hour INT, min INT, sec INT, counting BIGINT"
+KEY_VALUE_SCHEMA = "source_partition INT, key STRING, value BIGINT"
+TALLY_SCHEMA = "source_partition INT, messages BIGINT, ticks BIGINT, rejected BIGINT"
+CLOCK_SCHEMA = "window_start TIMESTAMP_NTZ, txn_count BIGINT"
 POINT_COLUMNS = ("source_partition", "seq", "x", "y", "point")
 
 
@@ -156,19 +157,19 @@ def _run(spark: SparkSession, tables_dir: str, name: str, start) -> str:
 def stream_hour_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _run(spark, tables_dir, "stream_hour_snapshot",
                lambda m, o, c: start_snapshot(m, o, c, "hour", trigger=ALL_AVAILABLE))
-    return read_partitioned(spark, out, SNAPSHOT_COLUMNS)
+    return read_partitioned(spark, out, SNAPSHOT_SCHEMA)
 
 
 def stream_minute_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _run(spark, tables_dir, "stream_minute_snapshot",
                lambda m, o, c: start_snapshot(m, o, c, "minute", trigger=ALL_AVAILABLE))
-    return read_partitioned(spark, out, SNAPSHOT_COLUMNS)
+    return read_partitioned(spark, out, SNAPSHOT_SCHEMA)
 
 
 def stream_snapshot_key_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _run(spark, tables_dir, "stream_snapshot_key_values",
                lambda m, o, c: start_snapshot(m, o, c, "hour", "key_values", ALL_AVAILABLE))
-    return read_partitioned(spark, out, KEY_VALUE_COLUMNS)
+    return read_partitioned(spark, out, KEY_VALUE_SCHEMA)
 
 
 def stream_live_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,19 +181,19 @@ def stream_live_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_clock_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _run(spark, tables_dir, "stream_clock_hour_counts",
                lambda m, o, c: start_clock_counts(m, o, c, "hour", ALL_AVAILABLE))
-    return read_latest(spark, out, ["window_start"], ["window_start", "txn_count"])
+    return read_latest(spark, out, ["window_start"], CLOCK_SCHEMA)
 
 
 def stream_clock_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _run(spark, tables_dir, "stream_clock_minute_counts",
                lambda m, o, c: start_clock_counts(m, o, c, "minute", ALL_AVAILABLE))
-    return read_latest(spark, out, ["window_start"], ["window_start", "txn_count"])
+    return read_latest(spark, out, ["window_start"], CLOCK_SCHEMA)
 
 
 def stream_message_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _run(spark, tables_dir, "stream_message_tally",
                lambda m, o, c: start_message_tally(m, o, c, ALL_AVAILABLE))
-    return read_partitioned(spark, out, TALLY_COLUMNS)
+    return read_partitioned(spark, out, TALLY_SCHEMA)
 
 
 def hour_history(payments: DataFrame) -> DataFrame:
@@ -211,7 +212,8 @@ def stream_live_vs_hour_history(spark: SparkSession, tables_dir: str) -> DataFra
     history = hour_history(archive_payments(spark, tables_dir))
     out = _run(spark, tables_dir, "stream_live_vs_hour_history",
                lambda m, o, c: start_live_vs_history(m, history, ["hour"], o, c, ALL_AVAILABLE))
-    return read_latest(spark, out, ["window_start"], ["window_start", "hour", "txn_count", "hist_count"])
+    return read_latest(spark, out, ["window_start"],
+                       "window_start TIMESTAMP_NTZ, hour INT, txn_count BIGINT, hist_count BIGINT")
 
 
 def stream_live_vs_dayofweek_hour_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,4 +221,4 @@ def stream_live_vs_dayofweek_hour_history(spark: SparkSession, tables_dir: str)
     out = _run(spark, tables_dir, "stream_live_vs_dayofweek_hour_history",
                lambda m, o, c: start_live_vs_history(m, history, ["dayofweek", "hour"], o, c, ALL_AVAILABLE))
     return read_latest(spark, out, ["window_start"],
-                       ["window_start", "dayofweek", "hour", "txn_count", "hist_count"])
+                       "window_start TIMESTAMP_NTZ, dayofweek INT, hour INT, txn_count BIGINT, hist_count BIGINT")

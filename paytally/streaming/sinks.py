@@ -17,6 +17,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paytally.sources.tables import path_exists
+
 
 def overwrite_partitions(df: DataFrame, target: str, partition_col: str = "source_partition") -> None:
     """Replace the ``partition_col`` partitions present in ``df``; keep all others."""
@@ -27,8 +29,6 @@ def overwrite_partitions(df: DataFrame, target: str, partition_col: str = "sourc
 def partition_overwrite_sink(target: str, transform: Callable[[DataFrame], DataFrame]):
     """foreachBatch function: transform the batch and overwrite the partitions it touches."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         overwrite_partitions(transform(batch), target)
 
     return write
@@ -37,22 +37,28 @@ def partition_overwrite_sink(target: str, transform: Callable[[DataFrame], DataF
 def update_log_sink(target: str, transform: Callable[[DataFrame], DataFrame] | None = None):
     """foreachBatch function: store the batch's updated rows under its batch id."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         rows = transform(batch) if transform else batch
         overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), target, "batch_id")
 
     return write
 
 
-def read_partitioned(spark: SparkSession, target: str, columns: Sequence[str]) -> DataFrame:
-    """A partition-overwritten table with its columns in their stated order."""
-    return spark.read.parquet(target).select(*columns)
+def _written(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """What a sink has written so far; empty before its first batch with rows."""
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(target)
+
+
+def read_partitioned(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """A partition-overwritten table with the columns of ``schema``, in its order."""
+    return _written(spark, target, schema).select(*[c.split()[0] for c in schema.split(", ")])
 
 
-def read_latest(spark: SparkSession, target: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def read_latest(spark: SparkSession, target: str, keys: Sequence[str], schema: str) -> DataFrame:
     """Latest value per key of an update log: the row of the highest batch id."""
-    log = spark.read.parquet(target)
+    log = _written(spark, target, f"{schema}, batch_id BIGINT")
+    columns = [c.split()[0] for c in schema.split(", ")]
     values = [c for c in columns if c not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*columns)

@@ -86,3 +86,14 @@ def test_ticks_read_only_the_time(spark):
     )
     got = {r.seq: r.event_time for r in parse_messages(msgs).collect()}
     assert got == {1: dt.datetime(2015, 1, 1, 10, 0, 5), 2: None, 3: None, 4: None}
+
+
+def test_long_numeric_ids_keep_all_digits(spark):
+    from helpers import lines_df, record
+
+    from paytally.operators.parse import payments
+
+    ids = ["1.234567890123456789e18", "2000000000000000403." + "0" * 22]
+    lines = [record(sender="S", receiver="S").replace('"S"', i) for i in ids]
+    got = [(r.sender_id, r.receiver_id) for r in payments(lines_df(spark, lines)).orderBy("line_no").collect()]
+    assert got == [(1234567890123456789,) * 2, (2000000000000000403,) * 2]

@@ -8,6 +8,7 @@ from helpers import record
 
 from paytally.sources.topic import MESSAGE_SCHEMA, read_topic_files
 from paytally.streaming import jobs
+from paytally.streaming.sinks import read_partitioned
 
 # seq, created_time: one topic partition, made up for the tests.
 TIMES = [
@@ -52,7 +53,7 @@ def run(spark, start, source, out, checkpoint, **kwargs):
 def test_hour_snapshot_any_batch_split(spark, scratch_dir, cuts):
     write_deliveries(spark, f"{scratch_dir}/in", messages(), cuts)
     run(spark, jobs.start_snapshot, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ck", unit="hour")
-    snap = spark.read.parquet(f"{scratch_dir}/out").select(*jobs.SNAPSHOT_COLUMNS).collect()
+    snap = read_partitioned(spark, f"{scratch_dir}/out", jobs.SNAPSHOT_SCHEMA).collect()
     assert [tuple(r) for r in snap] == [(0, 2015, 1, 2, 5, 11, 15, 30, 1)]
 
 
@@ -89,7 +90,7 @@ def test_clock_counts_keep_late_ticks(spark, scratch_dir):
     from paytally.streaming.sinks import read_latest
 
     got = {r.window_start: r.txn_count for r in
-           read_latest(spark, f"{scratch_dir}/out", ["window_start"], ["window_start", "txn_count"]).collect()}
+           read_latest(spark, f"{scratch_dir}/out", ["window_start"], jobs.CLOCK_SCHEMA).collect()}
     assert got == {dt.datetime(2015, 1, 1, 10): 4, dt.datetime(2015, 1, 1, 11): 3,
                    dt.datetime(2015, 1, 2, 10): 1, dt.datetime(2015, 1, 2, 11): 1}
 
@@ -100,7 +101,7 @@ def test_tally_counts_rejected_messages(spark, scratch_dir):
              (1, 5, dt.datetime(2015, 1, 3), record(created="2015-01-03"))]
     write_deliveries(spark, f"{scratch_dir}/in", messages(extra), [4])
     query = run(spark, jobs.start_message_tally, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ck")
-    got = {tuple(r) for r in spark.read.parquet(f"{scratch_dir}/out").select(*jobs.TALLY_COLUMNS).collect()}
+    got = {tuple(r) for r in read_partitioned(spark, f"{scratch_dir}/out", jobs.TALLY_SCHEMA).collect()}
     assert got == {(0, 11, 9, 2), (1, 1, 0, 1)}
     per_batch = [p.observedMetrics["raw_messages"]["messages"] for p in query.recentProgress
                  if "raw_messages" in p.observedMetrics]
@@ -136,3 +137,31 @@ def test_stream_counter_equals_batch_history(spark, scratch_dir, pieces):
     live = {(r.source_partition, r.seq): r.y for r in spark.read.parquet(f"{scratch_dir}/out").collect()}
     batch = {(r.source_partition, r.seq): r.counting for r in run_count_history(ticks(log), "hour").collect()}
     assert live == batch
+
+
+def test_far_off_years_do_not_stop_the_counter(spark, scratch_dir):
+    from paytally.operators.parse import ticks
+    from paytally.streaming.counters import COUNTED_SCHEMA, count_runs
+
+    assert "at BIGINT" in COUNTED_SCHEMA
+    years = ["0201", "9999", "9999", "2017"]
+    rows = [(0, i, dt.datetime(2017, 6, 11), record(created=f"{y}-03-04T05:06:07Z")) for i, y in enumerate(years)]
+    folder = f"{scratch_dir}/in"
+    out, checkpoint = f"{scratch_dir}/out", f"{scratch_dir}/checkpoint"
+    for part in (rows[:2], rows[2:]):
+        spark.createDataFrame(part, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        stream = count_runs(ticks(read_topic_files(spark, folder)))
+        query = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out)
+        query.awaitTermination()
+    got = spark.read.parquet(out).orderBy("seq").selectExpr("CAST(event_time AS STRING) AS t", "counting").collect()
+    assert [r.counting for r in got] == [1, 2, 3, 4]
+    assert [r.t[-15:] for r in got] == ["-03-04 05:06:07"] * 4 and [r.t[:-15].lstrip("+") for r in got] == years
+
+
+def test_topic_without_ticks_gives_no_rows(spark, scratch_dir):
+    from paytally.streaming import jobs
+
+    folder = f"{scratch_dir}/tables"
+    spark.createDataFrame([(0, 1, dt.datetime(2017, 6, 11), "not json")], MESSAGE_SCHEMA).write.parquet(f"{folder}/stream_messages.parquet")
+    for job in (jobs.stream_hour_snapshot, jobs.stream_clock_hour_counts, jobs.stream_live_series):
+        assert job(spark, folder).count() == 0

@@ -62,3 +62,39 @@ def test_payments_ingest_rerun_stores_same_content(spark, scratch_dir):
     one = ingest_day(lines, "2017-06-15", day_root)
     two = ingest_day(lines, "2017-06-15", day_root)
     assert one["inserted"] > 0 and two["inserted"] == 0
+
+
+def test_a_half_written_snapshot_does_not_block_the_table(spark, scratch_dir):
+    import os
+
+    root, schema = f"{scratch_dir}/t", "k INT, v INT"
+    os.makedirs(f"{root}/v000001")
+    assert not tables.table_exists(spark, root)
+    assert tables.ensure_table(spark, root, schema)
+    assert tables.read_table(spark, root, schema).count() == 0
+    os.makedirs(f"{root}/v000003")
+    assert tables.read_table(spark, root, schema).count() == 0
+    tables.write_snapshot(spark.createDataFrame([(1, 2)], schema), root)
+    assert [tuple(r) for r in tables.read_table(spark, root, schema).collect()] == [(1, 2)]
+
+
+def test_payments_load_from_text_files(spark, scratch_dir):
+    import os
+
+    from helpers import record
+
+    from paytally.operators.parse import payments
+    from paytally.plans.archive import ingest_day_text, read_payments
+    from paytally.sources.archive import read_lines_text
+
+    root = f"{scratch_dir}/archive"
+    os.makedirs(f"{root}/2015_01")
+    for day, senders in (("01-00", "12"), ("01-01", "3"), ("02-00", "45")):
+        with open(f"{root}/2015_01/pay_2015_01_{day}.json", "w") as file:
+            file.write("\n".join([*(record(sender=s) for s in senders), "broken", ""]))
+    everything = payments(read_lines_text(spark, root)).collect()
+    assert sorted((r.file_path, r.sender_id) for r in everything)[-1] == ("2015_01/pay_2015_01_02-00.json", 5) and len(everything) == 5
+    assert len(read_lines_text(spark, root, "2015-01-01").inputFiles()) == 2
+    assert ingest_day_text(spark, root, "2015-01-01", f"{root}/p")["inserted"] == 3
+    assert ingest_day_text(spark, root, "2015-01-01", f"{root}/p")["inserted"] == 0
+    assert sorted(r.sender_id for r in read_payments(spark, f"{root}/p").collect()) == [1, 2, 3]
