@@ -30,9 +30,9 @@ from paytally.llm.storage import read_table
 from paytally.session import ship_package
 
 MODEL_NAME = "piece_bpe_32k.model"
-# Words of up to this many characters are remembered, this many at a time.
+# Words of up to this many characters are remembered, up to twice this many of them.
 WORD_CHARS = 64
-WORDS_KEPT = 400_000
+WORDS_KEPT = 300_000
 _SPACE = "▁"
 # Superscript and fraction signs, which count as word characters but are no letters.
 _SIGNS = "²³¹¼½¾"
@@ -52,8 +52,11 @@ class Codec:
         self.pieces = ["" if special[i] else self.model.id_to_piece(i) for i in ids]
         self.ids = {self.pieces[i]: i for i in ids if not special[i] and not byte[i]}
         self.scores = {p: self.model.get_score(i) for p, i in self.ids.items()}
-        self.bytes = {i: int(self.pieces[i][3:5], 16) for i in ids if byte[i]}
-        self.byte_ids = {b: i for i, b in self.bytes.items()}
+        self.byte_ids = {int(self.pieces[i][3:5], 16): i for i in ids if byte[i]}
+        # What each id adds to a text, in UTF-8.
+        self.raw = [p.replace(_SPACE, " ").encode() for p in self.pieces]
+        for value, i in self.byte_ids.items():
+            self.raw[i] = bytes([value])
         self.unknown = self.model.unk_id()
         self.window = max(map(len, self.ids))
         # The finest way to cut a text that cuts no piece of this model.
@@ -67,6 +70,8 @@ class Codec:
                 self.lengths[ending] = (n, *self.lengths.get(ending, (2, 1)))
         self.apart: dict[tuple[str, str], bool] = {}
         self.words: dict[str, list[int]] = {}
+        # The words remembered before these; one that occurs again moves up.
+        self.older: dict[str, list[int]] = {}
 
     def _merged(self, text: str) -> list[str]:
         """What the model's merges make of a short text: best score first, leftmost of equals."""
@@ -104,7 +109,7 @@ class Codec:
                     if known or known is None and self._stay_apart(pair):
                         break
             ends.append(piece)
-            if len(ends) > 4 * window and i % window == 0:
+            if i % window == 0 and len(ends) > 4 * window:
                 open_ends = set(range(len(ends) - window, len(ends)))
                 while len(open_ends) > 1:
                     last = max(open_ends)
@@ -138,22 +143,17 @@ class Codec:
         for unit in self.units.findall(self.model.normalize(text)):
             ids = words.get(unit)
             if ids is None:
-                ids = self._ids_of(unit)
+                ids = self.older.get(unit) or self._ids_of(unit)
                 if len(unit) <= WORD_CHARS:
                     if len(words) >= WORDS_KEPT:
-                        words.clear()
+                        self.older, self.words = words, (words := {})
                     words[unit] = ids
             out += ids
         return out
 
     def decode(self, ids: list[int]) -> str:
         """The text that the ids stand for; bytes that form no character become U+FFFD."""
-        if self.bytes.keys().isdisjoint(ids):
-            text = "".join([self.pieces[i] for i in ids])
-        else:
-            raw = b"".join([bytes([self.bytes[i]]) if i in self.bytes else self.pieces[i].encode() for i in ids])
-            text = raw.decode("utf-8", "replace")
-        text = text.replace(_SPACE, " ")
+        text = b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace")
         return text[1:] if text[:1] == " " else text
 
 
