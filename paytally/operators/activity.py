@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytally.functions.calendar import (
@@ -129,3 +129,17 @@ def sender_receiver_pairs_per_year(payments: DataFrame) -> DataFrame:
         F.count_if(repeated).alias("repeated_pairs"),
         (F.sum(F.when(repeated, F.col("n")).otherwise(0)) / total).alias("repeated_share"),
     )
+
+
+def cohort_activity_by_year(year_user: DataFrame) -> DataFrame:
+    """Users by the year they joined, followed through later years.
+
+    Works on the counts per (year, user): a user joined in the first year
+    with a count, and has at most one row a year, so no group is large.
+    """
+    joined = F.min("year").over(Window.partitionBy("user_id"))
+    active = year_user.withColumn("join_year", joined).groupBy("join_year", "year").agg(
+        F.count(F.lit(1)).alias("users"), F.sum("txn_count").alias("txn_count"))
+    # Everyone is active in the year of joining; that row holds the cohort's size.
+    size = F.max(F.when(F.col("year") == F.col("join_year"), F.col("users"))).over(Window.partitionBy("join_year"))
+    return active.withColumn("active_share", F.col("users") / size)

@@ -124,3 +124,13 @@ COUNT_TABLE_KEYS = {
     "year_receiver": ("year", "receiver_id"),
     "year_user": ("year", "user_id"),
 }
+
+
+def count_drift(stored: DataFrame, fresh: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys whose stored count is null or differs from the fresh one; no fresh count means 0."""
+    both = stored.select(*keys, F.col("txn_count").alias("stored_count"), F.lit(True).alias("is_stored")).join(
+        fresh.select(*keys, F.col("txn_count").alias("fresh_count")), keys, "full")
+    rows = both.select(
+        *keys, F.coalesce("is_stored", F.lit(False)).alias("is_stored"), "stored_count",
+        F.coalesce("fresh_count", F.lit(0)).cast("bigint").alias("fresh_count"))
+    return rows.where(~F.col("stored_count").eqNullSafe(F.col("fresh_count")))

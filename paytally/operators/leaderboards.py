@@ -77,6 +77,29 @@ def top_overlap_pct(year_sender: DataFrame, year_receiver: DataFrame, k: int = 1
     )
 
 
+def leaderboard_users(year_sender: DataFrame, year_receiver: DataFrame, k: int = 100) -> DataFrame:
+    """Users among the top k senders or receivers of a year, with both 0-based positions and counts.
+
+    A position is null beyond k, and a count where none is stored.  Users
+    whose stored count is null have no position.
+    """
+    key = ["year", "user_id"]
+
+    def side(counts: DataFrame, id_col: str, position: str) -> tuple[DataFrame, DataFrame]:
+        top = top_per_year(counts.where(F.col("txn_count").isNotNull()), id_col, k)
+        return (top.select("year", F.col(id_col).alias("user_id"), (F.col("rank") - 1).alias(position)),
+                counts.select("year", F.col(id_col).alias("user_id"), "txn_count"))
+
+    senders, sent = side(year_sender, "sender_id", "sender_position")
+    receivers, received = side(year_receiver, "receiver_id", "receiver_position")
+    users = senders.join(receivers, key, "full")
+    # The stored tables are cut down to the listed users before the outer joins.
+    for counts, name in ((sent, "sent"), (received, "received")):
+        listed = counts.join(users.select(*key), key, "left_semi").withColumnRenamed("txn_count", name)
+        users = users.join(listed, key, "left")
+    return users.select(*key, "sender_position", "sent", "receiver_position", "received")
+
+
 def _top_rows(df: DataFrame, order: list, k: int) -> DataFrame:
     # ``limit`` after ``orderBy`` is planned as a single take-ordered step;
     # the numbering window then runs over at most k rows.

@@ -27,7 +27,3 @@ def archive_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_topic_log(spark, table_path(tables_dir, "stream_messages"))
-
-
-def stream_messages_path(tables_dir: str) -> str:
-    return table_path(tables_dir, "stream_messages")

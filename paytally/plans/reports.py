@@ -110,3 +110,9 @@ def archive_lateness_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stored_time_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chart points from the stored count table alone; the archive is not read."""
     return reports.stored_time_reports(read_count_table(spark, table_path(tables_dir, "prior_time_counts")))
+
+
+def stored_time_counts_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored year-weekday-hour counts that the archive no longer bears out."""
+    stored = read_count_table(spark, table_path(tables_dir, "prior_time_counts"))
+    return counts.count_drift(stored, _base(spark, tables_dir), ["year", "dayofweek", "hour"])

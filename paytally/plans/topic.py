@@ -18,15 +18,20 @@ from paytally.operators.parse import parse_messages
 from paytally.operators.parse import ticks as _ticks
 from paytally.operators.sequence import ordinal, run_count
 from paytally.operators.ticks import (
+    BOUND_SECONDS,
     clock_counts,
     counter_key,
     counter_vs_window,
     hour_start,
     late_ticks,
     run_count_history,
+    ticks_beyond_bound,
+    timed_arrivals,
 )
-from paytally.plans.inputs import archive_lines, archive_payments, stream_messages
+from paytally.plans.inputs import archive_lines, archive_payments, stream_messages, table_path
+from paytally.session import shared_dir
 from paytally.sources.archive import day_lines
+from paytally.sources.topic import read_topic_log
 
 DEFAULT_DAY = "2017-06-15"
 
@@ -47,6 +52,13 @@ def late_stream_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_ticks(_ticks(stream_messages(spark, tables_dir)))
 
 
+def late_ticks_beyond_bound(spark: SparkSession, tables_dir: str, bound_seconds: int = BOUND_SECONDS) -> DataFrame:
+    """Ticks of the long topic log that a clock count with this lateness bound could refuse."""
+    shared_dir(spark)
+    arrivals = timed_arrivals(parse_messages(read_topic_log(spark, table_path(tables_dir, "topic_log"))))
+    return ticks_beyond_bound(arrivals.checkpoint(eager=True), bound_seconds)
+
+
 def counter_vs_window_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counter_vs_window(run_count_history(_ticks(stream_messages(spark, tables_dir)), "hour"))
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paytally.operators import activity, counts, leaderboards
-from paytally.plans.inputs import archive_payments
+from paytally.plans.inputs import archive_payments, table_path
 from paytally.session import shared_dir
+from paytally.sources.tables import read_count_table
 
 
 def _senders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,3 +108,13 @@ def first_payment_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sender_receiver_pairs_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.sender_receiver_pairs_per_year(archive_payments(spark, tables_dir))
+
+
+def cohort_activity_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.cohort_activity_by_year(counts.count_by_year_user(*_both_roles(spark, tables_dir)))
+
+
+def stored_user_reports(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The yearly leaderboards from the stored sender and receiver counts alone."""
+    stored = [read_count_table(spark, table_path(tables_dir, f"prior_{role}_counts")) for role in ("sender", "receiver")]
+    return leaderboards.leaderboard_users(*stored, k)

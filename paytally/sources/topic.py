@@ -16,11 +16,18 @@ from paytally.sources.tables import is_file
 MESSAGE_SCHEMA = "source_partition INT, seq BIGINT, ingest_time TIMESTAMP, value STRING"
 
 
-def read_topic_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, **options: str) -> DataFrame:
+# Most messages, or delivery files, that one micro-batch takes; a backlog is worked off in several.
+MESSAGES_PER_BATCH = 10_000_000
+FILES_PER_BATCH = 100
+
+
+def read_topic_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
+                     max_offsets_per_trigger: int = MESSAGES_PER_BATCH, **options: str) -> DataFrame:
     """Stream the topic from Kafka, keeping partition, offset, time and the value as text."""
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
-              .option("subscribe", topic))
+              .option("subscribe", topic)
+              .option("maxOffsetsPerTrigger", max_offsets_per_trigger))
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.load().select(
@@ -31,11 +38,9 @@ def read_topic_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, **
     )
 
 
-def read_topic_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_topic_files(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Stream messages from Parquet files: a folder of deliveries, or a single file."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
     if is_file(spark, path):
         folder, _, name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)

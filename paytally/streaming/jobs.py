@@ -21,20 +21,21 @@ from paytally.operators import counts
 from paytally.operators.parse import parse_messages
 from paytally.operators.parse import ticks as _ticks
 from paytally.operators.ticks import (
+    BOUND_SECONDS,
+    bounded_clock_counts,
     clock_counts,
     latest_snapshot,
     live_points,
     snapshot_key_values,
 )
-from paytally.plans.inputs import archive_payments, stream_messages_path
+from paytally.plans.inputs import archive_payments, table_path
 from paytally.session import run_dir, shared_dir
 from paytally.sources.topic import read_topic_files
 from paytally.streaming.counters import count_runs
 from paytally.streaming.sinks import (
+    current_table_sink,
     partition_overwrite_sink,
-    read_latest,
     read_partitioned,
-    update_log_sink,
 )
 
 EVERY_SECOND = {"processingTime": "1 second"}
@@ -96,7 +97,25 @@ def start_clock_counts(messages: DataFrame, target: str, checkpoint: str, unit:
     covered, not with the message volume.
     """
     counted = clock_counts(_ticks(messages), unit)
-    return _start(counted, f"clock_{unit}_counts", checkpoint, trigger, "update", update_log_sink(target))
+    return _start(counted, f"clock_{unit}_counts", checkpoint, trigger, "update",
+                  current_table_sink(target, CLOCK_SCHEMA))
+
+
+def start_bounded_clock_counts(messages: DataFrame, target: str, checkpoint: str, bound_seconds: int = BOUND_SECONDS,
+                               trigger: dict = EVERY_SECOND) -> StreamingQuery:
+    """Ticks per clock hour on a topic that runs for years: state is kept for open hours only.
+
+    An hour closes ``bound_seconds`` after its end, by the ticks' own time.  Its
+    count stays in the output table; ticks that arrive later still may be refused.
+    """
+    counted = bounded_clock_counts(parse_messages(messages), bound_seconds)
+    return _start(counted, "bounded_clock_hour_counts", checkpoint, trigger, "update",
+                  current_table_sink(target, CLOCK_SCHEMA))
+
+
+def history_schema(keys: list[str]) -> str:
+    """Columns of the live counts beside a history keyed on ``keys``."""
+    return ", ".join(["window_start TIMESTAMP_NTZ", *[f"{k} INT" for k in keys], "txn_count BIGINT", "hist_count BIGINT"])
 
 
 def start_live_vs_history(messages: DataFrame, history: DataFrame, keys: list[str], target: str,
@@ -119,7 +138,8 @@ def start_live_vs_history(messages: DataFrame, history: DataFrame, keys: list[st
         )
         return keyed.join(hist, keys, "left").select("window_start", *keys, "txn_count", "hist_count")
 
-    return _start(live, "live_vs_history", checkpoint, trigger, "update", update_log_sink(target, with_history))
+    return _start(live, "live_vs_history", checkpoint, trigger, "update",
+                  current_table_sink(target, history_schema(keys), with_history))
 
 
 # ------------------------------------------------------------ message tally
@@ -146,9 +166,9 @@ def start_message_tally(messages: DataFrame, target: str, checkpoint: str,
 # --------------------------------------------------- runs over the stored log
 
 
-def _run(spark: SparkSession, tables_dir: str, name: str, start) -> str:
+def _run(spark: SparkSession, tables_dir: str, name: str, start, table: str = "stream_messages") -> str:
     root = run_dir(spark, name)
-    messages = read_topic_files(spark, stream_messages_path(tables_dir))
+    messages = read_topic_files(spark, table_path(tables_dir, table))
     query = start(messages, f"{root}/out", f"{root}/checkpoint")
     query.awaitTermination()
     return f"{root}/out"
@@ -181,13 +201,20 @@ def stream_live_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_clock_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _run(spark, tables_dir, "stream_clock_hour_counts",
                lambda m, o, c: start_clock_counts(m, o, c, "hour", ALL_AVAILABLE))
-    return read_latest(spark, out, ["window_start"], CLOCK_SCHEMA)
+    return read_partitioned(spark, out, CLOCK_SCHEMA)
+
+
+def stream_clock_hour_counts_bounded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clock-hour counts of the long topic log with the default lateness bound."""
+    out = _run(spark, tables_dir, "stream_clock_hour_counts_bounded",
+               lambda m, o, c: start_bounded_clock_counts(m, o, c, trigger=ALL_AVAILABLE), "topic_log")
+    return read_partitioned(spark, out, CLOCK_SCHEMA)
 
 
 def stream_clock_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _run(spark, tables_dir, "stream_clock_minute_counts",
                lambda m, o, c: start_clock_counts(m, o, c, "minute", ALL_AVAILABLE))
-    return read_latest(spark, out, ["window_start"], CLOCK_SCHEMA)
+    return read_partitioned(spark, out, CLOCK_SCHEMA)
 
 
 def stream_message_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,13 +239,11 @@ def stream_live_vs_hour_history(spark: SparkSession, tables_dir: str) -> DataFra
     history = hour_history(archive_payments(spark, tables_dir))
     out = _run(spark, tables_dir, "stream_live_vs_hour_history",
                lambda m, o, c: start_live_vs_history(m, history, ["hour"], o, c, ALL_AVAILABLE))
-    return read_latest(spark, out, ["window_start"],
-                       "window_start TIMESTAMP_NTZ, hour INT, txn_count BIGINT, hist_count BIGINT")
+    return read_partitioned(spark, out, history_schema(["hour"]))
 
 
 def stream_live_vs_dayofweek_hour_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     history = dayofweek_hour_history(archive_payments(spark, tables_dir))
     out = _run(spark, tables_dir, "stream_live_vs_dayofweek_hour_history",
                lambda m, o, c: start_live_vs_history(m, history, ["dayofweek", "hour"], o, c, ALL_AVAILABLE))
-    return read_latest(spark, out, ["window_start"],
-                       "window_start TIMESTAMP_NTZ, dayofweek INT, hour INT, txn_count BIGINT, hist_count BIGINT")
+    return read_partitioned(spark, out, history_schema(["dayofweek", "hour"]))

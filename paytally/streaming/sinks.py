@@ -6,13 +6,13 @@ failure rewrites the same files instead of adding to them:
 * snapshots are written with dynamic partition overwrite by
   ``source_partition``: only partitions with ticks in the batch are
   replaced, the others keep their last snapshot;
-* changing aggregates are appended as an update log, one folder per batch
-  id, and read back as the latest value per key.
+* changing clock counts live in one current table partitioned by date: only
+  dates with changed windows are rewritten.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,11 +34,29 @@ def partition_overwrite_sink(target: str, transform: Callable[[DataFrame], DataF
     return write
 
 
-def update_log_sink(target: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """foreachBatch function: store the batch's updated rows under its batch id."""
+def current_table_sink(target: str, schema: str, transform: Callable[[DataFrame], DataFrame] | None = None):
+    """foreachBatch function: keep one row per ``window_start``, rewriting only the dates that a batch touches.
+
+    The new content of those dates is first stored beside the table.  A batch
+    that failed while it replaced them finds it there when it runs again, so
+    rows that only the old files held are never lost.
+    """
+    pending = f"{target.rstrip('/')}-pending"
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = transform(batch) if transform else batch
-        overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), target, "batch_id")
+        spark = batch.sparkSession
+        full = f"{schema}, window_date DATE"
+        prepared = path_exists(spark, f"{pending}/_SUCCESS") and not spark.read.schema("batch_id BIGINT").parquet(
+            pending).where(F.col("batch_id") == batch_id).isEmpty()
+        if not prepared:
+            rows = (transform(batch) if transform else batch).withColumn("window_date", F.to_date("window_start")).persist()
+            stored = _written(spark, target, full).join(rows.select("window_date").distinct(), "window_date", "left_semi")
+            kept = stored.join(rows.select("window_start"), "window_start", "left_anti")
+            rows.unionByName(kept).withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
+                "partitionOverwriteMode", "static").parquet(pending)
+            rows.unpersist()
+        merged = spark.read.schema(f"{full}, batch_id BIGINT").parquet(pending).drop("batch_id")
+        overwrite_partitions(merged.repartition("window_date"), target, "window_date")
 
     return write
 
@@ -53,12 +71,3 @@ def _written(spark: SparkSession, target: str, schema: str) -> DataFrame:
 def read_partitioned(spark: SparkSession, target: str, schema: str) -> DataFrame:
     """A partition-overwritten table with the columns of ``schema``, in its order."""
     return _written(spark, target, schema).select(*[c.split()[0] for c in schema.split(", ")])
-
-
-def read_latest(spark: SparkSession, target: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """Latest value per key of an update log: the row of the highest batch id."""
-    log = _written(spark, target, f"{schema}, batch_id BIGINT")
-    columns = [c.split()[0] for c in schema.split(", ")]
-    values = [c for c in columns if c not in keys]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*columns)

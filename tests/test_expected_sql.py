@@ -9,7 +9,7 @@ from paytally.plans import archive, reports, topic, users
 from paytally.plans.expected_sql import available, expected_sql
 from paytally.streaming import jobs as live
 
-TABLES = ("archive_lines", "stream_messages", "prior_time_counts", "prior_sender_counts", "prior_receiver_counts")
+TABLES = ("archive_lines", "stream_messages", "topic_log", "prior_time_counts", "prior_sender_counts", "prior_receiver_counts")
 
 
 def job(name):

@@ -37,7 +37,8 @@ def write_deliveries(spark, folder, rows, cuts):
             continue
         pdf = spark.createDataFrame(rows[lo:hi], MESSAGE_SCHEMA).toPandas()
         path = os.path.join(folder, f"delivery-{existing + i:04d}.parquet")
-        pdf.to_parquet(path, index=False)
+        pdf["ingest_time"] = pdf["ingest_time"].dt.tz_localize("UTC")
+        pdf.to_parquet(path, index=False, coerce_timestamps="us")
         stamp = 1_700_000_000 + existing + i
         os.utime(path, (stamp, stamp))
 
@@ -87,10 +88,8 @@ def test_restart_neither_loses_nor_repeats(spark, scratch_dir):
 def test_clock_counts_keep_late_ticks(spark, scratch_dir):
     write_deliveries(spark, f"{scratch_dir}/in", messages(), [1, 2, 3, 4, 5, 6, 7, 8])
     run(spark, jobs.start_clock_counts, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ck", unit="hour")
-    from paytally.streaming.sinks import read_latest
-
     got = {r.window_start: r.txn_count for r in
-           read_latest(spark, f"{scratch_dir}/out", ["window_start"], jobs.CLOCK_SCHEMA).collect()}
+           read_partitioned(spark, f"{scratch_dir}/out", jobs.CLOCK_SCHEMA).collect()}
     assert got == {dt.datetime(2015, 1, 1, 10): 4, dt.datetime(2015, 1, 1, 11): 3,
                    dt.datetime(2015, 1, 2, 10): 1, dt.datetime(2015, 1, 2, 11): 1}
 
@@ -165,3 +164,59 @@ def test_topic_without_ticks_gives_no_rows(spark, scratch_dir):
     spark.createDataFrame([(0, 1, dt.datetime(2017, 6, 11), "not json")], MESSAGE_SCHEMA).write.parquet(f"{folder}/stream_messages.parquet")
     for job in (jobs.stream_hour_snapshot, jobs.stream_clock_hour_counts, jobs.stream_live_series):
         assert job(spark, folder).count() == 0
+
+
+def test_closed_hours_keep_their_count_and_are_forgotten(spark, scratch_dir):
+    # Made-up arrivals. The one of 11:10 closes the hour from 10:00, which takes effect one micro-batch later.
+    times = ["0999-01-01T10:00:00", "2015-01-01T10:00:05", "2015-01-01T11:09:59", "2015-01-01T10:30:00", "2035-01-01T00:00:00",
+             "2015-01-01T10:31:00", "2015-01-01T11:10:00", "2015-01-01T10:32:00", "2015-01-01T11:20:00", "2015-01-01T10:33:00"]
+    start = dt.datetime(2015, 1, 1, 12)
+    rows = [(0, i, start + dt.timedelta(minutes=i), record(created=t)) for i, t in enumerate(times)]
+    for part in (rows[:5], rows[5:]):
+        write_deliveries(spark, f"{scratch_dir}/in", part, range(1, len(part)))
+        query = run(spark, jobs.start_bounded_clock_counts, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    got = {r.window_start: r.txn_count for r in read_partitioned(spark, f"{scratch_dir}/out", jobs.CLOCK_SCHEMA).collect()}
+    assert got == {dt.datetime(999, 1, 1, 10): 1, dt.datetime(2015, 1, 1, 10): 4, dt.datetime(2015, 1, 1, 11): 3}
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+
+
+def test_current_table_survives_a_failed_replacement(spark, scratch_dir):
+    from paytally.streaming.sinks import current_table_sink, overwrite_partitions
+
+    def counts(*rows):
+        return spark.createDataFrame([(dt.datetime(2015, 1, 1, h), n) for h, n in rows], jobs.CLOCK_SCHEMA)
+
+    out = f"{scratch_dir}/out"
+    write = current_table_sink(out, jobs.CLOCK_SCHEMA)
+    write(counts((1, 5), (2, 6)), 0)
+    write(counts((2, 7)), 1)
+    # The date's files are gone when the second batch runs again.
+    overwrite_partitions(counts((3, 1)).selectExpr("*", "DATE'2015-01-01' AS window_date"), out, "window_date")
+    write(counts((2, 7)), 1)
+    got = read_partitioned(spark, out, jobs.CLOCK_SCHEMA).collect()
+    assert {(r.window_start.hour, r.txn_count) for r in got} == {(1, 5), (2, 7)}
+
+
+@pytest.mark.parametrize("bound", [0, 600, 7200])
+def test_ticks_beyond_bound_equal_brute_force(spark, bound):
+    from conftest import tables_dir
+
+    from paytally.operators.parse import parse_messages
+    from paytally.operators.ticks import timed_arrivals
+    from paytally.plans.inputs import table_path
+    from paytally.plans.topic import late_ticks_beyond_bound
+    from paytally.sources.topic import read_topic_log
+
+    folder = tables_dir("odd")
+    ticks = timed_arrivals(parse_messages(read_topic_log(spark, table_path(folder, "topic_log")))).collect()
+    want, newest = {}, {}
+    top = -1
+    for r in sorted(ticks, key=lambda r: r.arrived):
+        top = newest[r.arrived] = max(top, -1 if r.dated_ahead else r.at)
+    for r in ticks:
+        end = (r.at // 3600 + 1) * 3600
+        n, late, overdue = want.get((r.source_partition, end), (0, 0, 0))
+        closed = newest[r.arrived] >= end + bound
+        want[r.source_partition, end] = (n + 1, late + closed, max(overdue, newest[r.arrived] - end) if closed else overdue)
+    got = late_ticks_beyond_bound(spark, folder, bound).collect()
+    assert sorted((r.ticks, r.late_ticks, r.overdue_seconds) for r in got) == sorted(v for v in want.values() if v[1])
