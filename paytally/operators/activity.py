@@ -98,12 +98,14 @@ def approx_active_users_per_year(payments: DataFrame, lg_k: int = HLL_LG_K) -> D
 def approx_top_senders(payments: DataFrame, k: int = 100, tracked: int = TOP_K_TRACKED) -> DataFrame:
     """Estimated top-k senders of each year and their counts, in bounded memory.
 
-    A frequent-items sketch per year is merged across tasks; memory depends
-    on ``tracked``, not on the number of senders.
+    Frequent-items sketches are merged in two steps, first by year and part
+    of the payments; memory depends on ``tracked``, not on the number of senders.
     """
-    top = payments.groupBy(F.year("event_time").alias("year")).agg(
-        F.expr(f"approx_top_k(sender_id, {int(k)}, {int(tracked)})").alias("_top")
-    )
+    part = F.pmod(F.xxhash64("receiver_id", "event_time"), F.lit(SKETCH_PARTS))
+    parts = payments.groupBy(F.year("event_time").alias("year"), part.alias("_part")).agg(
+        F.expr(f"approx_top_k_accumulate(sender_id, {int(tracked)})").alias("_s"))
+    top = parts.groupBy("year").agg(F.expr(f"approx_top_k_combine(_s, {int(tracked)})").alias("_s")).select(
+        "year", F.expr(f"approx_top_k_estimate(_s, {int(k)})").alias("_top"))
     return top.select("year", F.explode("_top").alias("_e")).select(
         "year",
         F.col("_e.item").cast("bigint").alias("sender_id"),

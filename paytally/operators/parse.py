@@ -52,8 +52,8 @@ def _reason(value: Column, no_json: Column, sender: Column, receiver: Column, ev
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Parse archive lines ``(file_path, line_no, value)``.
+def parse_lines(lines: DataFrame, keys: tuple[str, str] = ("file_path", "line_no")) -> DataFrame:
+    """Parse archive lines ``(file_path, line_no, value)``, or other texts known by other ``keys``.
 
     Adds ``sender_id``, ``receiver_id``, ``event_time`` (null when missing
     or invalid) and ``reason`` (null exactly when the line is a valid
@@ -62,9 +62,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     sender = id_from_fields(F.col("_s_type"), F.col("_s_text"), F.col("_s_number"))
     receiver = id_from_fields(F.col("_r_type"), F.col("_r_text"), F.col("_r_number"))
     event_time = local_time(F.col("_time_text"))
-    return _fields(lines, ["file_path", "line_no", "value"], with_ids=True).select(
-        "file_path",
-        "line_no",
+    return _fields(lines, [*keys, "value"], with_ids=True).select(
+        *keys,
         "value",
         sender.alias("sender_id"),
         receiver.alias("receiver_id"),

@@ -17,12 +17,16 @@ def parse_quality_by_file(parsed: DataFrame) -> DataFrame:
 def duplicate_archive_lines(lines: DataFrame) -> DataFrame:
     """Exact line texts found on two or more rows, with copies and distinct files.
 
-    The distinct-file count is planned in two steps, first on
+    Repeated hashes are found first, so only lines that may repeat have their
+    text shuffled and compared.  The distinct-file count is planned in two steps, first on
     (value, file_path), so one very common text is spread over many tasks
     before its final count.
     """
+    hashed = lines.withColumn("_hash", F.xxhash64("value"))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2").select("_hash")
     return (
-        lines.groupBy("value")
+        hashed.join(repeated, "_hash", "left_semi")
+        .groupBy("value")
         .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct("file_path").alias("files"))
         .where(F.col("copies") >= 2)
     )

@@ -33,12 +33,15 @@ from paytally.session import run_dir, shared_dir
 from paytally.sources.topic import read_topic_files
 from paytally.streaming.counters import count_runs
 from paytally.streaming.sinks import (
+    LANDED_SCHEMA,
     current_table_sink,
+    landing_sink,
     partition_overwrite_sink,
     read_partitioned,
 )
 
 EVERY_SECOND = {"processingTime": "1 second"}
+EVERY_MINUTE = {"processingTime": "1 minute"}
 ALL_AVAILABLE = {"availableNow": True}
 
 SNAPSHOT_SCHEMA = "source_partition INT, year INT, month INT, date INT, dayofweek INT, hour INT, min INT, sec INT, counting BIGINT"
@@ -163,6 +166,17 @@ def start_message_tally(messages: DataFrame, target: str, checkpoint: str,
     return _start(tally, "message_tally", checkpoint, trigger, "update", partition_overwrite_sink(target, finish))
 
 
+# ---------------------------------------------------------- payment landing
+
+
+def start_payments_landing(messages: DataFrame, target: str, checkpoint: str, trigger: dict = EVERY_MINUTE) -> StreamingQuery:
+    """Store the topic's payments once each, however often they are redelivered.
+
+    Other messages go to the folder ``<target>-quarantine`` with the reason.
+    """
+    return _start(messages, "payments_landing", checkpoint, trigger, "append", landing_sink(target, f"{target}-quarantine"))
+
+
 # --------------------------------------------------- runs over the stored log
 
 
@@ -223,6 +237,13 @@ def stream_message_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_partitioned(spark, out, TALLY_SCHEMA)
 
 
+def stream_payments_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments of the long topic log, each stored once."""
+    out = _run(spark, tables_dir, "stream_payments_landing",
+               lambda m, o, c: start_payments_landing(m, o, c, ALL_AVAILABLE), "topic_log")
+    return read_partitioned(spark, out, LANDED_SCHEMA)
+
+
 def hour_history(payments: DataFrame) -> DataFrame:
     """Archive payments per hour of day, as ``(hour, hist_count)``."""
     dh = counts.count_by_dayofweek_hour(counts.count_by_year_dayofweek_hour(payments))

@@ -17,19 +17,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paytally.operators.parse import parse_lines
 from paytally.sources.tables import path_exists
 
 
-def overwrite_partitions(df: DataFrame, target: str, partition_col: str = "source_partition") -> None:
-    """Replace the ``partition_col`` partitions present in ``df``; keep all others."""
+def overwrite_partitions(df: DataFrame, target: str, *partition_cols: str) -> None:
+    """Replace the partitions present in ``df``; keep all others."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition_col).parquet(target))
+       .partitionBy(*partition_cols).parquet(target))
 
 
 def partition_overwrite_sink(target: str, transform: Callable[[DataFrame], DataFrame]):
     """foreachBatch function: transform the batch and overwrite the partitions it touches."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        overwrite_partitions(transform(batch), target)
+        overwrite_partitions(transform(batch), target, "source_partition")
 
     return write
 
@@ -61,6 +62,41 @@ def current_table_sink(target: str, schema: str, transform: Callable[[DataFrame]
     return write
 
 
+LANDED_SCHEMA = "source_partition INT, seq BIGINT, sender_id BIGINT, receiver_id BIGINT, event_time TIMESTAMP_NTZ"
+
+
+def landing_sink(target: str, quarantine: str):
+    """foreachBatch function: store each payment once, by year, and set all other messages aside.
+
+    Equal texts of one topic partition are deliveries of one payment; the
+    earliest offset is kept.  A text's time is part of it, so a batch is compared
+    only with stored payments of the same years and span of time.
+    """
+    schema = f"{LANDED_SCHEMA}, digest STRING, year INT, batch_id BIGINT"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        this_batch = F.lit(batch_id).cast("bigint")
+        keys = ("source_partition", "seq")
+        parsed = parse_lines(batch, keys).withColumn("digest", F.sha2("value", 256)).persist()
+        rejected = parsed.where(F.col("reason").isNotNull()).select(*keys, "value", "reason", this_batch.alias("batch_id"))
+        overwrite_partitions(rejected, quarantine, "batch_id")
+        kept = F.min_by(F.struct("seq", "sender_id", "receiver_id", "event_time"), "seq").alias("_kept")
+        fresh = parsed.where(F.col("reason").isNull()).groupBy("source_partition", "digest").agg(kept).select(
+            "source_partition", "_kept.*", "digest").withColumn("year", F.year("event_time"))
+        # One row per calendar year in the batch.
+        spans = fresh.groupBy("year").agg(*[f("event_time").cast("string").alias(name) for f, name in ((F.min, "lo"), (F.max, "hi"))]).collect()
+        same_time = F.lit(False)
+        for span in spans:
+            same_time = same_time | (F.col("year") == span.year) & F.col("event_time").between(*[F.lit(t).cast("timestamp_ntz") for t in (span.lo, span.hi)])
+        # A batch that runs again replaces what it wrote before, and is not compared with it.
+        earlier = _written(batch.sparkSession, target, schema).where(same_time & (F.col("batch_id") < this_batch))
+        new = fresh.join(earlier.select("source_partition", "digest"), ["source_partition", "digest"], "left_anti")
+        overwrite_partitions(new.withColumn("batch_id", this_batch), target, "year", "batch_id")
+        parsed.unpersist()
+
+    return write
+
+
 def _written(spark: SparkSession, target: str, schema: str) -> DataFrame:
     """What a sink has written so far; empty before its first batch with rows."""
     if not path_exists(spark, target):
