@@ -1,10 +1,11 @@
 """A quality classifier: a linear support vector machine on Naive Bayes features.
 
 A document's features are the byte trigrams of its whole text, each present or
-absent, and whether many of its word pairs are one word said twice.  Each feature is scaled by the logarithm of how much more often it
-occurs in good documents than in bad ones.  On those features a linear model
-with hinge loss is fitted by dual coordinate descent.  Labels are used for at
-most ``SAMPLE_ROWS`` documents, picked by a hash of the doc_id.
+absent, and whether many of its words repeat the word before.  Each feature is
+scaled by the logarithm of how much more often it occurs in good documents than
+in bad ones.  On those features a linear model with hinge loss is fitted by
+dual coordinate descent.  Labels are used for at most ``SAMPLE_ROWS`` documents,
+picked by a hash of the doc_id.
 """
 
 from __future__ import annotations
