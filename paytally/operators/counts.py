@@ -7,6 +7,8 @@ carries pre-aggregated rows, and partial aggregation absorbs heavy users.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -134,3 +136,11 @@ def count_drift(stored: DataFrame, fresh: DataFrame, keys: list[str]) -> DataFra
         *keys, F.coalesce("is_stored", F.lit(False)).alias("is_stored"), "stored_count",
         F.coalesce("fresh_count", F.lit(0)).cast("bigint").alias("fresh_count"))
     return rows.where(~F.col("stored_count").eqNullSafe(F.col("fresh_count")))
+
+
+def added_counts(stored: DataFrame, more: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Stored counts plus the counts of further payments; a null stored count stays null."""
+    both = stored.select(*keys, "txn_count", F.lit(True).alias("_stored")).join(
+        more.select(*keys, F.col("txn_count").alias("_more")), list(keys), "full")
+    total = F.when(F.col("_stored"), F.col("txn_count") + F.coalesce("_more", F.lit(0))).otherwise(F.col("_more"))
+    return both.select(*keys, total.alias("txn_count"))

@@ -59,8 +59,7 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (as ``--py-files`` would).
 
-    Only operators that run Python on the executors (the streaming counter's
-    pandas state function) need it.  The package is zipped once per
+    Only operators that run Python functions on the executors need it.  The package is zipped once per
     application on the driver, and Spark sends it to the executors.
     """
     import os

@@ -71,3 +71,14 @@ def is_day_file(file_path: Column, day: str | dt.date, prefix: str = ARCHIVE_PRE
 def day_lines(lines: DataFrame, day: str | dt.date, prefix: str = ARCHIVE_PREFIX) -> DataFrame:
     """The lines of one day's files from a lines table."""
     return lines.where(is_day_file(F.col("file_path"), day, prefix))
+
+
+def lines_since(lines: DataFrame, day: str | dt.date, prefix: str = ARCHIVE_PREFIX) -> DataFrame:
+    """The lines of all files dated ``day`` or later from a lines table.
+
+    Paths sort by date, so the comparison is pushed into the scan and row
+    groups of older files are skipped; the pattern then checks the name.
+    """
+    path = F.col("file_path")
+    name = rf"^([0-9]{{4}}_[0-9]{{2}})/{prefix}_\1_[0-9]{{2}}-[0-9]+\.json$"
+    return lines.where((path >= day_file_prefix(day, prefix)) & path.rlike(name))

@@ -37,9 +37,12 @@ def ensure_table_jdbc(spark: SparkSession, url: str, table: str, schema: StructT
 
 def insert_ignore_jdbc(df: DataFrame, url: str, table: str, keys: Sequence[str],
                        properties: dict | None = None, batch_size: int = 10000,
-                       num_partitions: int | None = None) -> dict[str, int]:
+                       num_partitions: int | None = None, partition_column: str | None = None,
+                       lower_bound: int | None = None, upper_bound: int | None = None) -> dict[str, int]:
     """Append the rows of ``df`` whose key the table lacks; stored keys keep their values.
 
+    The stored keys are read in ``num_partitions`` ranges of ``partition_column``
+    when it is given, else through one connection.
     New rows are checkpointed before the append, so the write never reads
     the table it changes.  Returns how many rows were offered and inserted.
     """
@@ -47,7 +50,7 @@ def insert_ignore_jdbc(df: DataFrame, url: str, table: str, keys: Sequence[str],
     shared_dir(spark)
     props = dict(properties or {})
     offered, inserted = Observation("offered"), Observation("inserted")
-    stored = spark.read.jdbc(url, table, properties=props).select(*keys)
+    stored = read_table_jdbc(spark, url, table, props, partition_column, lower_bound, upper_bound, num_partitions).select(*keys)
     new_rows = (df.observe(offered, F.count(F.lit(1)).alias("rows"))
                 .join(stored, list(keys), "left_anti").checkpoint(eager=True))
     writer = new_rows.observe(inserted, F.count(F.lit(1)).alias("rows")).write.mode("append")

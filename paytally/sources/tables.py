@@ -24,6 +24,8 @@ from pyspark.sql.types import StructType
 from paytally.session import shared_dir
 
 _SNAPSHOT = re.compile(r"^v(\d{6})$")
+# The list of input files that a snapshot added, stored beside it under the same number.
+_FILE_LIST = re.compile(r"^f(\d{6})$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -42,22 +44,27 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
-def _snapshots(spark: SparkSession, root: str, committed: bool = True) -> list[int]:
+def _snapshots(spark: SparkSession, root: str, committed: bool = True, folder: re.Pattern = _SNAPSHOT) -> list[int]:
     """Snapshot versions under a root, without those whose write never finished unless asked for."""
     fs, hpath = _fs(spark, root)
     if not fs.exists(hpath) or fs.getFileStatus(hpath).isFile():
         return []
     versions = []
     for status in fs.listStatus(hpath):
-        m = _SNAPSHOT.match(status.getPath().getName())
+        m = folder.match(status.getPath().getName())
         if m and status.isDirectory() and (not committed or fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
                 status.getPath(), "_SUCCESS"))):
             versions.append(int(m.group(1)))
     return sorted(versions)
 
 
-def _snapshot_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v{version:06d}"
+def _last_number(spark: SparkSession, root: str) -> int:
+    """The highest number that any write under a root has taken, finished or not; 0 if none has."""
+    return max((v for folder in (_SNAPSHOT, _FILE_LIST) for v in _snapshots(spark, root, committed=False, folder=folder)), default=0)
+
+
+def _snapshot_path(root: str, version: int, kind: str = "v") -> str:
+    return f"{root.rstrip('/')}/{kind}{version:06d}"
 
 
 def current_path(spark: SparkSession, root: str) -> str:
@@ -68,7 +75,7 @@ def current_path(spark: SparkSession, root: str) -> str:
 
 def table_exists(spark: SparkSession, root: str) -> bool:
     """Whether there is a finished snapshot, or a plain Parquet table."""
-    return bool(_snapshots(spark, root)) or path_exists(spark, root) and not _snapshots(spark, root, committed=False)
+    return bool(_snapshots(spark, root)) or path_exists(spark, root) and not _last_number(spark, root)
 
 
 def read_table(spark: SparkSession, root: str, schema: StructType | str | None = None) -> DataFrame:
@@ -87,12 +94,18 @@ def read_count_table(spark: SparkSession, root: str) -> DataFrame:
     return df.withColumn("txn_count", F.col("txn_count").cast("bigint"))
 
 
-def write_snapshot(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as the next snapshot of the table at ``root``; returns its folder."""
+def write_snapshot(df: DataFrame, root: str, partition_by: Sequence[str] = (), files: DataFrame | None = None) -> str:
+    """Write ``df`` as the next snapshot of the table at ``root``; returns its folder.
+
+    ``files (file_path)`` lists the input files whose rows the snapshot adds, for
+    :func:`added_files`.  The list is written first and counts once the snapshot is finished.
+    """
     spark = df.sparkSession
-    # The folder of a write that failed keeps its number; the next write takes a new one.
-    versions = _snapshots(spark, root, committed=False)
-    target = _snapshot_path(root, (versions[-1] if versions else 0) + 1)
+    # The folders of a write that failed keep their number; the next write takes a new one.
+    version = _last_number(spark, root) + 1
+    if files is not None:
+        files.select("file_path").write.mode("errorifexists").parquet(_snapshot_path(root, version, "f"))
+    target = _snapshot_path(root, version)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -100,6 +113,14 @@ def write_snapshot(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -
     return target
 
 
+def added_files(spark: SparkSession, root: str) -> DataFrame:
+    """``(file_path)`` of all input files that the table's finished snapshots have added."""
+    listed = sorted({*_snapshots(spark, root)} & {*_snapshots(spark, root, folder=_FILE_LIST)})
+    if not listed:
+        return spark.createDataFrame([], "file_path STRING")
+    return spark.read.schema("file_path STRING").parquet(*[_snapshot_path(root, v, "f") for v in listed])
+
+
 def ensure_table(spark: SparkSession, root: str, schema: StructType | str,
                  partition_by: Sequence[str] = ()) -> bool:
     """Create an empty table unless one exists.  Returns True when it was created."""

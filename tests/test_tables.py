@@ -37,11 +37,16 @@ def test_upsert_replaces_fresh_keys_and_keeps_others(spark, scratch_dir):
 
 
 def test_snapshot_write_errors_are_raised(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
     root = f"{scratch_dir}/t"
-    path = tables.write_snapshot(spark.createDataFrame([(1, 1)], SCHEMA), root)
-    df = spark.createDataFrame([(2, 2)], SCHEMA)
-    with pytest.raises(Exception):
-        df.write.mode("errorifexists").parquet(path)
+    tables.write_snapshot(spark.createDataFrame([(1, 1)], SCHEMA), root)
+    broken = spark.createDataFrame([(2, 2)], SCHEMA).withColumn("txn_count", F.raise_error(F.lit("made-up failure")).cast("bigint"))
+    with pytest.raises(Exception, match="made-up failure"):
+        tables.write_snapshot(broken, root)
+    assert content(spark, root) == [(1, 1)]
+    tables.write_snapshot(spark.createDataFrame([(3, 3)], SCHEMA), root)
+    assert content(spark, root) == [(3, 3)]
 
 
 def test_payments_ingest_rerun_stores_same_content(spark, scratch_dir):
@@ -98,3 +103,33 @@ def test_payments_load_from_text_files(spark, scratch_dir):
     assert ingest_day_text(spark, root, "2015-01-01", f"{root}/p")["inserted"] == 3
     assert ingest_day_text(spark, root, "2015-01-01", f"{root}/p")["inserted"] == 0
     assert sorted(r.sender_id for r in read_payments(spark, f"{root}/p").collect()) == [1, 2, 3]
+
+
+def test_refresh_adds_only_new_files_and_each_once(spark, scratch_dir):
+    from helpers import lines_df, record
+
+    from paytally.plans.archive import COUNT_TABLE_SCHEMAS
+    from paytally.plans.refresh import refresh_count_tables, refresh_summary
+
+    schema, root = COUNT_TABLE_SCHEMAS["year_sender"], f"{scratch_dir}/senders"
+    tables.write_snapshot(spark.createDataFrame([(2015, 1, 5), (2015, 2, None), (2014, 1, 3)], schema), root)
+
+    def stored():
+        return {(r.year, r.sender_id): r.txn_count for r in tables.read_table(spark, root, schema).collect()}
+
+    def day(number, *senders):
+        return lines_df(spark, [record(sender=s) for s in senders], f"2015_01/pay_2015_01_{number}-00.json")
+
+    lines = day("01", "1", "9").union(day("02", "1", "1", "2", "3", "x"))
+    changes = refresh_count_tables(lines, "2015-01-02", {"year_sender": root})
+    assert stored() == {(2015, 1): 7, (2015, 2): None, (2015, 3): 1, (2014, 1): 3}
+    summary = {r.year: tuple(r)[2:] for r in refresh_summary(spark, changes).collect()}
+    assert summary == {2015: (3, 1, 8), 2014: (1, 0, 3)}
+
+    before, after = refresh_count_tables(lines, "2015-01-02", {"year_sender": root})["year_sender"]
+    assert before == after
+
+    # A list whose snapshot was never finished does not count.
+    day("03", "3").select("file_path").write.parquet(f"{root}/f000003")
+    refresh_count_tables(lines.union(day("03", "3")), "2015-01-02", {"year_sender": root})
+    assert stored() == {(2015, 1): 7, (2015, 2): None, (2015, 3): 2, (2014, 1): 3}
