@@ -32,6 +32,10 @@ BLOCK_ROWS = 4096
 MAX_CELLS = 512
 RADII = (1.0, 0.5, 0.25, 0.125)
 _SLACK = 1e-9
+# A pair of vectors costs about this many times less in a matrix product than on its own.
+DENSE_GAIN = 32
+# Components of vectors gathered at a time to compare pairs on their own; bounds memory for any length.
+CHUNK_VALUES = 1 << 22
 
 
 def _unit(vectors) -> np.ndarray:
@@ -74,25 +78,51 @@ def _nodes(x: np.ndarray, levels: np.ndarray) -> list[tuple[np.ndarray, np.ndarr
     return out
 
 
+def _children(up: np.ndarray, parents: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Nodes sorted by parent, and where each parent's nodes start and how many it has."""
+    count = np.bincount(up, minlength=parents)
+    return np.argsort(up, kind="stable"), np.cumsum(count) - count, count
+
+
 def close_pairs(x: np.ndarray, y: np.ndarray, x_levels: np.ndarray, y_levels: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """All (i, j) with cosine of ``x[i]`` and ``y[j]`` at least ``min_cosine``, by a walk down both trees."""
-    reach = float(np.sqrt(max(0.0, 2.0 - 2.0 * min_cosine)))
-    alive = np.ones((1, 1), bool)
+    """All (i, j) with cosine of ``x[i]`` and ``y[j]`` at least ``min_cosine``, by a walk down both trees.
+
+    Where few pairs of nodes are left, only their children are compared; where
+    many are, whole rows of nodes are multiplied at once, which costs less for each pair.
+    """
+    reach, chunk = float(np.sqrt(max(0.0, 2.0 - 2.0 * min_cosine))), CHUNK_VALUES // x.shape[1] + 1
+    i, j, parents = np.zeros(1, np.int64), np.zeros(1, np.int64), (1, 1)
     pairs = list(zip(_nodes(x, x_levels), _nodes(y, y_levels), strict=True))
     for depth, ((a, a_radius, a_up), (b, b_radius, b_up)) in enumerate(pairs):
         leaf = depth == len(pairs) - 1
-        rows, cols = np.flatnonzero(alive.any(axis=1)[a_up]), np.flatnonzero(alive.any(axis=0)[b_up])
-        below = np.zeros((len(a), len(b)), bool)
-        for at in range(0, len(rows), 512):
-            r = rows[at:at + 512]
-            dots = x[a[r]] @ y[b[cols]].T
-            if leaf:
-                near = dots >= min_cosine
-            else:
-                near = 2.0 - 2.0 * dots <= (a_radius[r][:, None] + b_radius[cols][None, :] + reach + _SLACK) ** 2
-            below[np.ix_(r, cols)] = near & alive[np.ix_(a_up[r], b_up[cols])]
-        alive = below
-    return np.nonzero(alive)
+
+        def near(dots: np.ndarray, radii: np.ndarray, leaf: bool = leaf) -> np.ndarray:
+            return dots >= min_cosine if leaf else 2.0 - 2.0 * dots <= (radii + reach + _SLACK) ** 2
+
+        (a_order, a_start, a_count), (b_order, b_start, b_count) = _children(a_up, parents[0]), _children(b_up, parents[1])
+        below = a_count[i] * b_count[j]
+        found = []
+        if below.sum() * DENSE_GAIN < len(a) * len(b) and not (below > chunk).any():
+            # Cut the pairs so that each piece has about ``chunk`` pairs of children.
+            for part in np.split(np.arange(len(i)), np.flatnonzero(np.diff(np.cumsum(below) // chunk)) + 1):
+                pair = np.repeat(part, below[part])
+                nth = np.arange(len(pair)) - np.repeat(np.cumsum(below[part]) - below[part], below[part])
+                r = a_order[a_start[i[pair]] + nth // b_count[j[pair]]]
+                c = b_order[b_start[j[pair]] + nth % b_count[j[pair]]]
+                keep = near(np.einsum("ij,ij->i", x[a[r]], y[b[c]]), a_radius[r] + b_radius[c])
+                found.append((r[keep], c[keep]))
+        else:
+            alive = np.zeros(parents, bool)
+            alive[i, j] = True
+            rows, cols = np.flatnonzero(alive.any(axis=1)[a_up]), np.flatnonzero(alive.any(axis=0)[b_up])
+            for at in range(0, len(rows), 512):
+                r = rows[at:at + 512]
+                keep = near(x[a[r]] @ y[b[cols]].T, a_radius[r][:, None] + b_radius[cols][None, :])
+                r_at, c_at = np.nonzero(keep & alive[np.ix_(a_up[r], b_up[cols])])
+                found.append((r[r_at], cols[c_at]))
+        i, j = (np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64))
+        parents = len(a), len(b)
+    return i, j
 
 
 def _cells(points: DataFrame, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
