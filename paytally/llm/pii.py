@@ -194,11 +194,13 @@ def all_spans(text: str, model: dict[tuple[int, int, int], float]) -> tuple[list
     if not _HINT.search(text):
         return [], []
     strict = base_spans(text)
-    spans, taken = list(strict), sorted((s, e) for _, s, e in strict)
+    spans, taken = list(strict), bytearray(len(text))
+    for _, start, end in strict:
+        taken[start:end] = b"x" * (end - start)
     for kind, start, end, _, form in candidates(text, strict):
-        if model.get((kind, *form), 0.0) >= ADD_SCORE and not any(s < end and start < e for s, e in taken):
+        if model.get((kind, *form), 0.0) >= ADD_SCORE and not any(taken[start:end]):
             spans.append((kind, start, end))
-            taken.append((start, end))
+            taken[start:end] = b"x" * (end - start)
     return strict, sorted(spans)
 
 
