@@ -63,6 +63,9 @@ def current_table_sink(target: str, schema: str, transform: Callable[[DataFrame]
 
 
 LANDED_SCHEMA = "source_partition INT, seq BIGINT, sender_id BIGINT, receiver_id BIGINT, event_time TIMESTAMP_NTZ"
+# The same with the columns that the sink itself works with.
+LANDED_FILES_SCHEMA = f"{LANDED_SCHEMA}, digest STRING, year INT, batch_id BIGINT"
+QUARANTINE_SCHEMA = "source_partition INT, seq BIGINT, value STRING, reason STRING, batch_id BIGINT"
 
 
 def landing_sink(target: str, quarantine: str):
@@ -72,8 +75,6 @@ def landing_sink(target: str, quarantine: str):
     earliest offset is kept.  A text's time is part of it, so a batch is compared
     only with stored payments of the same years and span of time.
     """
-    schema = f"{LANDED_SCHEMA}, digest STRING, year INT, batch_id BIGINT"
-
     def write(batch: DataFrame, batch_id: int) -> None:
         this_batch = F.lit(batch_id).cast("bigint")
         keys = ("source_partition", "seq")
@@ -89,7 +90,7 @@ def landing_sink(target: str, quarantine: str):
         for span in spans:
             same_time = same_time | (F.col("year") == span.year) & F.col("event_time").between(*[F.lit(t).cast("timestamp_ntz") for t in (span.lo, span.hi)])
         # A batch that runs again replaces what it wrote before, and is not compared with it.
-        earlier = _written(batch.sparkSession, target, schema).where(same_time & (F.col("batch_id") < this_batch))
+        earlier = _written(batch.sparkSession, target, LANDED_FILES_SCHEMA).where(same_time & (F.col("batch_id") < this_batch))
         new = fresh.join(earlier.select("source_partition", "digest"), ["source_partition", "digest"], "left_anti")
         overwrite_partitions(new.withColumn("batch_id", this_batch), target, "year", "batch_id")
         parsed.unpersist()
@@ -97,6 +98,22 @@ def landing_sink(target: str, quarantine: str):
     return write
 
 
+def join_landed_files(spark: SparkSession, target: str, new_target: str) -> None:
+    """Copy what :func:`landing_sink` has stored in ``target``, and its quarantine, into few large files.
+
+    Each micro-batch adds small files, which a long-running job should join now
+    and then: stop it, join its files, and start it on ``new_target`` with the
+    same checkpoint.  The newest batch stays apart, as the restarted job may run
+    it again and then replaces it.  The old folders are left as they are.
+    """
+    for suffix, schema, parts in (("", LANDED_FILES_SCHEMA, ["year"]), ("-quarantine", QUARANTINE_SCHEMA, [])):
+        rows = _written(spark, target + suffix, schema)
+        newest = rows.agg(F.max("batch_id")).first()[0]
+        joined = rows.withColumn("batch_id", F.when(F.col("batch_id") == newest, F.col("batch_id")).otherwise(F.lit(-1).cast("bigint")))
+        # Ranges of offsets, so that a year of any size is spread over the tasks and read back in order.
+        joined.repartitionByRange(*parts, "batch_id", "source_partition", "seq").write.partitionBy(*parts, "batch_id").parquet(new_target + suffix)
+
+
 def _written(spark: SparkSession, target: str, schema: str) -> DataFrame:
     """What a sink has written so far; empty before its first batch with rows."""
     if not path_exists(spark, target):

@@ -8,7 +8,7 @@ from helpers import record
 
 from paytally.sources.topic import MESSAGE_SCHEMA, read_topic_files
 from paytally.streaming import jobs
-from paytally.streaming.sinks import read_partitioned
+from paytally.streaming.sinks import join_landed_files, read_partitioned
 
 # seq, created_time: one topic partition, made up for the tests.
 TIMES = [
@@ -222,18 +222,23 @@ def test_ticks_beyond_bound_equal_brute_force(spark, bound):
     assert sorted((r.ticks, r.late_ticks, r.overdue_seconds) for r in got) == sorted(v for v in want.values() if v[1])
 
 
-def test_redelivered_payments_land_once(spark, scratch_dir):
+@pytest.mark.parametrize("joined", [False, True])
+def test_redelivered_payments_land_once(spark, scratch_dir, joined):
     # Made-up deliveries: repeats within and across micro-batches, on another partition, and unusable messages.
     at = dt.datetime(2017, 6, 11)
     a, b, c = record("1"), record("2", created="0201-01-01T00:00:00Z"), record("3", created="9999-12-31T23:59:59Z")
     rows = [(0, 1, at, a), (0, 2, at, a), (1, 3, at, a), (0, 4, at, None), (0, 5, at, b), (0, 6, at, a), (0, 7, at, a[:20]),
             (0, 8, at, b), (0, 9, at, c), (0, 10, at, a + " "), (0, 11, at, c)]
+    out = f"{scratch_dir}/out"
     for part, cuts in ((rows[:5], [2]), (rows[5:], [3, 5])):
         write_deliveries(spark, f"{scratch_dir}/in", part, cuts)
-        run(spark, jobs.start_payments_landing, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ck")
-    got = read_partitioned(spark, f"{scratch_dir}/out", jobs.LANDED_SCHEMA).select("source_partition", "seq", "sender_id").collect()
+        run(spark, jobs.start_payments_landing, f"{scratch_dir}/in", out, f"{scratch_dir}/ck")
+        if joined:
+            join_landed_files(spark, out, f"{out}-joined")
+            out = f"{out}-joined"
+    got = read_partitioned(spark, out, jobs.LANDED_SCHEMA).select("source_partition", "seq", "sender_id").collect()
     assert {tuple(r) for r in got} == {(0, 1, 1), (1, 3, 1), (0, 5, 2), (0, 9, 3), (0, 10, 1)} and len(got) == 5
-    assert {r.seq for r in spark.read.parquet(f"{scratch_dir}/out-quarantine").collect()} == {4, 7}
+    assert {r.seq for r in spark.read.parquet(f"{out}-quarantine").collect()} == {4, 7}
 
 
 def test_landing_takes_each_text_of_a_partition_once(spark):
