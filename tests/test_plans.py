@@ -1,5 +1,6 @@
 """Physical plans: no Python in batch paths, pushdown and pruning reach the scan."""
 
+import pytest
 from conftest import tables_dir
 
 from paytally.plans import archive, reports, topic, users
@@ -9,12 +10,18 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_batch_counts_run_without_python(spark):
+@pytest.fixture()
+def whole_plans(spark, monkeypatch):
+    """Plans from the scan on: a checkpoint would hide all that comes before it."""
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda df, eager=True: df)
+
+
+def test_batch_counts_run_without_python(spark, whole_plans):
     folder = tables_dir("sf0.001")
     for df in (reports.count_by_year_dayofweek_hour(spark, folder), users.count_by_year_user(spark, folder),
                users.top_senders(spark, folder), topic.run_count_history_hour(spark, folder)):
         text = plan(df)
-        assert "Python" not in text and "ArrowEval" not in text
+        assert "FileScan" in text and "Python" not in text and "ArrowEval" not in text
 
 
 def test_json_parsed_once_per_line(spark):
@@ -43,9 +50,9 @@ def test_stored_tables_prune_columns(spark, scratch_dir):
     assert "PartitionFilters: [isnotnull(year" in text
 
 
-def test_run_counter_has_no_unpartitioned_window(spark):
+def test_run_counter_has_no_unpartitioned_window(spark, whole_plans):
     text = plan(topic.run_count_history_hour(spark, tables_dir("sf0.001")))
-    assert "SinglePartition" not in text
+    assert "Window" in text and "SinglePartition" not in text
 
 
 def test_top_k_limits_before_the_shuffle(spark):
