@@ -1,18 +1,18 @@
 """Which licence each file of a tree is under.
 
-A file's own notice comes first: the line whose sparse TF-IDF vector is closest
-by cosine to that of a licence template.  Licence files, such as LICENSE or
-COPYING, are compared as a whole too.  A file without a notice takes the licence of the
-licence file in its own directory or the nearest one above it.
+A file's own notice comes first: the stretch of words whose sparse TF-IDF vector
+is closest by cosine to that of a licence template.  Neither the words around it
+nor line breaks and comment signs within it count.  A file without a notice takes
+the licence of the licence file, such as LICENSE or COPYING, in its own directory
+or the nearest one above it.
 """
 
 from __future__ import annotations
 
-import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,8 @@ from paytally.llm.storage import stored
 from paytally.session import ship_package
 
 MIN_COSINE = 0.6
+# Lengths of the stretches that are compared with a template, in eighths of its own length.
+STRETCHES = (6, 7, 8)
 LICENSE_FILES = ("license", "licence", "copying", "notice", "unlicense")
 
 # Standard notices by SPDX identifier, as projects write them at the head of a file or in a licence file.
@@ -49,33 +51,81 @@ def terms(text: str) -> list[str]:
     return _TERM.findall(text.lower())
 
 
+def _squared_lengths(ids: np.ndarray, squares: np.ndarray, length: int) -> np.ndarray:
+    """The squared length of the term vector of each stretch of ``length`` places; ``squares`` are the squared weights.
+
+    A term's n-th place in a stretch adds 2n - 1 squared weights, so that n places make n squared.
+    """
+    at, wide = np.arange(len(ids)), len(ids) + length
+    key = ids * wide + at
+    place = np.sort(key)
+    rank = np.searchsorted(place, key)
+    behind = rank + 1 - np.searchsorted(place, np.maximum(key - length + 1, ids * wide))
+    ahead = np.searchsorted(place, key + length) - rank
+    come, go = (np.concatenate([[0.0], np.cumsum(squares * (2 * n - 1))]) for n in (behind, ahead))
+    return come[length:] - go[:len(go) - length]
+
+
 class Matcher:
-    """Compares texts with templates, given how many of ``lines`` lines hold each template word."""
+    """Finds the stretch of a text that is closest to a licence template.
 
-    def __init__(self, lines: int, counts: dict[str, int], templates=TEMPLATES):
-        # A word in no template has never been counted and weighs the most.
-        self.unknown = math.log(2.0 + lines)
-        self.weight = {t: math.log((2.0 + lines) / (1.0 + counts.get(t, 0))) for _, text in templates for t in terms(text)}
-        self.index: dict[str, list[tuple[int, float]]] = {}
+    Terms are words and pairs of neighbouring words.  A term weighs the more,
+    the fewer licences use it, whatever texts are scanned.
+    """
+
+    def __init__(self, templates=TEMPLATES):
         self.names = [name for name, _ in templates]
-        for i, (_, text) in enumerate(templates):
-            vector = {t: n * self.weight[t] for t, n in Counter(terms(text)).items()}
-            length = math.sqrt(sum(v * v for v in vector.values()))
-            for t, v in vector.items():
-                self.index.setdefault(t, []).append((i, v / length))
-
-    def best(self, text: str) -> tuple[float, str | None]:
-        """The highest cosine and its licence; of equals, the one with the first name."""
-        words = Counter(terms(text))
-        dots: dict[int, float] = {}
-        for t in self.index.keys() & words.keys():
-            for i, v in self.index[t]:
-                dots[i] = dots.get(i, 0.0) + v * words[t] * self.weight[t]
-        if not dots:
+        split = [terms(text) for _, text in templates]
+        self.lengths = [len(words) for words in split]
+        self.words = {w: i for i, w in enumerate(sorted({w for words in split for w in words}))}
+        coded = [np.array([self.words[w] for w in words], np.int64) for words in split]
+        # A pair is numbered after all words, by its place among the sorted pairs.
+        self.pairs = np.unique(np.concatenate([self._pair(x) for x in coded]))
+        found = [np.concatenate([x, len(self.words) + np.searchsorted(self.pairs, self._pair(x))]) for x in coded]
+        licences = sorted(set(self.names))
+        used = np.zeros((len(self.words) + len(self.pairs), len(licences)), bool)
+        for name, x in zip(self.names, found, strict=True):
+            used[x, licences.index(name)] = True
+        # The last weight is that of all terms in no template.
+        self.weight = np.log((1.0 + len(licences)) / np.append(used.sum(axis=1), 1))
+        self.vectors = np.zeros((len(used), len(templates)), np.float32)
+        for i, x in enumerate(found):
+            vector = np.bincount(x, minlength=len(used)) * self.weight[:-1]
+            self.vectors[:, i] = vector / np.linalg.norm(vector)
+
+    def _pair(self, words: np.ndarray) -> np.ndarray:
+        return words[:-1] * len(self.words) + words[1:]
+
+    def best(self, text: str, min_cosine: float = MIN_COSINE) -> tuple[float, str | None]:
+        """The highest cosine of any stretch with any template, and its licence; ``(0.0, None)`` below ``min_cosine``.
+
+        Of equals, the longest template counts, then the first name.
+        """
+        own: dict[str, int] = {}
+        ids = np.array([own.setdefault(w, len(own)) for w in terms(text)], np.int64)
+        if not len(ids):
             return 0.0, None
-        length = math.sqrt(sum((n * self.weight.get(t, self.unknown)) ** 2 for t, n in words.items()))
-        cosine, name = min((-d / length, self.names[i]) for i, d in dots.items())
-        return -cosine, name
+        word = np.array([self.words.get(w, -1) for w in own], np.int64)[ids]
+        key = np.where((word[:-1] >= 0) & (word[1:] >= 0), self._pair(word), -1)
+        place = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
+        pair = np.where(self.pairs[place] == key, len(self.words) + place, -1)
+        # No stretch is closer to a template than the part of it whose terms occur in the text at all.
+        present = np.unique(np.concatenate([word, pair]))
+        limit = np.square(self.vectors[present[present >= 0]]).sum(axis=0)
+        found = [(0.0, 0, "")]
+        for i in np.flatnonzero(limit >= min_cosine ** 2 - 1e-5).tolist():
+            vector = np.append(self.vectors[:, i], 0.0) * self.weight
+            dots = [np.concatenate([[0.0], np.cumsum(vector[x])]) for x in (word, pair)]
+            for length in {min(len(ids), -(-self.lengths[i] * k // 8)) for k in STRETCHES}:
+                dot = dots[0][length:] - dots[0][:len(ids) + 1 - length]
+                size = _squared_lengths(ids, self.weight[word] ** 2, length)
+                if length > 1:
+                    dot = dot + dots[1][length - 1:] - dots[1][:len(ids) + 1 - length]
+                    size = size + _squared_lengths(ids[:-1] * len(own) + ids[1:], self.weight[pair] ** 2, length - 1)
+                cosine = float((dot / np.sqrt(np.maximum(size, 1e-9))).max())
+                found.append((-round(min(cosine, 1.0), 6), -self.lengths[i], self.names[i]))
+        cosine, _, name = min(found)
+        return (-cosine, name) if name and -cosine >= min_cosine else (0.0, None)
 
 
 def _is_license_file(path: Column) -> Column:
@@ -83,24 +133,6 @@ def _is_license_file(path: Column) -> Column:
     return F.coalesce(stem.isin(*LICENSE_FILES), F.lit(False))
 
 
-def train(files: DataFrame, templates=TEMPLATES) -> Matcher:
-    """Count, over all lines of ``files (text)``, how many hold each word of the templates."""
-    ship_package(files.sparkSession)
-    known = {t for _, text in templates for t in terms(text)}
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
-        for batch in batches:
-            for text in batch.column("text"):
-                for line in (text.as_py() or "").split("\n"):
-                    seen.update(known.intersection(terms(line)))
-                    seen[""] += 1
-        yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["term", "n"])
-
-    counts = {r.term: r.n for r in files.select("text").mapInArrow(count, "term STRING, n BIGINT").groupBy("term").agg(F.sum("n").alias("n")).collect()}
-    return Matcher(counts.pop("", 0), counts, templates)
-
-
 def notices(files: DataFrame, matcher: Matcher, min_cosine: float = MIN_COSINE) -> DataFrame:
     """``(path, is_license_file, license, cosine)``: the best notice in each text, null where none is close enough."""
     ship_package(files.sparkSession)
@@ -108,10 +140,9 @@ def notices(files: DataFrame, matcher: Matcher, min_cosine: float = MIN_COSINE)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for text, whole in zip(batch.column("text"), batch.column("is_license_file"), strict=True):
-                text = text.as_py() or ""
-                cosine, name = max((matcher.best(part) for part in [*text.split("\n"), *([text] if whole.as_py() else [])]), key=lambda x: x[0])
-                found.append((name, cosine) if name and cosine >= min_cosine else (None, None))
+            for text in batch.column("text"):
+                cosine, name = matcher.best(text.as_py() or "", min_cosine)
+                found.append((name, cosine if name else None))
             names, cosines = zip(*found, strict=True) if found else ((), ())
             yield pa.RecordBatch.from_arrays([batch.column("path"), batch.column("is_license_file"), pa.array(names, pa.string()), pa.array(cosines, pa.float64())], ["path", "is_license_file", "license", "cosine"])
 
@@ -128,7 +159,7 @@ def scan(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     counts, then the first name.  Null texts have no notice, and a null path
     has no directory.  Rows that repeat are each returned.
     """
-    found = stored(notices(files, train(files), min_cosine).withColumn("dir", F.regexp_replace("path", r"/?[^/]*$", "")), "license-notices")
+    found = stored(notices(files, Matcher(), min_cosine).withColumn("dir", F.regexp_replace("path", r"/?[^/]*$", "")), "license-notices")
     owners = found.filter("is_license_file AND license IS NOT NULL AND dir IS NOT NULL").groupBy("dir").agg(F.min(F.struct(-F.col("cosine"), "license")).alias("best"))
     owners = stored(owners.select(F.col("dir").alias("directory"), F.col("best.license").alias("from_dir"), (-F.col("best.col1")).alias("dir_cosine")), "license-directories")
     # Each directory once, with itself and all directories above it; the root is the empty path.

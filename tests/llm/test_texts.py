@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import sentencepiece
 from llm_rows import docs, odd_texts, prose
 from pyspark.sql import functions as F
@@ -95,3 +96,20 @@ def test_licences_come_from_the_notice_or_the_nearest_directory(spark):
     assert found == {"a/LICENSE": ("MIT", None), "a/b/COPYING.txt": ("Apache-2.0", None), "a/b/c/x.py": ("Apache-2.0", "a/b"), "a/y.py": ("CC-BY-NC-4.0", None),
                      "a/z.py": ("MIT", "a"), "top.py": (None, None), None: (None, None)}
     assert license_scan.scan(spark.createDataFrame([], "path STRING, text STRING")).count() == 0
+
+
+def test_words_around_a_notice_do_not_count():
+    matcher = license_scan.Matcher()
+    notice = "Licensed under the Apache License, Version 2.0."
+    for text in (notice, f"Copyright 2021 Example. {notice}", f"Our code is {notice}", f"{prose(900, 1)} {notice} {prose(900, 2)}", "/* Licensed under the\n * Apache License,\n * Version 2.0. */"):
+        assert matcher.best(text) == (1.0, "Apache-2.0")
+    for text in ("", prose(900, 1), "the licence plate of a car under the bumper", "released under pressure by the license office"):
+        assert matcher.best(text) == (0.0, None)
+
+
+def test_lengths_of_stretches_follow_their_definition():
+    rng = np.random.default_rng(0)
+    ids, squares = rng.integers(0, 5, 40), rng.random(5)
+    for length in (1, 3, 17, 40):
+        expected = [(np.bincount(ids[i:i + length], minlength=5) ** 2 * squares).sum() for i in range(41 - length)]
+        assert np.allclose(license_scan._squared_lengths(ids, squares[ids], length), expected)
