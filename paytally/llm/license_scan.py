@@ -11,38 +11,24 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paytally.llm import license_texts
 from paytally.llm.storage import stored
 from paytally.session import ship_package
 
 MIN_COSINE = 0.6
+# A whole licence text is only recognized from here on: licences that share passages are closer than notices.
+MIN_TEXT_COSINE = 0.8
 # Lengths of the stretches that are compared with a template, in eighths of its own length.
-STRETCHES = (6, 7, 8)
+STRETCHES = (7, 8)
 LICENSE_FILES = ("license", "licence", "copying", "notice", "unlicense")
 
-# Standard notices by SPDX identifier, as projects write them at the head of a file or in a licence file.
-TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This program is free software under the GNU General Public License, version 2."),
-    ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("BSD-3-Clause", "Released under the BSD License."),
-    ("MPL-2.0", "This file is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
-)
-
 _TERM = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
 
@@ -56,8 +42,8 @@ def _squared_lengths(ids: np.ndarray, squares: np.ndarray, length: int) -> np.nd
 
     A term's n-th place in a stretch adds 2n - 1 squared weights, so that n places make n squared.
     """
-    at, wide = np.arange(len(ids)), len(ids) + length
-    key = ids * wide + at
+    wide = len(ids) + length
+    key = ids * wide + np.arange(len(ids))
     place = np.sort(key)
     rank = np.searchsorted(place, key)
     behind = rank + 1 - np.searchsorted(place, np.maximum(key - length + 1, ids * wide))
@@ -69,63 +55,71 @@ def _squared_lengths(ids: np.ndarray, squares: np.ndarray, length: int) -> np.nd
 class Matcher:
     """Finds the stretch of a text that is closest to a licence template.
 
-    Terms are words and pairs of neighbouring words.  A term weighs the more,
-    the fewer licences use it, whatever texts are scanned.
+    Terms are pairs of neighbouring words, so that a name like MIT, which is
+    also a common German word, only counts where it stands as in a notice.  A
+    term weighs the more, the fewer licences use it, whatever texts are scanned.
     """
 
-    def __init__(self, templates=TEMPLATES):
+    def __init__(self):
+        whole = license_texts.full_texts()
+        templates = [*whole, *license_texts.notices()]
+        # The first templates are whole texts.
+        self.whole = len(whole)
         self.names = [name for name, _ in templates]
         split = [terms(text) for _, text in templates]
-        self.lengths = [len(words) for words in split]
         self.words = {w: i for i, w in enumerate(sorted({w for words in split for w in words}))}
-        coded = [np.array([self.words[w] for w in words], np.int64) for words in split]
-        # A pair is numbered after all words, by its place among the sorted pairs.
-        self.pairs = np.unique(np.concatenate([self._pair(x) for x in coded]))
-        found = [np.concatenate([x, len(self.words) + np.searchsorted(self.pairs, self._pair(x))]) for x in coded]
+        coded = [self._pairs(np.array([self.words[w] for w in words], np.int64)) for words in split]
+        self.lengths = [len(x) for x in coded]
+        self.known = np.unique(np.concatenate(coded))
+        found = [np.searchsorted(self.known, x) for x in coded]
         licences = sorted(set(self.names))
-        used = np.zeros((len(self.words) + len(self.pairs), len(licences)), bool)
+        used = np.zeros((len(self.known), len(licences)), bool)
         for name, x in zip(self.names, found, strict=True):
             used[x, licences.index(name)] = True
         # The last weight is that of all terms in no template.
         self.weight = np.log((1.0 + len(licences)) / np.append(used.sum(axis=1), 1))
-        self.vectors = np.zeros((len(used), len(templates)), np.float32)
+        self.vectors = np.zeros((len(self.known) + 1, len(templates)), np.float32)
         for i, x in enumerate(found):
-            vector = np.bincount(x, minlength=len(used)) * self.weight[:-1]
+            vector = np.bincount(x, minlength=len(self.weight)) * self.weight
             self.vectors[:, i] = vector / np.linalg.norm(vector)
 
-    def _pair(self, words: np.ndarray) -> np.ndarray:
+    def _pairs(self, words: np.ndarray) -> np.ndarray:
         return words[:-1] * len(self.words) + words[1:]
 
     def best(self, text: str, min_cosine: float = MIN_COSINE) -> tuple[float, str | None]:
         """The highest cosine of any stretch with any template, and its licence; ``(0.0, None)`` below ``min_cosine``.
 
+        A whole licence text comes before the headers and notices within it.
         Of equals, the longest template counts, then the first name.
         """
-        own: dict[str, int] = {}
-        ids = np.array([own.setdefault(w, len(own)) for w in terms(text)], np.int64)
-        if not len(ids):
+        words = terms(text)
+        if len(words) < 2:
             return 0.0, None
-        word = np.array([self.words.get(w, -1) for w in own], np.int64)[ids]
-        key = np.where((word[:-1] >= 0) & (word[1:] >= 0), self._pair(word), -1)
-        place = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
-        pair = np.where(self.pairs[place] == key, len(self.words) + place, -1)
-        # No stretch is closer to a template than the part of it whose terms occur in the text at all.
-        present = np.unique(np.concatenate([word, pair]))
-        limit = np.square(self.vectors[present[present >= 0]]).sum(axis=0)
-        found = [(0.0, 0, "")]
-        for i in np.flatnonzero(limit >= min_cosine ** 2 - 1e-5).tolist():
-            vector = np.append(self.vectors[:, i], 0.0) * self.weight
-            dots = [np.concatenate([[0.0], np.cumsum(vector[x])]) for x in (word, pair)]
-            for length in {min(len(ids), -(-self.lengths[i] * k // 8)) for k in STRETCHES}:
-                dot = dots[0][length:] - dots[0][:len(ids) + 1 - length]
-                size = _squared_lengths(ids, self.weight[word] ** 2, length)
-                if length > 1:
-                    dot = dot + dots[1][length - 1:] - dots[1][:len(ids) + 1 - length]
-                    size = size + _squared_lengths(ids[:-1] * len(own) + ids[1:], self.weight[pair] ** 2, length - 1)
-                cosine = float((dot / np.sqrt(np.maximum(size, 1e-9))).max())
-                found.append((-round(min(cosine, 1.0), 6), -self.lengths[i], self.names[i]))
-        cosine, _, name = min(found)
-        return (-cosine, name) if name and -cosine >= min_cosine else (0.0, None)
+        word = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
+        key = np.where((word[:-1] >= 0) & (word[1:] >= 0), self._pairs(word), -1)
+        term = np.minimum(np.searchsorted(self.known, key), len(self.known) - 1)
+        term = np.where(self.known[term] == key, term, len(self.known))
+        # No stretch is closer to a template than the part of the template whose terms occur in the text at all.
+        present = np.unique(term)
+        limit = np.square(self.vectors[present]).sum(axis=0) + 1e-5
+        if limit.max() < min_cosine ** 2:
+            return 0.0, None
+        own: dict[str, int] = {}
+        ids = np.array([own.setdefault(w, len(own)) for w in words], np.int64)
+        ids, squares = ids[:-1] * len(own) + ids[1:], self.weight[term] ** 2
+        for least, templates in ((max(min_cosine, MIN_TEXT_COSINE), range(self.whole)), (min_cosine, range(self.whole, len(self.names)))):
+            found, sizes = [], {}
+            for i in templates[0] + np.flatnonzero(limit[templates.start:templates.stop] >= least ** 2):
+                dots = np.concatenate([[0.0], np.cumsum((self.vectors[:, i] * self.weight)[term])])
+                for length in {min(len(ids), -(-self.lengths[i] * k // 8)) for k in STRETCHES}:
+                    if length not in sizes:
+                        sizes[length] = np.sqrt(np.maximum(_squared_lengths(ids, squares, length), 1e-9))
+                    cosine = round(min(float(((dots[length:] - dots[:-length]) / sizes[length]).max()), 1.0), 6)
+                    if cosine >= least:
+                        found.append((-cosine, -self.lengths[i], self.names[i]))
+            if found:
+                return -min(found)[0], min(found)[2]
+        return 0.0, None
 
 
 def _is_license_file(path: Column) -> Column:

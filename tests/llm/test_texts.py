@@ -8,7 +8,7 @@ import sentencepiece
 from llm_rows import docs, odd_texts, prose
 from pyspark.sql import functions as F
 
-from paytally.llm import bottomk, license_scan, pii, sentencepiece_codec
+from paytally.llm import bottomk, license_scan, license_texts, pii, sentencepiece_codec
 
 
 def shingles(text):
@@ -113,3 +113,21 @@ def test_lengths_of_stretches_follow_their_definition():
     for length in (1, 3, 17, 40):
         expected = [(np.bincount(ids[i:i + length], minlength=5) ** 2 * squares).sum() for i in range(41 - length)]
         assert np.allclose(license_scan._squared_lengths(ids, squares[ids], length), expected)
+
+
+def test_headers_and_whole_licences_are_told_apart():
+    matcher = license_scan.Matcher()
+    header = """# This file is part of Example.
+# Example is free software; you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version 2 of the License, or
+# (at your option) any later version.
+"""
+    assert matcher.best(header + prose(300, 1))[1] == "GPL-2.0"
+    assert matcher.best(header.replace("version 2", "version 3") + prose(300, 1))[1] == "GPL-3.0"
+    texts = dict(license_texts.full_texts())
+    assert {"GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0", "BSD-2-Clause", "CC-BY-4.0"} <= texts.keys()
+    for name, text in texts.items():
+        assert matcher.best(f"Example, copyright 2021 by its authors\n\n{text}\n{prose(30, 2)}")[1] == name
+    for name, text in license_texts.notices():
+        assert matcher.best(text) == (1.0, name)
