@@ -125,7 +125,7 @@ def close_pairs(x: np.ndarray, y: np.ndarray, x_levels: np.ndarray, y_levels: np
     return i, j
 
 
-def _cells(points: DataFrame, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+def _cells(points: DataFrame, spark: SparkSession, min_cosine: float) -> tuple[DataFrame, DataFrame]:
     """Points with their cell and block, and the pairs of cells that can hold close vectors."""
     total = points.count()
     n = min(MAX_CELLS, max(1, total // BLOCK_ROWS))
@@ -154,7 +154,7 @@ def _cells(points: DataFrame, spark: SparkSession) -> tuple[DataFrame, DataFrame
         parts = (g.rows // BLOCK_ROWS + 1).tolist()
         ids, radius = g.cell.tolist(), g.radius.to_numpy()
         dots = by_dim[dim][ids] @ by_dim[dim][ids].T if dim in by_dim else np.ones((1, 1))
-        reach = radius[:, None] + radius[None, :] + np.sqrt(2 - 2 * MIN_COSINE) + _SLACK
+        reach = radius[:, None] + radius[None, :] + np.sqrt(max(0.0, 2 - 2 * min_cosine)) + _SLACK
         for i, j in zip(*np.nonzero(np.triu(_distance(dots) <= reach)), strict=True):
             close.append((int(dim), int(ids[i]), int(ids[j]), int(parts[i]), int(parts[j])))
     pairs = spark.createDataFrame(close, "dim INT, a_cell INT, b_cell INT, a_parts INT, b_parts INT")
@@ -181,7 +181,7 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
         F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
         & F.exists("embedding", lambda v: v != 0), F.lit(False))
     points = stored(rows.filter(usable).groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")), "vectors")
-    blocks, cell_pairs = _cells(points, spark)
+    blocks, cell_pairs = _cells(points, spark, min_cosine)
     tree_schema = "dim INT, cell INT, part INT, vec_id BIGINT, embedding ARRAY<FLOAT>, copies BIGINT, levels ARRAY<INT>"
 
     def build(pdf: pd.DataFrame) -> pd.DataFrame:

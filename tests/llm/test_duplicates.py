@@ -88,6 +88,16 @@ def test_vectors_are_linked_by_exact_cosine(spark):
     assert embedding_dedup.near_vectors(table.limit(0)).count() == 0
 
 
+def test_lower_thresholds_link_vectors_of_different_cells(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 4)
+    rng = np.random.default_rng(3)
+    # Two tight clusters with a cosine of 0.85 between them.
+    centres = np.array([[1.0, 0.0, 0.0], [0.85, (1 - 0.85**2) ** 0.5, 0.0]])
+    rows = [(i, (centres[i % 2] + rng.normal(scale=0.001, size=3)).tolist()) for i in range(40)]
+    got = embedding_dedup.near_vectors(spark.createDataFrame(rows, "vec_id BIGINT, embedding ARRAY<FLOAT>"), 0.8).collect()
+    assert {(r.n_links, r.component_id) for r in got} == {(39, 0)}
+
+
 def test_empty_and_repeated_documents(spark):
     table = docs(spark, ["a b c", "a b c", None], ids=[5, 5, 5])
     assert substring_dedup.without_repeats(table.limit(0)).count() == 0
