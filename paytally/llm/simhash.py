@@ -59,16 +59,16 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view(np.uint64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, fingerprint BIGINT)`` of every row of ``docs (doc_id, text)``."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``(doc_id, fingerprint BIGINT)`` of every row of ``docs (doc_id, text)``; ``keys`` are the whole-number columns to keep."""
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column("text")], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keys), pa.array(values.view(np.int64))], [*keys, "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id BIGINT, fingerprint BIGINT")
+    return docs.select(*(F.col(k).cast("bigint") for k in keys), "text").mapInArrow(run, ", ".join(f"{k} BIGINT" for k in (*keys, "fingerprint")))
 
 
 def trie_links(low: np.ndarray, tree: np.ndarray, levels: int, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -172,6 +172,18 @@ def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the smallest of its near-duplicate group; one row per doc_id."""
-    kept = near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One row of ``docs`` for each near-duplicate group: the one with the smallest doc_id, null last.
+
+    Texts are grouped by their fingerprints alone, so different texts that
+    share a doc_id each stay.  Of near-duplicates that share the smallest
+    doc_id, the text with the smallest hash stays.
+    """
+    keyed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_text_hash")).alias("first")
+    # Fingerprints stand for themselves here, as a doc_id can have several.
+    points = stored(fingerprints(keyed, keys=("doc_id", "_text_hash")).groupBy("fingerprint").agg(first).withColumn("doc_id", F.col("fingerprint")), "fingerprint-classes")
+    groups = connected_components(near_links(points))
+    kept = points.join(groups, F.col("fingerprint") == F.col("node"), "left").groupBy(F.coalesce("component", "fingerprint")).agg(F.min("first").alias("first"))
+    kept = kept.select(F.col("first.doc_id").alias("_kept_id"), F.col("first._text_hash").alias("_kept_hash"))
+    match = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_text_hash") == F.col("_kept_hash"))
+    return keyed.join(kept, match, "left_semi").dropDuplicates(["doc_id", "_text_hash"]).select(docs.columns)

@@ -98,6 +98,12 @@ def test_lower_thresholds_link_vectors_of_different_cells(spark, monkeypatch):
     assert {(r.n_links, r.component_id) for r in got} == {(39, 0)}
 
 
+def test_different_texts_that_share_an_id_stay(spark):
+    a, b, c = (prose(80, i) for i in (1, 2, 3))
+    kept = simhash.keep_one_of_each(docs(spark, [a, a, b, c, c, b], ids=[1, 2, 2, 2, 2, 7]))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted([(1, a), (2, b), (2, c)])
+
+
 def test_empty_and_repeated_documents(spark):
     table = docs(spark, ["a b c", "a b c", None], ids=[5, 5, 5])
     assert substring_dedup.without_repeats(table.limit(0)).count() == 0
