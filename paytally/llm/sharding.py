@@ -57,8 +57,9 @@ def interleave(rows: DataFrame, key: str = "doc_id", n_shards: int = N_SHARDS, s
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / F.lit(float(1 << 53))
     ties = [c for c in rows.columns if c != key]
     ranked = numbered(rows.withColumn("_source", source_key()).withColumn("_chance", chance), "_source", "_chance", [key, *ties], buckets)
-    # The middle of the rank's step, so that sources of one row land in the middle of the sequence.
-    mixed = ranked.withColumn("_share", (F.col("rank") - 0.5) / F.col("of")).withColumn("_all", F.lit(0)).drop("rank", "of")
+    # Each source starts at its own place within a step, so that sources of few rows spread over the whole sequence.
+    start = F.shiftrightunsigned(F.xxhash64(F.lit(seed + 1), "_source"), 11) / F.lit(float(1 << 53))
+    mixed = ranked.withColumn("_share", (F.col("rank") - 1 + start) / F.col("of")).withColumn("_all", F.lit(0)).drop("rank", "of")
     placed = numbered(stored(mixed, "shard-order"), "_all", "_share", ["_source", "_chance", key, *ties], buckets)
     shard = F.expr(f"(rank - 1) * {n_shards} div of")
     # The first place of shard k is k * rows / n_shards, rounded up.

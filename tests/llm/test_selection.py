@@ -22,6 +22,12 @@ def test_shards_have_equal_counts_and_follow_the_mixture(spark):
     assert sorted(Counter(r.shard for r in few).values()) == [1, 1, 2, 2]
 
 
+def test_sources_of_one_row_spread_over_all_shards(spark):
+    rows = docs(spark, ["t"] * 1600, [f"site{i}" if i % 2 else "large" for i in range(1600)]).select("doc_id", "source")
+    small = Counter(r.shard for r in sharding.interleave(rows, n_shards=8).collect() if r.source != "large")
+    assert all(60 <= small[shard] <= 140 for shard in range(8))
+
+
 def test_numbering_is_the_same_for_any_number_of_buckets(spark):
     df = spark.range(500).selectExpr("id", "id % 3 AS g", "(id * 37 % 500) / 500.0D AS share")
     results = [sorted(sharding.numbered(df, "g", "share", ["id"], n).collect()) for n in (1, 7)]
