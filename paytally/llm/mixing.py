@@ -106,12 +106,14 @@ def copies_to_take(docs: DataFrame, weights=WEIGHTS, max_copies: int = MAX_COPIE
         units.join(targets, "_source")
         .withColumn("whole", F.floor(rate).cast("int")).withColumn("chance", rate - F.floor(rate))
         .withColumn("bucket", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(groups)))
+        # Whole numbers with nulls would lose digits in pandas.
+        .withColumn("unnamed", F.col("doc_id").isNull()).withColumn("doc_id", F.coalesce("doc_id", F.lit(0)))
     )
     schema = undecided.schema
 
     def meet(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         # Large documents first, so that the one left undecided tends to be small.
-        pdf = pdf.sort_values(["size", "doc_id"], ascending=[False, True])
+        pdf = pdf.sort_values(["size", "doc_id", "unnamed"], ascending=[False, True, True])
         rng = np.random.default_rng([seed, zlib.crc32(key[0].encode()), int(key[1]), len(pdf)])
         return pdf.assign(chance=pivotal(pdf.chance.to_numpy(), (pdf["size"] * pdf["rows"]).to_numpy(), rng))
 
@@ -131,7 +133,7 @@ def copies_to_take(docs: DataFrame, weights=WEIGHTS, max_copies: int = MAX_COPIE
     for more in decided[1:]:
         rows = rows.union(more)
     copies = F.col("whole") + F.round("chance").cast("int")
-    return rows.select("doc_id", "_source", "size", "source_size", "target", copies.alias("copies"), "rows")
+    return rows.select(F.when(~F.col("unnamed"), F.col("doc_id")).alias("doc_id"), "_source", "size", "source_size", "target", copies.alias("copies"), "rows")
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,5 +146,5 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mix(docs: DataFrame) -> DataFrame:
     """``docs`` with each row repeated as often as the mix takes it; same columns."""
     plan = copies_to_take(docs).filter("copies > 0").select(F.col("doc_id").alias("_id"), "_source", F.col("size").alias("_size"), "copies")
-    match = (F.col("doc_id") == F.col("_id")) & (source_key() == F.col("_source")) & (word_count() == F.col("_size"))
+    match = F.col("doc_id").eqNullSafe(F.col("_id")) & (source_key() == F.col("_source")) & (word_count() == F.col("_size"))
     return docs.join(plan, match).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)

@@ -130,17 +130,20 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     return (np.array(model.weights), model.slope, model.offset) if model else fit([], np.zeros(0, bool))
 
 
+def _probability(texts: pa.Array, model: tuple[np.ndarray, float, float]) -> np.ndarray:
+    weights, slope, offset = model
+    found = [features(t.as_py()) for t in texts]
+    margin = np.array([weights[x] @ spread(x) for x in found])
+    return 1 / (1 + np.exp(-np.clip(slope * margin + offset, -30, 30)))
+
+
 def scores(docs: DataFrame, model: tuple[np.ndarray, float, float]) -> DataFrame:
     """``(doc_id, score)`` for every row of ``docs (doc_id, text)``; null counts as an empty text."""
     ship_package(docs.sparkSession)
-    weights, slope, offset = model
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [features(t.as_py()) for t in batch.column("text")]
-            margin = np.array([weights[x] @ spread(x) for x in found])
-            score = 1 / (1 + np.exp(-np.clip(slope * margin + offset, -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score, pa.float64())], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(_probability(batch.column("text"), model), pa.float64())], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id BIGINT, score DOUBLE")
 
@@ -155,7 +158,12 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame, keep_score: float = KEEP_SCORE) -> DataFrame:
     """The rows of ``docs`` that the classifier, trained on them and ``labels``, accepts; same columns.
 
-    A doc_id that occurs more than once is kept if any of its texts is.
+    Each row is judged by its own text, whether its doc_id is null, repeated or neither.
     """
-    good = scores(docs, train(docs, labels)).filter(F.col("score") >= keep_score).select("doc_id").distinct()
-    return docs.join(good, "doc_id", "left_semi").select(docs.columns)
+    model = train(docs, labels)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_probability(batch.column("text"), model) >= keep_score, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 from llm_rows import docs, odd_texts, prose
 
-from paytally.llm import mixing, quality, sharding
+from paytally.llm import mixing, pii, quality, sharding, simhash
 
 
 def test_shards_have_equal_counts_and_follow_the_mixture(spark):
@@ -68,6 +68,18 @@ def test_mix_meets_targets_and_repeats_rows(spark, monkeypatch):
     assert mixing.mix(table.limit(0)).count() == 0
 
 
+def test_documents_without_an_id_pass_all_stages(spark):
+    texts = [prose(60, i) if i % 4 else prose(60, i).replace(" ", "$$ ").upper() for i in range(200)] + [prose(61, 901), prose(62, 902)]
+    ids = [2**60 + i for i in range(200)] + [None, None]
+    table = docs(spark, texts, ids=ids)
+    labels = spark.createDataFrame([(2**60 + i, int(i % 4 > 0)) for i in range(200)], "doc_id BIGINT, quality INT")
+    for stage in (lambda t: quality.keep_good(t, labels), simhash.keep_one_of_each, pii.mask, mixing.mix):
+        table = stage(table).localCheckpoint()
+        rows = table.collect()
+        assert {r.text for r in rows if r.doc_id is None} == set(texts[200:])
+        assert {r.doc_id for r in rows} <= set(ids) and len(rows) > 140
+
+
 def test_pivotal_keeps_the_sum_and_the_chances():
     sizes, chance = np.array([3, 5, 2, 8, 1, 6]), np.array([0.3, 0.3, 0.5, 0.7, 0.2, 0.9])
     runs = np.array([mixing.pivotal(chance, sizes, np.random.default_rng(i)) for i in range(4000)])
