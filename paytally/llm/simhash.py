@@ -113,8 +113,11 @@ def near_links(points: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
     ``points`` holds each fingerprint once.  Of the links found in one subtree
     only a spanning set is returned, so the edges stay in proportion to the
-    fingerprints even where thousands lie close together.
+    fingerprints even where thousands lie close together.  ``max_bits`` is 4
+    at most: beyond that a subtree would be too deep for one task.
     """
+    if not 0 <= max_bits <= 4:
+        raise ValueError("max_bits must be 0 to 4")
     ship_package(points.sparkSession)
     choices = list(combinations(range(len(BLOCKS)), max_bits))
     free = [sum(((1 << BLOCKS[i][1]) - 1) << BLOCKS[i][0] for i in choice) for choice in choices]
@@ -176,14 +179,17 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
 
     Texts are grouped by their fingerprints alone, so different texts that
     share a doc_id each stay.  Of near-duplicates that share the smallest
-    doc_id, the text with the smallest hash stays.
+    doc_id, the text with the smallest hash stays.  Columns may have any name.
     """
-    keyed = docs.withColumn("_text_hash", F.xxhash64("text"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_text_hash")).alias("first")
+    # The same keys, never null, serve the join and the removal of repeats, so whole texts are shuffled once.
+    keys = ["unnamed", "id", "hash"]
+    rows = docs.select(
+        F.col("doc_id").isNull().cast("bigint").alias("unnamed"), F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)).alias("id"),
+        F.xxhash64("text").alias("hash"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     # Fingerprints stand for themselves here, as a doc_id can have several.
-    points = stored(fingerprints(keyed, keys=("doc_id", "_text_hash")).groupBy("fingerprint").agg(first).withColumn("doc_id", F.col("fingerprint")), "fingerprint-classes")
+    prints = fingerprints(rows.select(*keys, "row.text"), keys=tuple(keys))
+    points = prints.groupBy("fingerprint").agg(F.min(F.struct(*keys)).alias("first")).withColumn("doc_id", F.col("fingerprint"))
+    points = stored(points, "fingerprint-classes")
     groups = connected_components(near_links(points))
     kept = points.join(groups, F.col("fingerprint") == F.col("node"), "left").groupBy(F.coalesce("component", "fingerprint")).agg(F.min("first").alias("first"))
-    kept = kept.select(F.col("first.doc_id").alias("_kept_id"), F.col("first._text_hash").alias("_kept_hash"))
-    match = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_text_hash") == F.col("_kept_hash"))
-    return keyed.join(kept, match, "left_semi").dropDuplicates(["doc_id", "_text_hash"]).select(docs.columns)
+    return rows.join(kept.select("first.*"), keys, "left_semi").dropDuplicates(keys).select("row.*")

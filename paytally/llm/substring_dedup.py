@@ -20,7 +20,7 @@ exchanged:
 3. Stretches that share a name but differ hold windows at the edge of a
    repeat.  Only these are compared window by window.
 
-Equality is decided by hashes of word sequences of about 128 bits.
+Equality is decided by 64-bit hashes of words and two 64-bit hashes of their sequences.
 """
 
 from __future__ import annotations
@@ -128,7 +128,7 @@ def stretches(texts: pa.Array, window: int) -> tuple[np.ndarray, ...]:
     key[alone] = sequence_hashes(words, at[alone], at[alone] + window)[0].view(_U)
     heads = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (row[1:] != row[:-1])]))
     size = np.diff(np.append(heads, len(key)))
-    # The name is itself a hash of some of the words, so one more makes about 128 bits.
+    # The name is itself a hash of some of the words, so one more makes two.
     h1, _ = sequence_hashes(words, at[heads], at[heads] + size + window - 1)
     return row[heads], at[heads] - begin[row[heads]], size, key[heads].view(np.int64), h1
 

@@ -1,8 +1,10 @@
 """Hashing every word of many texts at once with numpy.
 
 Words are maximal runs of bytes other than space and the control characters
-0x09 to 0x0D.  A word's hash is a polynomial over its bytes, taken from one
-pass over the whole Arrow buffer, so no Python object is made per word.
+0x09 to 0x0D.  A short word's hash is a polynomial over its bytes, taken from
+one pass over the whole Arrow buffer, so no Python object is made per word.
+Polynomials modulo 2**64 can be equal for different long words, so these are
+hashed one by one with XXH3.
 """
 
 from __future__ import annotations
@@ -12,9 +14,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 # Text bytes hashed at a time; bounds the memory of the numpy arrays.
 SLICE_BYTES = 2 << 20
+# Words over this many bytes are hashed one by one.
+LONG_WORD_BYTES = 64
 
 _U = np.uint64
 _STEP = _U(0x9E3779B97F4A7C15)
@@ -83,5 +88,10 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     terms = _BYTE[data]
     terms *= up[:len(data)]
     hashes = mix(np.add.reduceat(terms, starts) * down[starts])
+    nexts = np.append(starts[1:], len(data))
+    for i in np.flatnonzero(nexts - starts > LONG_WORD_BYTES).tolist():
+        word = data[starts[i]:nexts[i]].tobytes().split(None, 1)[0]
+        if len(word) > LONG_WORD_BYTES:
+            hashes[i] = xxhash.xxh3_64_intdigest(word)
     hashes[hashes == 0] = 1
     return hashes, np.diff(np.searchsorted(starts, bounds))

@@ -33,6 +33,14 @@ def test_windows_of_earlier_documents_are_removed(spark):
         assert (got[i].n_words, got[i].n_removed, got[i].kept) == (len(words), keep.count(False), kept), i
 
 
+def test_long_words_with_equal_polynomials_differ(spark):
+    # Made-up words of 1,024 letters: the Thue-Morse sequence and its complement.
+    x, y = ("".join(pair[i.bit_count() & 1] for i in range(1024)) for pair in ("ab", "ba"))
+    texts = [f"p q {x} r s", f"p q {y} r s", f"p q {x} r s"]
+    got = sorted(substring_dedup.without_repeats(docs(spark, texts), 5).collect())
+    assert [r.n_removed for r in got] == [0, 0, 5]
+
+
 def test_equal_texts_get_equal_symbols_inside():
     rng = np.random.default_rng(0)
     common = rng.integers(1, 9, 200).astype(np.uint64)
@@ -98,6 +106,14 @@ def test_lower_thresholds_link_vectors_of_different_cells(spark, monkeypatch):
     assert {(r.n_links, r.component_id) for r in got} == {(39, 0)}
 
 
+def test_columns_named_like_the_keys_keep_their_values(spark):
+    table = docs(spark, [prose(40, 1), prose(40, 2), prose(40, 1)]).selectExpr("*", "doc_id * 2 AS hash", "'u' AS unnamed", "7 AS id", "0 AS _text_hash")
+    kept = simhash.keep_one_of_each(table)
+    assert kept.columns == table.columns and sorted(kept.collect()) == sorted(table.filter("doc_id < 2").collect())
+    # The texts move once: the join and the removal of repeats share one exchange.
+    assert kept._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(unnamed") <= 2
+
+
 def test_different_texts_that_share_an_id_stay(spark):
     a, b, c = (prose(80, i) for i in (1, 2, 3))
     kept = simhash.keep_one_of_each(docs(spark, [a, a, b, c, c, b], ids=[1, 2, 2, 2, 2, 7]))

@@ -74,7 +74,7 @@ def test_documents_without_an_id_pass_all_stages(spark):
     table = docs(spark, texts, ids=ids)
     labels = spark.createDataFrame([(2**60 + i, int(i % 4 > 0)) for i in range(200)], "doc_id BIGINT, quality INT")
     for stage in (lambda t: quality.keep_good(t, labels), simhash.keep_one_of_each, pii.mask, mixing.mix):
-        table = stage(table).localCheckpoint()
+        table = stage(table).checkpoint()
         rows = table.collect()
         assert {r.text for r in rows if r.doc_id is None} == set(texts[200:])
         assert {r.doc_id for r in rows} <= set(ids) and len(rows) > 140
