@@ -98,25 +98,6 @@ def count_by_hour_sender(payments: DataFrame, year: int = 2015) -> DataFrame:
     )
 
 
-def count_tables(payments: DataFrame) -> dict[str, DataFrame]:
-    """All six count tables, keyed by their stored names."""
-    return count_tables_from(
-        count_by_year_dayofweek_hour(payments), count_by_year_sender(payments), count_by_year_receiver(payments))
-
-
-def count_tables_from(ydh: DataFrame, ys: DataFrame, yr: DataFrame) -> dict[str, DataFrame]:
-    """All six count tables from the three finest: by year-weekday-hour, year-sender and year-receiver."""
-    dh = count_by_dayofweek_hour(ydh)
-    return {
-        "year_dayofweek_hour": ydh,
-        "dayofweek_hour": dh,
-        "hour": count_by_hour(dh),
-        "year_sender": ys,
-        "year_receiver": yr,
-        "year_user": count_by_year_user(ys, yr),
-    }
-
-
 # Key columns of each stored count table.
 COUNT_TABLE_KEYS = {
     "year_dayofweek_hour": ("year", "dayofweek", "hour"),
@@ -128,6 +109,41 @@ COUNT_TABLE_KEYS = {
 }
 
 
+def count_all_tables(payments: DataFrame) -> DataFrame:
+    """The rows of all six count tables, from one pass over the payments and one shuffle.
+
+    Each row holds the keys of its own table, named in ``table_name``; the other
+    keys are null.  A payment has a row for its sender and one for its receiver,
+    so the time tables count senders' rows only.
+    """
+    roles = F.array(
+        F.struct(F.lit("sender").alias("role"), F.col("sender_id").alias("user_id")),
+        F.struct(F.lit("receiver").alias("role"), F.col("receiver_id").alias("user_id")),
+    )
+    rows = payments.select(
+        _year(), day_of_week(F.col("event_time")).alias("dayofweek"), F.hour("event_time").alias("hour"), F.inline(roles))
+    keys = ["year", "dayofweek", "hour", "role", "user_id"]
+    sets = [["year", "dayofweek", "hour"], ["dayofweek", "hour"], ["hour"], ["year", "role", "user_id"], ["year", "user_id"]]
+    sent = F.col("sent")
+    # No key of a valid payment is null, so a null says that the key is not part of the set.
+    name = (
+        F.when(F.col("user_id").isNull(), F.when(F.col("year").isNotNull(), "year_dayofweek_hour")
+               .when(F.col("dayofweek").isNotNull(), "dayofweek_hour").otherwise("hour"))
+        .otherwise(F.concat(F.lit("year_"), F.coalesce("role", F.lit("user"))))
+    )
+    counted = rows.withColumn("is_sent", F.col("role") == "sender").groupingSets(sets, *keys).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("is_sent").alias("sent"))
+    return counted.select(
+        name.alias("table_name"), "year", "dayofweek", "hour", "user_id",
+        F.when(F.col("user_id").isNull(), sent).otherwise(F.col("rows")).alias("txn_count"))
+
+
+def one_count_table(counted: DataFrame, name: str) -> DataFrame:
+    """The table ``name`` out of :func:`count_all_tables`."""
+    keys = [F.col("user_id").alias(k) if k.endswith("_id") else F.col(k) for k in COUNT_TABLE_KEYS[name]]
+    return counted.where(F.col("table_name") == name).select(*keys, "txn_count")
+
+
 def count_drift(stored: DataFrame, fresh: DataFrame, keys: list[str]) -> DataFrame:
     """Keys whose stored count is null or differs from the fresh one; no fresh count means 0."""
     both = stored.select(*keys, F.col("txn_count").alias("stored_count"), F.lit(True).alias("is_stored")).join(

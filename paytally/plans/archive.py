@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from paytally.operators.quality import parse_quality_by_file as _quality
 from paytally.operators.sequence import ordinal
 from paytally.plans.inputs import archive_lines, archive_payments, parsed_archive
 from paytally.session import run_dir, shared_dir
-from paytally.sources import tables
+from paytally.sources import catalog, tables
 from paytally.sources.archive import day_lines, is_day_file, read_lines_text
 from paytally.sources.topic import publish
 
@@ -121,51 +122,50 @@ def day_file_ingest(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY
 # ----------------------------------------------------------- count tables
 
 
-def load_count_tables(payments: DataFrame, target_root: str) -> dict[str, dict[str, int]]:
-    """The batch job: six count tables, created when missing and filled with insert-ignore."""
+def load_count_tables(payments: DataFrame, tables_by_name: dict[str, str]) -> dict[str, dict[str, int]]:
+    """The batch job: six count tables, created when missing and filled with insert-ignore.
+
+    ``tables_by_name`` maps the names of ``COUNT_TABLE_SCHEMAS`` to tables of
+    the catalog.  All six are counted in one pass over the payments.  Tables
+    created here are bucketed by their keys, so a rerun shuffles the fresh
+    counts alone, not what is stored.
+    """
     spark = payments.sparkSession
-    payments = payments.persist(StorageLevel.MEMORY_AND_DISK)
     shared_dir(spark)
+    for name, table in tables_by_name.items():
+        catalog.ensure_bucketed(spark, table, COUNT_TABLE_SCHEMAS[name], counts.COUNT_TABLE_KEYS[name])
+    counted = counts.count_all_tables(payments).checkpoint(eager=True)
 
-    def load(item: tuple[str, DataFrame]) -> tuple[str, dict[str, int]]:
-        name, df = item
-        root = f"{target_root.rstrip('/')}/{name}"
-        tables.ensure_table(spark, root, COUNT_TABLE_SCHEMAS[name])
-        return name, tables.insert_ignore(df, root, counts.COUNT_TABLE_KEYS[name], schema=COUNT_TABLE_SCHEMAS[name])
+    def load(item: tuple[str, str]) -> tuple[str, dict[str, int]]:
+        name, table = item
+        return name, catalog.insert_unseen(counts.one_count_table(counted, name), table, counts.COUNT_TABLE_KEYS[name])
 
-    try:
-        # The six tables are independent jobs; submitting them together lets
-        # the scheduler overlap their stages.  Any failure is raised here.
-        with ThreadPoolExecutor(max_workers=6) as pool:
-            # The three finest tables are computed once; the others are sums of them.
-            finest = pool.map(lambda count: count(payments).checkpoint(eager=True), (
-                counts.count_by_year_dayofweek_hour, counts.count_by_year_sender, counts.count_by_year_receiver))
-            return dict(pool.map(load, counts.count_tables_from(*finest).items()))
-    finally:
-        payments.unpersist()
+    # The six writes are independent jobs; submitting them together lets the
+    # scheduler overlap their stages.  Any failure is raised here.
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return dict(pool.map(load, tables_by_name.items()))
 
 
-def count_table_summary(spark: SparkSession, target_root: str) -> DataFrame:
+def count_table_summary(spark: SparkSession, tables_by_name: dict[str, str]) -> DataFrame:
     """One row per stored count table: its key count and the sum of its counts."""
-    parts = [
-        tables.read_table(spark, f"{target_root.rstrip('/')}/{name}", schema).agg(
+    return reduce(DataFrame.unionByName, [
+        spark.table(table).agg(
             F.lit(name).alias("table_name"),
             F.count(F.lit(1)).alias("rows"),
             F.coalesce(F.sum("txn_count"), F.lit(0)).cast("bigint").alias("txn_total"),
         )
-        for name, schema in COUNT_TABLE_SCHEMAS.items()
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        for name, table in tables_by_name.items()
+    ])
 
 
 def archive_count_tables_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the count-table job into an empty target and summarize the six tables."""
-    root = run_dir(spark, "archive_count_tables_load")
-    load_count_tables(archive_payments(spark, tables_dir), root)
-    return count_table_summary(spark, root)
+    stored = {}
+    for name, schema in COUNT_TABLE_SCHEMAS.items():
+        stored[name], path = catalog.new_table(spark, f"counts_{name}")
+        catalog.ensure_bucketed(spark, stored[name], schema, counts.COUNT_TABLE_KEYS[name], path=path)
+    load_count_tables(archive_payments(spark, tables_dir), stored)
+    return count_table_summary(spark, stored)
 
 
 def merge_insert_ignore(fresh: DataFrame, stored_root: str, keys: list[str], schema: str) -> dict[str, int]:

@@ -96,7 +96,8 @@ def test_count_laws_on_archive(spark):
 
     pays = archive_payments(spark, tables_dir("sf0.01")).cache()
     n = pays.count()
-    tables = counts.count_tables(pays)
+    counted = counts.count_all_tables(pays)
+    tables = {name: counts.one_count_table(counted, name) for name in counts.COUNT_TABLE_KEYS}
     for name in ("year_dayofweek_hour", "dayofweek_hour", "hour", "year_sender", "year_receiver"):
         assert tables[name].agg({"txn_count": "sum"}).first()[0] == n
     assert tables["year_user"].agg({"txn_count": "sum"}).first()[0] == 2 * n
