@@ -9,8 +9,8 @@ share a token.  So the corpus is encoded through its words:
    and its ids go back to the chunks that have it.
 3. A chunk's texts take their ids from its list, by position.
 
-A word that is everywhere is a single row for each chunk, so the shuffle is far
-smaller than the texts.  Decoding looks ids up in the table of the tokens' bytes,
+A word that is everywhere is a single entry for each chunk, and entries travel
+packed together, so the shuffle is far smaller than the texts.  Decoding looks ids up in the table of the tokens' bytes,
 whose size is that of the vocabulary.
 """
 
@@ -20,9 +20,12 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark import TaskContext
@@ -37,9 +40,13 @@ RANKS_NAME = "byte_bpe_50k.tiktoken"
 # How the vocabulary's texts are cut before encoding: contractions, letters, numbers, other characters, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A chunk ends with the text that takes it to this many words.
-CHUNK_WORDS = 1 << 22
+CHUNK_WORDS = 1 << 21
 
-_PLACES_SCHEMA = "chunk BIGINT, doc_id BIGINT, places BINARY, at INT, word STRING"
+# Distinct words whose ids a task remembers.
+KNOWN_WORDS = 1 << 18
+
+# A row is either a text (doc_id, places) or those of a chunk's words that share a bucket (places, bucket, sizes, words).
+_PLACES_SCHEMA = "chunk BIGINT, doc_id BIGINT, places BINARY, bucket INT, sizes BINARY, words BINARY"
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -81,37 +88,39 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 
 def _split(docs: DataFrame, chunk_words: int) -> DataFrame:
-    """Each text as places in its chunk's list of words, and the words of all lists; both are rows of one stored table."""
-    types = [pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.string()]
+    """Each text as places in its chunk's list of words, and the lists, dealt into buckets by word; one stored table."""
+    spark = docs.sparkSession
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    types = [pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.binary(), pa.binary()]
     names = [field.split()[0] for field in _PLACES_SCHEMA.split(", ")]
 
-    def rows(columns: list) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
-    def word_rows(chunk: int, words: list[str]) -> Iterator[pa.RecordBatch]:
-        for at in range(0, len(words), 1 << 16):
-            part = words[at:at + (1 << 16)]
-            yield rows([[chunk] * len(part), [None] * len(part), [None] * len(part), range(at, at + len(part)), part])
+    def listed(chunk: int, words: list[str]) -> Iterator[pa.RecordBatch]:
+        raw = np.array([w.encode() for w in words], object)
+        sizes, bucket = np.fromiter(map(len, raw), np.int32, len(raw)), np.fromiter((crc32(w) % n_buckets for w in raw), np.int32, len(raw))
+        order = np.argsort(bucket, kind="stable")
+        for at in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(raw) else []:
+            yield batch_of([(chunk, None, _packed(at), bucket[at[0]], _packed(sizes[at]), pa.compress(b"".join(raw[at]), "zstd", asbytes=True))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = regex.compile(SPLIT_PATTERN).findall
         chunk, seen, n = TaskContext.get().partitionId() << 32, {}, 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                out = []
-                for doc_id, text in zip(*(c.to_pylist() for c in batch.slice(at, 1024).columns), strict=True):
+            for start in range(0, batch.num_rows, 1024):
+                rows = []
+                for doc_id, text in zip(*(c.to_pylist() for c in batch.slice(start, 1024).columns), strict=True):
                     words = find(text)
                     places = np.fromiter((seen.setdefault(w, len(seen)) for w in words), np.int32, len(words))
-                    out.append((chunk, doc_id, _packed(places), None, None))
+                    rows.append((chunk, doc_id, _packed(places), None, None, None))
                     n += len(words)
                     if n >= chunk_words:
-                        yield from word_rows(chunk, list(seen))
+                        yield from listed(chunk, list(seen))
                         chunk, seen, n = chunk + 1, {}, 0
-                if out:
-                    yield rows(list(zip(*out, strict=True)))
-        yield from word_rows(chunk, list(seen))
+                yield batch_of(rows)
+        yield from listed(chunk, list(seen))
 
-    spark = docs.sparkSession
     table, path = catalog.new_table(spark, "word-places")
     catalog.ensure_bucketed(spark, table, _PLACES_SCHEMA, ["chunk"], path=path)
     docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit(""))).mapInArrow(run, _PLACES_SCHEMA).write.insertInto(table)
@@ -130,28 +139,45 @@ def encode(docs: DataFrame, ranks: bytes, chunk_words: int = CHUNK_WORDS) -> Dat
     table = _split(docs, chunk_words)
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code = _encoding(ranks).encode_ordinary
+        # A task has all chunks' words of its buckets, so it meets a word again here and nowhere else.
+        code, known = _encoding(ranks).encode_ordinary, {}
         for batch in batches:
-            # Equal words follow each other, so a batch has each of them once in its dictionary.
-            words = batch.column("word").dictionary_encode()
-            ids = pa.array([code(w) for w in words.dictionary.to_pylist()], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column("chunk"), batch.column("at"), ids.take(words.indices)], ["chunk", "at", "ids"])
-
-    words = table.where("word IS NOT NULL").select("chunk", "at", "word").repartition("word").sortWithinPartitions("word")
-    coded = words.mapInArrow(encode_words, "chunk BIGINT, at INT, ids ARRAY<INT>")
-
-    def join_ids(texts: pa.Table, coded: pa.Table) -> pa.Table:
+            rows = []
+            for sizes, words in zip(batch.column("sizes").to_pylist(), batch.column("words").to_pylist(), strict=True):
+                ends = np.cumsum(np.append(0, _unpacked(sizes))).tolist()
+                text = pa.decompress(words, ends[-1], "zstd", asbytes=True)
+                if len(known) > KNOWN_WORDS:
+                    known = {}
+                ids = []
+                for a, b in zip(ends[:-1], ends[1:], strict=True):
+                    if (word := text[a:b]) not in known:
+                        known[word] = code(word.decode())
+                    ids.append(known[word])
+                rows.append((_packed(np.fromiter(map(len, ids), np.int32, len(ids))), _packed(np.fromiter(chain.from_iterable(ids), np.int32))))
+            if rows:
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("chunk"), batch.column("bucket"), *(pa.array(c, pa.binary()) for c in zip(*rows, strict=True))], ["chunk", "bucket", "sizes", "ids"])
+
+    lists = table.where("bucket IS NOT NULL").select("chunk", "bucket", "sizes", "words").repartition("bucket")
+    coded = lists.mapInArrow(encode_words, "chunk BIGINT, bucket INT, sizes BINARY, ids BINARY")
+
+    def join_ids(rows: pa.Table, coded: pa.Table) -> pa.Table:
         """The ids of a chunk's texts, from those of its words."""
+        def joined(table: pa.Table, column: str) -> np.ndarray:
+            return np.concatenate([np.zeros(0, np.int32), *map(_unpacked, table[column].to_pylist())])
+
+        texts, lists, coded = rows.filter(pc.field("bucket").is_null()), rows.filter(pc.field("bucket").is_valid()).sort_by("bucket"), coded.sort_by("bucket")
+        listed_at = joined(lists, "places")
+        at = np.empty(len(listed_at), np.int32)
+        at[listed_at] = np.arange(len(at))
+        ids = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(joined(coded, "sizes"))), pa.int32()), pa.array(joined(coded, "ids")))
         places = [_unpacked(p) for p in texts["places"].to_pylist()]
-        every = np.concatenate([*places, np.zeros(0, np.int32)])
-        listed = coded.sort_by("at")["ids"].combine_chunks()
-        ids = listed.take(pa.array(every)) if len(coded) else pa.array([], pa.list_(pa.int32()))
+        found = ids.take(pa.array(at[np.concatenate([np.zeros(0, np.int32), *places])]))
         ends = np.cumsum([0, *map(len, places)])
-        by_text = pa.ListArray.from_arrays(pa.array(ids.offsets.to_numpy()[ends] - ids.offsets[0].as_py(), pa.int32()), ids.flatten())
-        return pa.table({"doc_id": texts["doc_id"], "ids": by_text})
+        return pa.table({"doc_id": texts["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(found.offsets.to_numpy()[ends]), found.flatten())})
 
-    texts = table.where("word IS NULL").select("chunk", "doc_id", "places")
-    return texts.groupBy("chunk").cogroup(coded.groupBy("chunk")).applyInArrow(join_ids, "doc_id BIGINT, ids ARRAY<INT>")
+    rows = table.select("chunk", "doc_id", "places", "bucket")
+    return rows.groupBy("chunk").cogroup(coded.groupBy("chunk")).applyInArrow(join_ids, "doc_id BIGINT, ids ARRAY<INT>")
 
 
 def decode(tokens: DataFrame, ranks: bytes) -> DataFrame:

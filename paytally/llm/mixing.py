@@ -144,7 +144,12 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mix(docs: DataFrame) -> DataFrame:
-    """``docs`` with each row repeated as often as the mix takes it; same columns."""
+    """``docs`` with each row repeated as often as the mix takes it; same columns, which may have any name."""
+    rows = docs.select(
+        F.col("doc_id").cast("bigint").alias("id"), source_key().alias("source"), word_count().alias("size"),
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     plan = copies_to_take(docs).filter("copies > 0").select(F.col("doc_id").alias("_id"), "_source", F.col("size").alias("_size"), "copies")
-    match = F.col("doc_id").eqNullSafe(F.col("_id")) & (source_key() == F.col("_source")) & (word_count() == F.col("_size"))
-    return docs.join(plan, match).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    match = F.col("id").eqNullSafe(F.col("_id")) & (F.col("source") == F.col("_source")) & (F.col("size") == F.col("_size"))
+    # The plan has a row for each document, so the join is a merge at every size.
+    taken = rows.join(plan.hint("merge"), match)
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

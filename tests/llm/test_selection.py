@@ -66,6 +66,8 @@ def test_mix_meets_targets_and_repeats_rows(spark, monkeypatch):
     counts = Counter(r.doc_id for r in mixed.collect())
     assert all(counts[r.doc_id] == r.copies for r in plan)
     assert mixing.mix(table.limit(0)).count() == 0
+    named = table.selectExpr("*", "doc_id AS _size", "1 AS copies", "'s' AS size", "0 AS col", "2 AS row")
+    assert sorted(r._size for r in mixing.mix(named).collect()) == sorted(counts.elements())
 
 
 def test_documents_without_an_id_pass_all_stages(spark):
