@@ -44,26 +44,37 @@ def variant_type(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, path, "variant"))
 
 
-# The two ids with all their digits.
-_EXACT_IDS = "actor STRUCT<id: DECIMAL(38,18)>, transactions ARRAY<STRUCT<target: STRUCT<id: DECIMAL(38,18)>>>"
+def _written_number(value: Column, path: str) -> Column:
+    """The number under an ``id`` key as it is written; parsing it as a string keeps all its digits."""
+    quoted = F.regexp_replace(value, r'("id"\s*:\s*)(-?[0-9][0-9.eE+-]*)', r'$1"$2"')
+    return F.get_json_object(quoted, path)
 
 
-def _exact_number(value: Column, path: str) -> Column:
-    record = F.from_json(value, _EXACT_IDS)
-    found = record["actor"]["id"] if path == SENDER_PATH else F.get(record["transactions"], 0)["target"]["id"]
-    return found.try_cast("bigint")
+def whole_part(number: Column) -> Column:
+    """BIGINT of a JSON number's text, truncated toward zero from its exact value; null beyond 64 bits."""
+    def part(group: int) -> Column:
+        return F.regexp_extract(number, r"^(-?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?)0*([0-9]*))?$", group)
+
+    digits = F.concat(part(2), part(3))
+    # An exponent of ten digits or more moves the point past all others.
+    shift = F.when(F.length(part(5)) > 9, F.lit(999_999_999)).otherwise(F.coalesce(F.nullif(part(5), F.lit("")).try_cast("int"), F.lit(0)))
+    point = F.length(part(2)) + F.when(part(4) == "-", -shift).otherwise(shift)
+    # Twenty zeros are enough for a number that doesn't fit to be refused.
+    end = F.least(point, F.length(digits) + 20)
+    whole = F.when(end <= 0, F.lit("0")).otherwise(F.rpad(F.substring(digits, F.lit(1), end), end, "0"))
+    return F.concat(part(1), whole).try_cast("bigint")
 
 
 def id_fields(v: Column, path: str, prefix: str, value: Column | None = None) -> list[Column]:
     """The raw pieces an id is judged from: its type, its text and its integer value.
 
     A number too long or written with an exponent is held as a double, which
-    loses digits.  Given the record's text ``value``, such an id is read again
-    from there.
+    loses digits.  Given the record's text ``value``, such an id is read from
+    there.
     """
     number = F.try_variant_get(v, path, "bigint")
     if value is not None:
-        number = F.when(variant_type(v, path) == "DOUBLE", F.coalesce(_exact_number(value, path), number)).otherwise(number)
+        number = F.when(variant_type(v, path) == "DOUBLE", whole_part(_written_number(value, path))).otherwise(number)
     return [
         variant_type(v, path).alias(f"{prefix}_type"),
         F.try_variant_get(v, path, "string").alias(f"{prefix}_text"),

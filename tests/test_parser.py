@@ -5,6 +5,7 @@ import json
 
 import pytest
 from helpers import lines_df, record
+from pyspark.sql import functions as F
 
 from paytally.operators.parse import parse_lines, parse_messages, payments
 
@@ -97,3 +98,20 @@ def test_long_numeric_ids_keep_all_digits(spark):
     lines = [record(sender="S", receiver="S").replace('"S"', i) for i in ids]
     got = [(r.sender_id, r.receiver_id) for r in payments(lines_df(spark, lines)).orderBy("line_no").collect()]
     assert got == [(1234567890123456789,) * 2, (2000000000000000403,) * 2]
+
+
+def test_numbers_are_cut_at_the_point_from_their_exact_value(spark):
+    from decimal import ROUND_DOWN, Decimal
+
+    from paytally.functions.records import whole_part
+
+    numbers = ["7." + "9" * 40, "-7." + "9" * 40, "9223372036854775808.0e0", "9223372036854775807.9e0", "-9223372036854775808.0", "1e400", "0e999999999999",
+               "1e-999999999999", "0.0000123e7", "2000009990001000017.0E+0", "12e3", "120000e-3", "0.5e1", "1" + "0" * 50 + "e-50", "-0.0", "3"]
+    lines = ['{"actor": {"id": %s}, "transactions": [{"target": {"id": %s}}, 5], "created_time": "2015-01-01T10:00:05Z"}' % (n, n) for n in numbers]
+    wide = {n: 0 if n.startswith(("0e", "1e-9")) else int(Decimal(n).to_integral_value(ROUND_DOWN)) for n in numbers}
+    fits = {n: w if -2**63 <= w < 2**63 else None for n, w in wide.items()}
+    got = spark.createDataFrame([(n,) for n in numbers], "n STRING").select(whole_part(F.col("n"))).collect()
+    assert [r[0] for r in got] == list(fits.values())
+    # In a record, a later transaction of any form changes nothing.
+    rows = parse_lines(lines_df(spark, lines)).orderBy("line_no").collect()
+    assert [(r.sender_id, r.receiver_id) for r in rows] == [(f, f) for f in fits.values()]
