@@ -19,7 +19,7 @@ block's size because a sequence number occurs once per partition.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -107,6 +107,8 @@ def run_count(
     key_col: str,
     name: str = "counting",
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    carry: DataFrame | None = None,
+    keep: Callable[[DataFrame], DataFrame] = _materialize,
 ) -> DataFrame:
     """Add ``name``: a counter that restarts at 1 whenever ``key_col`` changes.
 
@@ -114,6 +116,10 @@ def run_count(
     row gets 1; a later row gets the previous value plus 1 when its key
     equals the key of the row just before it, else 1.  ``seq_col`` must be
     unique per partition.
+
+    ``carry`` goes on from an earlier call: ``partition_cols``, ``last_key`` and
+    ``last_count`` say how it ended.  The rows are used twice; ``keep`` holds
+    them in between.
     """
     blk = F.expr(f"`{seq_col}` div {int(block_rows)}").alias("_blk")
     part = [*partition_cols, "_blk"]
@@ -125,21 +131,26 @@ def run_count(
         .withColumn("_brk", F.when(F.col("_prev").isNotNull() & (F.col("_prev") != F.col(key_col)), F.col("_i")))
         .withColumn("_last_brk", F.max("_brk").over(w.rowsBetween(*_UP_TO_HERE)))
     )
-    rows = _materialize(rows)
+    rows = keep(rows)
     summary = rows.groupBy(*part).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min_by(key_col, seq_col).alias("_first_key"),
         F.max_by(key_col, seq_col).alias("_last_key"),
         F.max("_brk").alias("_blk_brk"),
     )
+    if carry is None:
+        summary = summary.withColumns({"last_key": F.lit(None).cast("int"), "last_count": F.lit(None).cast("bigint")})
+    else:
+        summary = summary.join(carry, list(partition_cols), "left")
     ws = Window.partitionBy(*partition_cols).orderBy("_blk")
     summary = (
         summary.withColumn("_off", F.coalesce(F.sum("_n").over(ws.rowsBetween(*_ALL_BEFORE)), F.lit(0)))
-        .withColumn("_prev_last", F.lag("_last_key").over(ws))
+        .withColumn("_prev_last", F.coalesce(F.lag("_last_key").over(ws), "last_key"))
         .withColumn("_starts", F.col("_prev_last").isNull() | (F.col("_prev_last") != F.col("_first_key")))
         # Position (in the whole partition) of the last run start in this block.
         .withColumn("_blk_start", F.col("_off") + F.coalesce("_blk_brk", F.when(F.col("_starts"), F.lit(1))))
-        .withColumn("_carry", F.max("_blk_start").over(ws.rowsBetween(*_ALL_BEFORE)))
+        # A run that goes on from the earlier call started before position 1.
+        .withColumn("_carry", F.coalesce(F.max("_blk_start").over(ws.rowsBetween(*_ALL_BEFORE)), 1 - F.col("last_count")))
         .select(*part, "_off", "_starts", "_carry")
     )
     joined = rows.join(summary, part)

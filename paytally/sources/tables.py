@@ -44,6 +44,24 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
+def partition_files(spark: SparkSession, root: str, columns: Sequence[str]) -> list[tuple[str, ...]]:
+    """The data files of a partitioned folder, each as its path and the values of its partition ``columns``."""
+    fs, hpath = _fs(spark, "/".join([root.rstrip("/"), *[f"{c}=*" for c in columns], "part-*"]))
+    paths = [str(status.getPath()) for status in fs.globStatus(hpath) or []]
+    return [(p, *[part.partition("=")[2] for part in p.split("/")[-1 - len(columns):-1]]) for p in paths]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file in one step, in place of any file of that name."""
+    jvm = spark.sparkContext._jvm
+    hadoop, path = jvm.org.apache.hadoop.fs, jvm.org.apache.hadoop.fs.Path
+    context = hadoop.FileContext.getFileContext(path(source).toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.mkdir(path(target).getParent(), hadoop.permission.FsPermission.getDirDefault(), True)
+    replace = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    replace[0] = hadoop.Options.Rename.OVERWRITE
+    context.rename(path(source), path(target), replace)
+
+
 def _snapshots(spark: SparkSession, root: str, committed: bool = True, folder: re.Pattern = _SNAPSHOT) -> list[int]:
     """Snapshot versions under a root, without those whose write never finished unless asked for."""
     fs, hpath = _fs(spark, root)

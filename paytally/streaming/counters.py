@@ -1,63 +1,52 @@
-"""The live run counter as a Structured Streaming stateful operator.
-
-Per topic partition the state holds the key (hour of day or minute of the
-hour) of the last tick and the counter's value.  Each micro-batch's ticks of
-one partition arrive as pandas chunks; they are joined and sorted by offset,
-since Spark does not order rows within a group, and the counter is advanced
-with vectorized numpy.  A group holds one partition's ticks of one
-micro-batch, which the trigger interval and the source's rate limits bound.
+"""The live run counter: a running count that goes on from one micro-batch to the next.
+
+Within a micro-batch the counter is the blocked batch operator
+``run_count``, so a topic partition's ticks may fill any number of tasks.
+What a later micro-batch needs is one row for each topic partition: the last
+tick's key (hour of day or minute of the hour) and the counter after it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from paytally.session import ship_package
-
-# ``at`` is the tick's local time in whole seconds since 1970: pandas times end in the year 2262.
-COUNTED_SCHEMA = "source_partition INT, seq BIGINT, at BIGINT, counting BIGINT"
-EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-COUNTER_STATE_SCHEMA = "last_key INT, counting BIGINT"
 
+from paytally.operators.sequence import run_count
+from paytally.operators.ticks import counter_key
+from paytally.streaming.sinks import read_partitioned
 
-def advance(keys: np.ndarray, last_key: int | None, last_count: int) -> np.ndarray:
-    """Counter values for ``keys`` in order, continuing from a stored key and count."""
-    n = len(keys)
-    starts = np.ones(n, dtype=bool)
-    starts[1:] = keys[1:] != keys[:-1]
-    starts[0] = last_key is None or keys[0] != last_key
-    idx = np.arange(n)
-    run_start = np.maximum.accumulate(np.where(starts, idx, -1))
-    return np.where(run_start >= 0, idx - run_start + 1, last_count + idx + 1).astype("int64")
+CARRY_SCHEMA = "source_partition INT, last_key INT, last_count BIGINT"
 
 
-def _update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    frames = [c for c in chunks if len(c)]
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True).sort_values("seq", kind="stable")
-    keys = pdf["key"].to_numpy(dtype="int64")
-    last_key, last_count = (state.get if state.exists else (None, 0))
-    counting = advance(keys, None if last_key is None else int(last_key), int(last_count or 0))
-    state.update((int(keys[-1]), int(counting[-1])))
-    yield pdf[["source_partition", "seq", "at"]].assign(counting=counting)
+def count_runs_sink(checkpoint: str, unit: str, publish: Callable[[DataFrame, int], None]):
+    """foreachBatch function for ticks: add ``counting``, the counter after each tick, and hand them to ``publish``.
 
-
-def count_runs(ticks: DataFrame, unit: str = "hour") -> DataFrame:
-    """Streaming ticks plus ``counting``, the counter after each tick, per source partition."""
+    The counters after a micro-batch are kept beside the query's own state in
+    ``checkpoint``, in two places in turn.  A micro-batch that runs again finds
+    the counters as they were before it, so it gives the same values.
+    """
     if unit not in ("hour", "minute"):
         raise ValueError("unit must be 'hour' or 'minute'")
-    ship_package(ticks.sparkSession)
-    part = F.hour("event_time") if unit == "hour" else F.minute("event_time")
-    seconds = F.expr(f"timestampdiff(SECOND, {EPOCH}, event_time)")
-    counted = ticks.select("source_partition", "seq", seconds.alias("at"), part.alias("key")).groupBy("source_partition").applyInPandasWithState(
-        _update, COUNTED_SCHEMA, COUNTER_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    event_time = F.expr(f"{EPOCH} + make_dt_interval(0, 0, 0, at)")
-    return counted.select("source_partition", "seq", event_time.alias("event_time"), "counting")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        places = [f"{checkpoint.rstrip('/')}/counters/{i}" for i in (0, 1)]
+        before = read_partitioned(spark, places[(batch_id - 1) % 2], CARRY_SCHEMA) if batch_id else spark.createDataFrame([], CARRY_SCHEMA)
+        held = []
+
+        def hold(rows: DataFrame) -> DataFrame:
+            held.append(rows.persist())
+            return held[0]
+
+        keyed = batch.withColumn("_key", counter_key(F.col("event_time"), unit))
+        counted = run_count(keyed, ["source_partition"], "seq", "_key", carry=before, keep=hold)
+        publish(counted.select("source_partition", "seq", "event_time", "counting"), batch_id)
+        last = F.max_by(F.struct(F.col("_key").alias("last_key"), F.col("counting").alias("last_count")), "seq").alias("last")
+        now = counted.groupBy("source_partition").agg(last).select("source_partition", "last.*")
+        after = now.unionByName(before.join(now, "source_partition", "left_anti"))
+        after.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(places[batch_id % 2])
+        held[0].unpersist()
+
+    return write

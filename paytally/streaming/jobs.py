@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paytally.operators import counts
-from paytally.operators.parse import parse_messages
+from paytally.operators.parse import parse_lines, parse_messages
 from paytally.operators.parse import ticks as _ticks
 from paytally.operators.ticks import (
     BOUND_SECONDS,
@@ -30,12 +30,15 @@ from paytally.operators.ticks import (
 )
 from paytally.plans.inputs import archive_payments, table_path
 from paytally.session import run_dir, shared_dir
+from paytally.sources.archive import read_lines_text
+from paytally.sources.tables import path_exists
 from paytally.sources.topic import read_topic_files
-from paytally.streaming.counters import count_runs
+from paytally.streaming.counters import count_runs_sink
 from paytally.streaming.sinks import (
     LANDED_SCHEMA,
+    batch_sink,
     current_table_sink,
-    landing_sink,
+    day_files_sink,
     partition_overwrite_sink,
     read_partitioned,
 )
@@ -47,17 +50,23 @@ ALL_AVAILABLE = {"availableNow": True}
 SNAPSHOT_SCHEMA = "source_partition INT, year INT, month INT, date INT, dayofweek INT, hour INT, min INT, sec INT, counting BIGINT"
 KEY_VALUE_SCHEMA = "source_partition INT, key STRING, value BIGINT"
 TALLY_SCHEMA = "source_partition INT, messages BIGINT, ticks BIGINT, rejected BIGINT"
+USER_DAY_SCHEMA = "date DATE, user_id BIGINT, sent BIGINT, received BIGINT"
 CLOCK_SCHEMA = "window_start TIMESTAMP_NTZ, txn_count BIGINT"
-POINT_COLUMNS = ("source_partition", "seq", "x", "y", "point")
+POINT_SCHEMA = "source_partition INT, seq BIGINT, x BIGINT, y BIGINT, point STRING"
 
 
-def _start(df: DataFrame, name: str, checkpoint: str, trigger: dict, mode: str, batch_fn=None,
-           path: str | None = None) -> StreamingQuery:
+# State lives in RocksDB on the executors' disks, with only its changes written at each micro-batch, so it can outgrow their memory.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def _start(df: DataFrame, name: str, checkpoint: str, trigger: dict, mode: str, batch_fn) -> StreamingQuery:
+    for key, value in STATE_CONF.items():
+        df.sparkSession.conf.set(key, value)
     writer = df.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**trigger)
-    if batch_fn is not None:
-        return writer.foreachBatch(batch_fn).start()
-    return writer.format("parquet").start(path)
+    return writer.trigger(**trigger).foreachBatch(batch_fn).start()
 
 
 # ----------------------------------------------------------- run counters
@@ -71,21 +80,20 @@ def start_snapshot(messages: DataFrame, target: str, checkpoint: str, unit: str
     ``layout="key_values"`` eight named entries per partition.  Only
     partitions with ticks in a micro-batch are rewritten.
     """
-    counted = count_runs(_ticks(messages), unit)
-
     def to_layout(batch: DataFrame) -> DataFrame:
         snap = latest_snapshot(batch)
         return snapshot_key_values(snap) if layout == "key_values" else snap
 
-    return _start(counted, f"{unit}_snapshot_{layout}", checkpoint, trigger, "append",
-                  partition_overwrite_sink(target, to_layout))
+    return _start(_ticks(messages), f"{unit}_snapshot_{layout}", checkpoint, trigger, "append",
+                  count_runs_sink(checkpoint, unit, partition_overwrite_sink(target, to_layout)))
 
 
 def start_live_series(messages: DataFrame, target: str, checkpoint: str,
                       trigger: dict = EVERY_SECOND) -> StreamingQuery:
-    """Append one chart point per tick from the hour counter (exactly once, via the file sink)."""
-    points = live_points(count_runs(_ticks(messages), "hour"))
-    return _start(points, "live_series", checkpoint, trigger, "append", path=target)
+    """One chart point per tick from the hour counter, stored by micro-batch so that none is there twice."""
+    store = batch_sink(target)
+    return _start(_ticks(messages), "live_series", checkpoint, trigger, "append",
+                  count_runs_sink(checkpoint, "hour", lambda counted, batch_id: store(live_points(counted), batch_id)))
 
 
 # ------------------------------------------------------ clock-window counts
@@ -169,12 +177,56 @@ def start_message_tally(messages: DataFrame, target: str, checkpoint: str,
 # ---------------------------------------------------------- payment landing
 
 
+def _with_digest(messages: DataFrame) -> DataFrame:
+    """The payments of topic messages; equal texts have equal digests."""
+    parsed = parse_lines(messages, ("source_partition", "seq")).where(F.col("reason").isNull())
+    return parsed.withColumn("digest", F.unhex(F.sha2("value", 256)))
+
+
 def start_payments_landing(messages: DataFrame, target: str, checkpoint: str, trigger: dict = EVERY_MINUTE) -> StreamingQuery:
-    """Store the topic's payments once each, however often they are redelivered.
+    """Store the topic's payments by year, once each, however often they are redelivered.
 
-    Other messages go to the folder ``<target>-quarantine`` with the reason.
+    Equal texts of one topic partition are deliveries of one payment; the first
+    is kept.  The state holds every payment's digest, so stored payments are
+    never read again.  A payment is new in the micro-batch whose start time its
+    state began with; a micro-batch that runs again keeps its start time.
     """
-    return _start(messages, "payments_landing", checkpoint, trigger, "append", landing_sink(target, f"{target}-quarantine"))
+    kept = F.min_by(F.struct("seq", "sender_id", "receiver_id", "event_time"), "seq").alias("kept")
+    now = F.current_timestamp()
+    payments = _with_digest(messages).withColumn("arrived", now).groupBy("source_partition", "digest").agg(kept, F.min("arrived").alias("first"))
+    new = payments.where(F.col("first") == now).select("source_partition", "kept.*").withColumn("year", F.year("event_time"))
+    return _start(new, "payments_landing", checkpoint, trigger, "update", batch_sink(target, "year"))
+
+
+def start_quarantine(messages: DataFrame, target: str, checkpoint: str, trigger: dict = EVERY_MINUTE) -> StreamingQuery:
+    """Store the topic's messages that are not payments, with the reason."""
+    parsed = parse_lines(messages, ("source_partition", "seq"))
+    rejected = parsed.where(F.col("reason").isNotNull()).select("source_partition", "seq", "value", "reason")
+    return _start(rejected, "quarantine", checkpoint, trigger, "append", batch_sink(target))
+
+
+def start_user_day_counts(messages: DataFrame, target: str, checkpoint: str, trigger: dict = EVERY_MINUTE) -> StreamingQuery:
+    """Payments sent and received per date and user, kept current; a redelivered payment counts once."""
+    roles = F.array(
+        F.struct(F.col("sender_id").alias("user_id"), F.lit(1).alias("sent"), F.lit(0).alias("received")),
+        F.struct(F.col("receiver_id").alias("user_id"), F.lit(0).alias("sent"), F.lit(1).alias("received")))
+    once = _with_digest(messages).dropDuplicates(["source_partition", "digest"])
+    counted = once.select(F.to_date("event_time").alias("date"), F.inline(roles)).groupBy("date", "user_id").agg(
+        F.sum("sent").alias("sent"), F.sum("received").alias("received"))
+    return _start(counted, "user_day_counts", checkpoint, trigger, "update",
+                  current_table_sink(target, USER_DAY_SCHEMA, keys=("date", "user_id")))
+
+
+def start_archiving(messages: DataFrame, archive_root: str, checkpoint: str, trigger: dict = EVERY_MINUTE) -> StreamingQuery:
+    """Write the topic's messages to daily JSON-lines files, as the payment archive keeps them.
+
+    A message goes to the files of the UTC date on which it arrived, valid
+    payment or not; tombstones are left out.  Line breaks inside a text become spaces.
+    """
+    lines = messages.where(F.col("value").isNotNull()).select(
+        "source_partition", F.expr("date_from_unix_date(int(floor(unix_seconds(ingest_time) / 86400)))").alias("day"), "seq",
+        F.translate("value", "\n\r", "  ").alias("value"))
+    return _start(lines, "topic_archive", checkpoint, trigger, "append", day_files_sink(archive_root))
 
 
 # --------------------------------------------------- runs over the stored log
@@ -209,7 +261,7 @@ def stream_snapshot_key_values(spark: SparkSession, tables_dir: str) -> DataFram
 def stream_live_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _run(spark, tables_dir, "stream_live_series",
                lambda m, o, c: start_live_series(m, o, c, ALL_AVAILABLE))
-    return spark.read.parquet(out).select(*POINT_COLUMNS)
+    return read_partitioned(spark, out, POINT_SCHEMA)
 
 
 def stream_clock_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,12 +290,29 @@ def stream_message_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_payments_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Payments of the long topic log, each stored once."""
+    """Payments of the long topic log, each stored once; other messages are set aside."""
+    _run(spark, tables_dir, "stream_quarantine", lambda m, o, c: start_quarantine(m, o, c, ALL_AVAILABLE), "topic_log")
     out = _run(spark, tables_dir, "stream_payments_landing",
                lambda m, o, c: start_payments_landing(m, o, c, ALL_AVAILABLE), "topic_log")
     return read_partitioned(spark, out, LANDED_SCHEMA)
 
 
+def stream_user_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments sent and received per date and user of the long topic log."""
+    out = _run(spark, tables_dir, "stream_user_day_counts",
+               lambda m, o, c: start_user_day_counts(m, o, c, ALL_AVAILABLE), "topic_log")
+    return read_partitioned(spark, out, USER_DAY_SCHEMA)
+
+
+def topic_archive_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The long topic log written as archive files, and their lines read back."""
+    out = _run(spark, tables_dir, "topic_archive_files", lambda m, o, c: start_archiving(m, o, c, ALL_AVAILABLE), "topic_log")
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], "file_date DATE, value STRING")
+    day = F.regexp_extract("file_path", r"_(\d{4}_\d{2}_\d{2})-", 1)
+    return read_lines_text(spark, out).select(F.to_date(day, "yyyy_MM_dd").alias("file_date"), "value")
+
+
 def hour_history(payments: DataFrame) -> DataFrame:
     """Archive payments per hour of day, as ``(hour, hist_count)``."""
     dh = counts.count_by_dayofweek_hour(counts.count_by_year_dayofweek_hour(payments))

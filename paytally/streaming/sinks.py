@@ -12,13 +12,13 @@ failure rewrites the same files instead of adding to them:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytally.operators.parse import parse_lines
-from paytally.sources.tables import path_exists
+from paytally.sources.archive import day_file_prefix
+from paytally.sources.tables import move, partition_files, path_exists
 
 
 def overwrite_partitions(df: DataFrame, target: str, *partition_cols: str) -> None:
@@ -35,12 +35,22 @@ def partition_overwrite_sink(target: str, transform: Callable[[DataFrame], DataF
     return write
 
 
-def current_table_sink(target: str, schema: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """foreachBatch function: keep one row per ``window_start``, rewriting only the dates that a batch touches.
+def batch_sink(target: str, *partition_cols: str):
+    """Function of a micro-batch's rows and id: store them under the id, in place of what the same batch wrote before."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), target, *partition_cols, "batch_id")
+
+    return write
+
 
-    The new content of those dates is first stored beside the table.  A batch
-    that failed while it replaced them finds it there when it runs again, so
-    rows that only the old files held are never lost.
+def current_table_sink(target: str, schema: str, transform: Callable[[DataFrame], DataFrame] | None = None,
+                       keys: Sequence[str] = ("window_start",)):
+    """foreachBatch function: keep one row per ``keys``, rewriting only the dates that a batch touches.
+
+    The first key is a time or a date.  The new content of the dates is first
+    stored beside the table.  A batch that failed while it replaced them finds
+    it there when it runs again, so rows that only the old files held are never
+    lost.
     """
     pending = f"{target.rstrip('/')}-pending"
 
@@ -50,9 +60,9 @@ def current_table_sink(target: str, schema: str, transform: Callable[[DataFrame]
         prepared = path_exists(spark, f"{pending}/_SUCCESS") and not spark.read.schema("batch_id BIGINT").parquet(
             pending).where(F.col("batch_id") == batch_id).isEmpty()
         if not prepared:
-            rows = (transform(batch) if transform else batch).withColumn("window_date", F.to_date("window_start")).persist()
+            rows = (transform(batch) if transform else batch).withColumn("window_date", F.to_date(keys[0])).persist()
             stored = _written(spark, target, full).join(rows.select("window_date").distinct(), "window_date", "left_semi")
-            kept = stored.join(rows.select("window_start"), "window_start", "left_anti")
+            kept = stored.join(rows.select(*keys), list(keys), "left_anti")
             rows.unionByName(kept).withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
                 "partitionOverwriteMode", "static").parquet(pending)
             rows.unpersist()
@@ -62,56 +72,44 @@ def current_table_sink(target: str, schema: str, transform: Callable[[DataFrame]
     return write
 
 
-LANDED_SCHEMA = "source_partition INT, seq BIGINT, sender_id BIGINT, receiver_id BIGINT, event_time TIMESTAMP_NTZ"
-# The same with the columns that the sink itself works with.
-LANDED_FILES_SCHEMA = f"{LANDED_SCHEMA}, digest STRING, year INT, batch_id BIGINT"
-QUARANTINE_SCHEMA = "source_partition INT, seq BIGINT, value STRING, reason STRING, batch_id BIGINT"
-
-
-def landing_sink(target: str, quarantine: str):
-    """foreachBatch function: store each payment once, by year, and set all other messages aside.
+def day_files_sink(archive_root: str):
+    """foreachBatch function: write ``(day, source_partition, seq, value)`` as lines of the archive's daily text files.
 
-    Equal texts of one topic partition are deliveries of one payment; the
-    earliest offset is kept.  A text's time is part of it, so a batch is compared
-    only with stored payments of the same years and span of time.
+    Each micro-batch adds one file for each day and topic partition, in order of
+    ``seq``.  Files are written beside the archive and then moved to their place,
+    whose name depends on the batch alone: a batch that runs again replaces them.
     """
+    staging = f"{archive_root.rstrip('/')}-staging"
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        this_batch = F.lit(batch_id).cast("bigint")
-        keys = ("source_partition", "seq")
-        parsed = parse_lines(batch, keys).withColumn("digest", F.sha2("value", 256)).persist()
-        rejected = parsed.where(F.col("reason").isNotNull()).select(*keys, "value", "reason", this_batch.alias("batch_id"))
-        overwrite_partitions(rejected, quarantine, "batch_id")
-        kept = F.min_by(F.struct("seq", "sender_id", "receiver_id", "event_time"), "seq").alias("_kept")
-        fresh = parsed.where(F.col("reason").isNull()).groupBy("source_partition", "digest").agg(kept).select(
-            "source_partition", "_kept.*", "digest").withColumn("year", F.year("event_time"))
-        # One row per calendar year in the batch.
-        spans = fresh.groupBy("year").agg(*[f("event_time").cast("string").alias(name) for f, name in ((F.min, "lo"), (F.max, "hi"))]).collect()
-        same_time = F.lit(False)
-        for span in spans:
-            same_time = same_time | (F.col("year") == span.year) & F.col("event_time").between(*[F.lit(t).cast("timestamp_ntz") for t in (span.lo, span.hi)])
-        # A batch that runs again replaces what it wrote before, and is not compared with it.
-        earlier = _written(batch.sparkSession, target, LANDED_FILES_SCHEMA).where(same_time & (F.col("batch_id") < this_batch))
-        new = fresh.join(earlier.select("source_partition", "digest"), ["source_partition", "digest"], "left_anti")
-        overwrite_partitions(new.withColumn("batch_id", this_batch), target, "year", "batch_id")
-        parsed.unpersist()
+        parts = ["day", "source_partition"]
+        batch.repartition(*parts).sortWithinPartitions(*parts, "seq").select(*parts, "value").write.mode("overwrite").option(
+            "partitionOverwriteMode", "static").partitionBy(*parts).text(staging)
+        for path, day, source in partition_files(batch.sparkSession, staging, parts):
+            move(batch.sparkSession, path, f"{archive_root.rstrip('/')}/{day_file_prefix(day)}-{batch_id:08d}{int(source):05d}.json")
 
     return write
 
 
+LANDED_SCHEMA = "source_partition INT, seq BIGINT, sender_id BIGINT, receiver_id BIGINT, event_time TIMESTAMP_NTZ"
+# The same with the columns that the files are stored by.
+LANDED_FILES_SCHEMA = f"{LANDED_SCHEMA}, year INT, batch_id BIGINT"
+QUARANTINE_SCHEMA = "source_partition INT, seq BIGINT, value STRING, reason STRING, batch_id BIGINT"
+
+
 def join_landed_files(spark: SparkSession, target: str, new_target: str) -> None:
-    """Copy what :func:`landing_sink` has stored in ``target``, and its quarantine, into few large files.
+    """Copy the landed payments in ``target`` into few large files.
 
     Each micro-batch adds small files, which a long-running job should join now
     and then: stop it, join its files, and start it on ``new_target`` with the
     same checkpoint.  The newest batch stays apart, as the restarted job may run
-    it again and then replaces it.  The old folders are left as they are.
+    it again and then replaces it.  The old folder is left as it is.
     """
-    for suffix, schema, parts in (("", LANDED_FILES_SCHEMA, ["year"]), ("-quarantine", QUARANTINE_SCHEMA, [])):
-        rows = _written(spark, target + suffix, schema)
-        newest = rows.agg(F.max("batch_id")).first()[0]
-        joined = rows.withColumn("batch_id", F.when(F.col("batch_id") == newest, F.col("batch_id")).otherwise(F.lit(-1).cast("bigint")))
-        # Ranges of offsets, so that a year of any size is spread over the tasks and read back in order.
-        joined.repartitionByRange(*parts, "batch_id", "source_partition", "seq").write.partitionBy(*parts, "batch_id").parquet(new_target + suffix)
+    rows = _written(spark, target, LANDED_FILES_SCHEMA)
+    newest = rows.agg(F.max("batch_id")).first()[0]
+    joined = rows.withColumn("batch_id", F.when(F.col("batch_id") == newest, F.col("batch_id")).otherwise(F.lit(-1).cast("bigint")))
+    # Ranges of offsets, so that a year of any size is spread over the tasks and read back in order.
+    joined.repartitionByRange("year", "batch_id", "source_partition", "seq").write.partitionBy("year", "batch_id").parquet(new_target)
 
 
 def _written(spark: SparkSession, target: str, schema: str) -> DataFrame:

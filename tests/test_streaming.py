@@ -139,22 +139,34 @@ def test_stream_counter_equals_batch_history(spark, scratch_dir, pieces):
 
 
 def test_far_off_years_do_not_stop_the_counter(spark, scratch_dir):
-    from paytally.operators.parse import ticks
-    from paytally.streaming.counters import COUNTED_SCHEMA, count_runs
-
-    assert "at BIGINT" in COUNTED_SCHEMA
     years = ["0201", "9999", "9999", "2017"]
     rows = [(0, i, dt.datetime(2017, 6, 11), record(created=f"{y}-03-04T05:06:07Z")) for i, y in enumerate(years)]
-    folder = f"{scratch_dir}/in"
-    out, checkpoint = f"{scratch_dir}/out", f"{scratch_dir}/checkpoint"
-    for part in (rows[:2], rows[2:]):
-        spark.createDataFrame(part, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
-        stream = count_runs(ticks(read_topic_files(spark, folder)))
-        query = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out)
-        query.awaitTermination()
-    got = spark.read.parquet(out).orderBy("seq").selectExpr("CAST(event_time AS STRING) AS t", "counting").collect()
-    assert [r.counting for r in got] == [1, 2, 3, 4]
-    assert [r.t[-15:] for r in got] == ["-03-04 05:06:07"] * 4 and [r.t[:-15].lstrip("+") for r in got] == years
+    write_deliveries(spark, f"{scratch_dir}/in", rows, [2])
+    run(spark, jobs.start_live_series, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    assert [r.y for r in spark.read.parquet(f"{scratch_dir}/out").orderBy("seq").collect()] == [1, 2, 3, 4]
+
+
+def test_a_counted_batch_that_runs_again_gives_the_same_values(spark, scratch_dir):
+    from paytally.streaming.counters import count_runs_sink
+
+    seen = []
+    write = count_runs_sink(f"{scratch_dir}/ck", "hour", lambda counted, batch_id: seen.append([r.counting for r in counted.orderBy("source_partition", "seq").collect()]))
+    times = [(0, 1, 10), (0, 2, 10), (1, 5, 9)], [(0, 3, 10), (0, 4, 11)], [(1, 6, 9), (0, 5, 11), (0, 6, 11)]
+    for batch_id in (0, 1, 1, 2, 2):
+        rows = [(p, seq, dt.datetime(2015, 1, 1, hour)) for p, seq, hour in times[batch_id]]
+        write(spark.createDataFrame(rows, "source_partition INT, seq BIGINT, event_time TIMESTAMP_NTZ"), batch_id)
+    assert seen == [[1, 2, 1], [3, 1], [3, 1], [2, 3, 2], [2, 3, 2]]
+
+
+def test_state_outlives_a_restart_in_rocksdb(spark, scratch_dir):
+    """Late ticks after a restart add to counts that only the state store holds."""
+    rows = messages()
+    for part in (rows[:4], rows[4:]):
+        write_deliveries(spark, f"{scratch_dir}/in", part, [2])
+        query = run(spark, jobs.start_clock_counts, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    assert any(name.startswith("rocksdb") for name in query.lastProgress["stateOperators"][0]["customMetrics"])
+    got = {r.window_start: r.txn_count for r in read_partitioned(spark, f"{scratch_dir}/out", jobs.CLOCK_SCHEMA).collect()}
+    assert sum(got.values()) == len(TIMES) and got[dt.datetime(2015, 1, 1, 10)] == 4
 
 
 def test_topic_without_ticks_gives_no_rows(spark, scratch_dir):
@@ -233,12 +245,13 @@ def test_redelivered_payments_land_once(spark, scratch_dir, joined):
     for part, cuts in ((rows[:5], [2]), (rows[5:], [3, 5])):
         write_deliveries(spark, f"{scratch_dir}/in", part, cuts)
         run(spark, jobs.start_payments_landing, f"{scratch_dir}/in", out, f"{scratch_dir}/ck")
+        run(spark, jobs.start_quarantine, f"{scratch_dir}/in", f"{scratch_dir}/quarantine", f"{scratch_dir}/ck-quarantine")
         if joined:
             join_landed_files(spark, out, f"{out}-joined")
             out = f"{out}-joined"
     got = read_partitioned(spark, out, jobs.LANDED_SCHEMA).select("source_partition", "seq", "sender_id").collect()
     assert {tuple(r) for r in got} == {(0, 1, 1), (1, 3, 1), (0, 5, 2), (0, 9, 3), (0, 10, 1)} and len(got) == 5
-    assert {r.seq for r in spark.read.parquet(f"{out}-quarantine").collect()} == {4, 7}
+    assert {r.seq for r in spark.read.parquet(f"{scratch_dir}/quarantine").collect()} == {4, 7}
 
 
 def test_landing_takes_each_text_of_a_partition_once(spark):
@@ -254,3 +267,40 @@ def test_landing_takes_each_text_of_a_partition_once(spark):
         first[r.source_partition, r.value] = min(r.seq, first.get((r.source_partition, r.value), r.seq))
     got = jobs.stream_payments_landing(spark, folder).select("source_partition", "seq").collect()
     assert sorted(map(tuple, got)) == sorted((p, seq) for (p, _), seq in first.items())
+
+
+@pytest.mark.parametrize("cuts", [[], [3, 7]])
+def test_user_days_count_redelivered_payments_once(spark, scratch_dir, cuts):
+    at = dt.datetime(2017, 6, 11)
+    a, b = record("1", "2"), record("2", "2", created="9999-12-31T23:59:59Z")
+    rows = [(0, i, at, v) for i, v in enumerate([a, a, b, None, record("1", "3"), a, "{broken", b, record("3", "1", created="2015-01-02T00:00:00Z")])]
+    for part in (rows[:5], rows[5:]):
+        write_deliveries(spark, f"{scratch_dir}/in", part, [c for c in cuts if c < len(part)])
+        run(spark, jobs.start_user_day_counts, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    got = read_partitioned(spark, f"{scratch_dir}/out", jobs.USER_DAY_SCHEMA).selectExpr("year(date) * 10000 + month(date) * 100 + day(date)", "user_id", "sent", "received")
+    assert sorted(map(tuple, got.collect())) == [
+        (20150101, 1, 2, 0), (20150101, 2, 0, 1), (20150101, 3, 0, 1), (20150102, 1, 0, 1), (20150102, 3, 1, 0), (99991231, 2, 1, 1)]
+
+
+def test_topic_becomes_daily_archive_files(spark, scratch_dir):
+    from paytally.sources.archive import read_lines_text
+
+    late = dt.datetime(2015, 1, 1, 23, 59, 59)
+    rows = [(0, 1, late, "a\r\nb"), (0, 2, late, None), (1, 3, late, "é x"), (0, 4, late + dt.timedelta(seconds=1), ""), (0, 5, late + dt.timedelta(days=1), "a\r\nb")]
+    for part in (rows[:3], rows[3:]):
+        write_deliveries(spark, f"{scratch_dir}/in", part, [1])
+        run(spark, jobs.start_archiving, f"{scratch_dir}/in", f"{scratch_dir}/archive", f"{scratch_dir}/ck")
+    got = [(r.file_path[:22], r.value) for r in read_lines_text(spark, f"{scratch_dir}/archive").collect()]
+    assert sorted(got) == [("2015_01/pay_2015_01_01", "a  b"), ("2015_01/pay_2015_01_01", "é x"), ("2015_01/pay_2015_01_02", ""), ("2015_01/pay_2015_01_02", "a  b")]
+    assert read_lines_text(spark, f"{scratch_dir}/archive", "2015-01-02").count() == 2
+
+
+def test_archive_files_are_replaced_when_a_batch_runs_again(spark, scratch_dir):
+    from paytally.sources.archive import read_lines_text
+    from paytally.streaming.sinks import day_files_sink
+
+    write = day_files_sink(f"{scratch_dir}/archive")
+    rows = spark.createDataFrame([(dt.date(2015, 1, 1), p, s, f"{p}-{s}") for p in range(3) for s in range(5)], "day DATE, source_partition INT, seq BIGINT, value STRING")
+    write(rows, 4)
+    write(rows.repartition(7), 4)
+    assert read_lines_text(spark, f"{scratch_dir}/archive").count() == 15
