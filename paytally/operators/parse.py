@@ -32,13 +32,13 @@ def _once(*cols: Column) -> Column:
     return F.inline(F.array(F.struct(*cols)))
 
 
-def _fields(df: DataFrame, keep: list[str], with_ids: bool) -> DataFrame:
+def _fields(df: DataFrame, keep: list[str], with_ids: bool, record: bool = False) -> DataFrame:
     parsed = df.select(*keep, _once(parse_record(F.col("value")).alias("_v")))
     v = F.col("_v")
     raw = [time_text(v).alias("_time_text"), v.isNull().alias("_no_json")]
     if with_ids:
         raw += id_fields(v, SENDER_PATH, "_s", F.col("value")) + id_fields(v, RECEIVER_PATH, "_r", F.col("value"))
-    return parsed.select(*keep, _once(*raw))
+    return parsed.select(*keep, *[v.alias("record")] * record, _once(*raw))
 
 
 def _reason(value: Column, no_json: Column, sender: Column, receiver: Column, event_time: Column) -> Column:
@@ -52,19 +52,21 @@ def _reason(value: Column, no_json: Column, sender: Column, receiver: Column, ev
     )
 
 
-def parse_lines(lines: DataFrame, keys: tuple[str, str] = ("file_path", "line_no")) -> DataFrame:
+def parse_lines(lines: DataFrame, keys: tuple[str, str] = ("file_path", "line_no"), record: bool = False) -> DataFrame:
     """Parse archive lines ``(file_path, line_no, value)``, or other texts known by other ``keys``.
 
     Adds ``sender_id``, ``receiver_id``, ``event_time`` (null when missing
     or invalid) and ``reason`` (null exactly when the line is a valid
-    payment).  The original ``value`` is kept untouched.
+    payment).  The original ``value`` is kept untouched.  With ``record`` the
+    parsed line comes too, as a VARIANT of that name.
     """
     sender = id_from_fields(F.col("_s_type"), F.col("_s_text"), F.col("_s_number"))
     receiver = id_from_fields(F.col("_r_type"), F.col("_r_text"), F.col("_r_number"))
     event_time = local_time(F.col("_time_text"))
-    return _fields(lines, [*keys, "value"], with_ids=True).select(
+    return _fields(lines, [*keys, "value"], with_ids=True, record=record).select(
         *keys,
         "value",
+        *["record"] * record,
         sender.alias("sender_id"),
         receiver.alias("receiver_id"),
         event_time.alias("event_time"),

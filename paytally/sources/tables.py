@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paytally.session import shared_dir
+from paytally.session import run_dir, shared_dir
 
 _SNAPSHOT = re.compile(r"^v(\d{6})$")
 # The list of input files that a snapshot added, stored beside it under the same number.
@@ -44,6 +44,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once into the shared folder and read it back.
+
+    Every later use sees the same rows, and the planner knows their size.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def partition_files(spark: SparkSession, root: str, columns: Sequence[str]) -> list[tuple[str, ...]]:
     """The data files of a partitioned folder, each as its path and the values of its partition ``columns``."""
     fs, hpath = _fs(spark, "/".join([root.rstrip("/"), *[f"{c}=*" for c in columns], "part-*"]))

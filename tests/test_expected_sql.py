@@ -5,7 +5,7 @@ import pytest
 from conftest import tables_dir
 from helpers import rows_of
 
-from paytally.plans import archive, reports, topic, users
+from paytally.plans import archive, records, reports, topic, users
 from paytally.plans.expected_sql import available, expected_sql
 from paytally.streaming import jobs as live
 
@@ -13,7 +13,7 @@ TABLES = ("archive_lines", "stream_messages", "topic_log", "prior_time_counts",
 
 
 def job(name):
-    for module in (archive, reports, users, topic, live):
+    for module in (archive, records, reports, users, topic, live):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)

@@ -304,3 +304,16 @@ def test_archive_files_are_replaced_when_a_batch_runs_again(spark, scratch_dir):
     write(rows, 4)
     write(rows.repartition(7), 4)
     assert read_lines_text(spark, f"{scratch_dir}/archive").count() == 15
+
+
+def test_user_days_add_up_to_the_landed_payments(spark):
+    from conftest import tables_dir
+    from pyspark.sql import functions as F
+
+    folder = tables_dir("odd")
+    landed = jobs.stream_payments_landing(spark, folder).withColumn("date", F.to_date("event_time")).cache()
+    parts = [landed.groupBy("date", F.col(f"{role}_id").alias("user_id")).count().withColumnRenamed("count", name)
+             for role, name in (("sender", "sent"), ("receiver", "received"))]
+    want = parts[0].join(parts[1], ["date", "user_id"], "full").select(F.col("date").cast("string"), "user_id", F.coalesce("sent", F.lit(0)), F.coalesce("received", F.lit(0)))
+    got = jobs.stream_user_day_counts(spark, folder).withColumn("date", F.col("date").cast("string"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
