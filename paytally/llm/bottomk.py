@@ -12,12 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paytally.llm.storage import read_table, stored
+from paytally.llm.storage import read_table
 
 SHINGLE_WORDS = 5
 SKETCH_SIZE = 128
-# Documents with nearby ids are put next to each other in blocks of this many ids.
-BLOCK_IDS = 1 << 12
 
 
 def with_sketch(df: DataFrame, text: str, name: str, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -69,25 +67,31 @@ def containment(a: Column, b: Column, k: int = SKETCH_SIZE) -> Column:
     return F.when(F.size(a) == 0, F.lit(1.0)).otherwise(F.least(F.lit(1.0), common / distinct_shingles(a, k)))
 
 
-def with_next(rows: DataFrame, columns: list[str], block_ids: int = BLOCK_IDS) -> DataFrame:
+def with_next(rows: DataFrame, columns: list[str], n_blocks: int | None = None) -> DataFrame:
     """Add ``next_<column>``: the values of the row with the next larger ``doc_id``; the last row gets the first's.
 
-    Ids are cut into blocks that are sorted apart.  The first row of each block
-    also goes, as a guest, to the end of the block before it.  Rows that share
-    a doc_id follow each other by their hashes.
+    Rows are put in order within blocks of about equally many, four for each
+    shuffle partition unless ``n_blocks`` says otherwise.  The first row of each
+    block also goes, as a guest, to the end of the block before it.  Rows that
+    share a doc_id follow each other by their hashes; rows without one come first.
     """
-    rows = rows.withColumn("_block", F.floor(F.col("doc_id") / block_ids))
-    order = Window.orderBy("_block")
-    heads = rows.groupBy("_block").agg(F.min("doc_id").alias("_head"))
-    last = F.max("_block").over(Window.partitionBy())
-    # One row for each block of ids, stored so that the planner knows its size.
-    heads = stored(heads.select("_head", F.coalesce(F.lag("_block").over(order), last).alias("_to")), "block-heads")
-    guests = rows.join(heads, F.col("doc_id") == F.col("_head")).withColumn("_block", F.col("_to")).drop("_head", "_to")
+    n = n_blocks or 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.withColumn("_key", F.coalesce("doc_id", F.lit(-(1 << 63))))
+    edges = rows.agg(F.percentile_approx("_key", [i / n for i in range(1, n)] or [0.5], 100 * n)).first()[0] or []
+    edges = sorted(set(edges)) if n > 1 else []
+    rows = rows.withColumn("_block", F.size(F.filter(F.lit(edges).cast("array<bigint>"), lambda e: e <= F.col("_key"))))
+    # One row for each block.
+    heads = sorted(tuple(r) for r in rows.groupBy("_block").agg(F.min("_key")).collect())
+    place, before = {b: i for i, (b, _) in enumerate(heads)}, [heads[i - 1][0] for i in range(len(heads))]
+    first = F.lit([heads[place[b]][1] if b in place else None for b in range(len(edges) + 1)]).cast("array<bigint>")
+    to = F.lit([before[place[b]] if b in place else None for b in range(len(edges) + 1)]).cast("array<int>")
+    guests = rows.where(F.col("_key") == F.get(first, F.col("_block"))).withColumn("_block", F.get(to, F.col("_block")))
     all_rows = rows.withColumn("_guest", F.lit(False)).unionByName(guests.withColumn("_guest", F.lit(True)))
-    following = Window.partitionBy("_block").orderBy("_guest", "doc_id", F.xxhash64(*columns))
+    following = Window.partitionBy("_block").orderBy("_guest", "_key", F.xxhash64(*columns))
     value = F.lead(F.struct(*columns)).over(following)
     out = all_rows.withColumn("_next", value).filter(~F.col("_guest"))
-    return out.select(*[c for c in rows.columns if c != "_block"], *[F.col(f"_next.{c}").alias(f"next_{c}") for c in columns])
+    kept = [c for c in rows.columns if c not in ("_block", "_key")]
+    return out.select(*kept, *[F.col(f"_next.{c}").alias(f"next_{c}") for c in columns])
 
 
 def written(sketch: str) -> Column:

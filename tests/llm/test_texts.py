@@ -19,7 +19,7 @@ def shingles(text):
 def test_sketches_estimate_resemblance(spark):
     a, b = prose(3000, 1), prose(1500, 2)
     texts = [a, a[:9000] + " " + b, b, *odd_texts()]
-    rows = bottomk.with_next(bottomk.with_sketch(docs(spark, texts).select("doc_id", "text"), "text", "sketch"), ["text", "sketch"], block_ids=4)
+    rows = bottomk.with_next(bottomk.with_sketch(docs(spark, texts).select("doc_id", "text"), "text", "sketch"), ["text", "sketch"], n_blocks=5)
     got = sorted(rows.select("doc_id", "text", "next_text", bottomk.resemblance(F.col("sketch"), F.col("next_sketch")).alias("near"),
                              bottomk.distinct_shingles(F.col("sketch")).alias("n"), bottomk.containment(F.col("sketch"), F.col("next_sketch")).alias("inside")).collect())
     for i, r in enumerate(got):
@@ -30,6 +30,27 @@ def test_sketches_estimate_resemblance(spark):
         assert abs(r.inside - (len(mine & other) / len(mine) if mine else 1)) < 0.3
 
 
+def test_registered_fingerprints_compare_edited_and_next_texts(spark, scratch_dir):
+    import hashlib
+
+    # Ids far apart, in no order, one twice and one missing.
+    ids = [5 << 58, -7, 3, 3, 1 << 60, None, 12]
+    texts = [prose(60, 1), "é😀" * 5, "", None, prose(61, 2), "x y z", prose(59, 3)]
+    for blocks in ("1", "3"):
+        spark.conf.set("spark.sql.shuffle.partitions", blocks)
+        folder = f"{scratch_dir}/{blocks}"
+        docs(spark, texts, ids=ids).write.parquet(f"{folder}/documents.parquet")
+        got = {r.doc_id: r for r in bottomk.document_fingerprints(spark, folder).collect()}
+        in_order = [(None, "x y z"), (-7, texts[1]), (3, ""), (3, ""), (12, texts[6]), (5 << 58, texts[0]), (1 << 60, texts[4])]
+        in_order.sort(key=lambda r: -(1 << 63) if r[0] is None else r[0])
+        for i, (doc_id, text) in enumerate(in_order):
+            half = len(text) // 2
+            edited = text[:len(text) - half] + in_order[(i + 1) % len(in_order)][1][:half]
+            if doc_id != 3:
+                assert (got[doc_id].n_chars, got[doc_id].edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest()), doc_id
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
 def test_merged_sketches_equal_the_sketch_of_the_whole(spark):
     parts = spark.createDataFrame([("g", list(range(i, 900, 3))) for i in range(3)] + [("h", [4, 9])], "k STRING, sketch ARRAY<BIGINT>")
     got = {r.k: r.sketch for r in bottomk.merge_groups(parts, ["k"]).collect()}
