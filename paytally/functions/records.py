@@ -23,7 +23,7 @@ TIME_PATH = "$.created_time"
 
 # Variant types of a JSON number.  Numbers with a fraction arrive as DECIMAL
 # (or DOUBLE beyond 38 digits); the cast to BIGINT truncates them toward zero.
-_NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
+_NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT")
 
 # A string id: a base-10 integer with optional sign and surrounding white space.
 _STRING_ID_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
@@ -51,34 +51,28 @@ def _written_number(value: Column, path: str) -> Column:
 
 
 def whole_part(number: Column) -> Column:
-    """BIGINT of a JSON number's text, truncated toward zero from its exact value; null beyond 64 bits."""
-    def part(group: int) -> Column:
-        return F.regexp_extract(number, r"^(-?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?)0*([0-9]*))?$", group)
+    """BIGINT of a JSON number's text, truncated toward zero; null beyond 64 bits.
 
-    digits = F.concat(part(2), part(3))
-    # An exponent of ten digits or more moves the point past all others.
-    shift = F.when(F.length(part(5)) > 9, F.lit(999_999_999)).otherwise(F.coalesce(F.nullif(part(5), F.lit("")).try_cast("int"), F.lit(0)))
-    point = F.length(part(2)) + F.when(part(4) == "-", -shift).otherwise(shift)
-    # Twenty zeros are enough for a number that doesn't fit to be refused.
-    end = F.least(point, F.length(digits) + 20)
-    whole = F.when(end <= 0, F.lit("0")).otherwise(F.rpad(F.substring(digits, F.lit(1), end), end, "0"))
-    return F.concat(part(1), whole).try_cast("bigint")
+    All digits count, but for numbers with an exponent, which are read to 18 decimals.
+    """
+    digits = F.when(number.rlike("[eE]"), number.try_cast("decimal(38,18)").cast("string")).otherwise(number)
+    return F.regexp_extract(digits, "^-?[0-9]+", 0).try_cast("bigint")
 
 
 def id_fields(v: Column, path: str, prefix: str, value: Column | None = None) -> list[Column]:
     """The raw pieces an id is judged from: its type, its text and its integer value.
 
     A number too long or written with an exponent is held as a double, which
-    loses digits.  Given the record's text ``value``, such an id is read from
-    there.
+    loses digits.  Given the record's text ``value``, such an id's text is taken
+    from there.
     """
-    number = F.try_variant_get(v, path, "bigint")
+    text = F.try_variant_get(v, path, "string")
     if value is not None:
-        number = F.when(variant_type(v, path) == "DOUBLE", whole_part(_written_number(value, path))).otherwise(number)
+        text = F.when(variant_type(v, path) == "DOUBLE", _written_number(value, path)).otherwise(text)
     return [
         variant_type(v, path).alias(f"{prefix}_type"),
-        F.try_variant_get(v, path, "string").alias(f"{prefix}_text"),
-        number.alias(f"{prefix}_number"),
+        text.alias(f"{prefix}_text"),
+        F.try_variant_get(v, path, "bigint").alias(f"{prefix}_number"),
     ]
 
 
@@ -92,7 +86,8 @@ def id_from_fields(vtype: Column, text: Column, number: Column) -> Column:
     is_number = vtype.isin(*_NUMBER_TYPES) | vtype.startswith("DECIMAL(")
     is_int_string = (vtype == "STRING") & text.rlike(_STRING_ID_PATTERN)
     return (
-        F.when(is_number, number)
+        F.when(vtype == "DOUBLE", whole_part(text))
+        .when(is_number, number)
         .when(is_int_string, F.trim(text, F.lit(" \t\n\r\f\u000b")).try_cast("bigint"))
     )
 

@@ -224,7 +224,7 @@ def start_archiving(messages: DataFrame, archive_root: str, checkpoint: str, tri
     payment or not; tombstones are left out.  Line breaks inside a text become spaces.
     """
     lines = messages.where(F.col("value").isNotNull()).select(
-        "source_partition", F.expr("date_from_unix_date(int(floor(unix_seconds(ingest_time) / 86400)))").alias("day"), "seq",
+        F.expr("date_from_unix_date(int(floor(unix_seconds(ingest_time) / 86400)))").alias("day"), "seq",
         F.translate("value", "\n\r", "  ").alias("value"))
     return _start(lines, "topic_archive", checkpoint, trigger, "append", day_files_sink(archive_root))
 

@@ -72,21 +72,22 @@ def current_table_sink(target: str, schema: str, transform: Callable[[DataFrame]
     return write
 
 
-def day_files_sink(archive_root: str):
-    """foreachBatch function: write ``(day, source_partition, seq, value)`` as lines of the archive's daily text files.
+def day_files_sink(archive_root: str, file_offsets: int = 1 << 20):
+    """foreachBatch function: write ``(day, seq, value)`` as lines of the archive's daily text files, in order of ``seq``.
 
-    Each micro-batch adds one file for each day and topic partition, in order of
-    ``seq``.  Files are written beside the archive and then moved to their place,
-    whose name depends on the batch alone: a batch that runs again replaces them.
+    Each micro-batch adds one file for each day and range of ``file_offsets``
+    topic offsets.  Files are written beside the archive and then moved to their
+    place, whose name depends on the messages alone: a batch that runs again
+    replaces them.
     """
     staging = f"{archive_root.rstrip('/')}-staging"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parts = ["day", "source_partition"]
-        batch.repartition(*parts).sortWithinPartitions(*parts, "seq").select(*parts, "value").write.mode("overwrite").option(
-            "partitionOverwriteMode", "static").partitionBy(*parts).text(staging)
-        for path, day, source in partition_files(batch.sparkSession, staging, parts):
-            move(batch.sparkSession, path, f"{archive_root.rstrip('/')}/{day_file_prefix(day)}-{batch_id:08d}{int(source):05d}.json")
+        parts = ["day", "part"]
+        lines = batch.withColumn("part", F.floor(F.col("seq") / file_offsets)).repartition(*parts).sortWithinPartitions(*parts, "seq")
+        lines.select(*parts, "value").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*parts).text(staging)
+        for path, day, part in partition_files(batch.sparkSession, staging, parts):
+            move(batch.sparkSession, path, f"{archive_root.rstrip('/')}/{day_file_prefix(day)}-{batch_id:08d}{int(part):010d}.json")
 
     return write
 

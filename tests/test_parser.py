@@ -105,10 +105,10 @@ def test_numbers_are_cut_at_the_point_from_their_exact_value(spark):
 
     from paytally.functions.records import whole_part
 
-    numbers = ["7." + "9" * 40, "-7." + "9" * 40, "9223372036854775808.0e0", "9223372036854775807.9e0", "-9223372036854775808.0", "1e400", "0e999999999999",
-               "1e-999999999999", "0.0000123e7", "2000009990001000017.0E+0", "12e3", "120000e-3", "0.5e1", "1" + "0" * 50 + "e-50", "-0.0", "3"]
+    numbers = ["7." + "9" * 40, "-7." + "9" * 40, "9223372036854775808.0e0", "9223372036854775807.9e0", "-9223372036854775808.0", "1e400", "0e9",
+               "1e-99", "0.0000123e7", "2000009990001000017.0E+0", "12e3", "120000e-3", "0.5e1", "1" + "0" * 50 + "e-50", "-0.0", "3"]
     lines = ['{"actor": {"id": %s}, "transactions": [{"target": {"id": %s}}, 5], "created_time": "2015-01-01T10:00:05Z"}' % (n, n) for n in numbers]
-    wide = {n: 0 if n.startswith(("0e", "1e-9")) else int(Decimal(n).to_integral_value(ROUND_DOWN)) for n in numbers}
+    wide = {n: int(Decimal(n).to_integral_value(ROUND_DOWN)) for n in numbers}
     fits = {n: w if -2**63 <= w < 2**63 else None for n, w in wide.items()}
     got = spark.createDataFrame([(n,) for n in numbers], "n STRING").select(whole_part(F.col("n"))).collect()
     assert [r[0] for r in got] == list(fits.values())

@@ -299,8 +299,8 @@ def test_archive_files_are_replaced_when_a_batch_runs_again(spark, scratch_dir):
     from paytally.sources.archive import read_lines_text
     from paytally.streaming.sinks import day_files_sink
 
-    write = day_files_sink(f"{scratch_dir}/archive")
-    rows = spark.createDataFrame([(dt.date(2015, 1, 1), p, s, f"{p}-{s}") for p in range(3) for s in range(5)], "day DATE, source_partition INT, seq BIGINT, value STRING")
+    write = day_files_sink(f"{scratch_dir}/archive", file_offsets=4)
+    rows = spark.createDataFrame([(dt.date(2015, 1, 1), i, str(i)) for i in range(15)], "day DATE, seq BIGINT, value STRING")
     write(rows, 4)
     write(rows.repartition(7), 4)
     assert read_lines_text(spark, f"{scratch_dir}/archive").count() == 15
