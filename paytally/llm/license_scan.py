@@ -2,7 +2,8 @@
 
 A file's own notice comes first: the stretch of words whose sparse TF-IDF vector
 is closest by cosine to that of a licence template.  Neither the words around it
-nor line breaks and comment signs within it count.  A file without a notice takes
+nor line breaks and comment signs within it count.  The version is the one that the
+notice names, and a choice of licences is kept as in "MIT OR Apache-2.0".  A file without a notice takes
 the licence of the licence file, such as LICENSE or COPYING, in its own directory
 or the nearest one above it.
 """
@@ -27,7 +28,16 @@ MIN_COSINE = 0.6
 MIN_TEXT_COSINE = 0.8
 # Lengths of the stretches that are compared with a template, in eighths of its own length.
 STRETCHES = (7, 8)
-LICENSE_FILES = ("license", "licence", "copying", "notice", "unlicense")
+# LICENSE, COPYING.txt, LICENSE-MIT and LICENSE-2.0.txt, but not license-plates.py.
+LICENSE_FILE = r"(?i)(?:^|/)(?:licen[cs]e|copying|notice|unlicense)(?:\.[^/]*|[-_](?:[^/.]|\.(?=[0-9]))+(?:\.(?:txt|md|rst))?)?$"
+# Licences that notices write out, and the first part of their identifiers.
+WRITTEN_OUT = (
+    ("apache(?: software)?(?: license)?", "apache"),
+    ("gnu general public license", "gpl"),
+    ("gnu (?:lesser|library) general public license", "lgpl"),
+    ("gnu affero general public license", "agpl"),
+    ("mozilla public license", "mpl"),
+)
 
 _TERM = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
@@ -37,6 +47,15 @@ def terms(text: str) -> list[str]:
     return _TERM.findall(text.lower())
 
 
+def _with_identifiers(words: list[str]) -> str:
+    """The words as one line, with versions as in 2.0 and written-out licences as in gpl-2.0."""
+    line = re.sub(r"\b(?:version |v[. ]?)(\d)(?![\d.]*\d)", r"\1.0", " ".join(words))
+    line = re.sub(r"\b(?:version |v[. ]?)(?=\d\.\d)", "", line)
+    for name, short in WRITTEN_OUT:
+        line = re.sub(rf"\b{name} (?=\d\.\d)", f"{short}-", line)
+    return line
+
+
 def _squared_lengths(ids: np.ndarray, squares: np.ndarray, length: int) -> np.ndarray:
     """The squared length of the term vector of each stretch of ``length`` places; ``squares`` are the squared weights.
 
@@ -69,6 +88,11 @@ class Matcher:
         split = [terms(text) for _, text in templates]
         self.words = {w: i for i, w in enumerate(sorted({w for words in split for w in words}))}
         coded = [self._pairs(np.array([self.words[w] for w in words], np.int64)) for words in split]
+        # Identifiers as notices join them by "or" and "and"; any version counts.
+        self.cased = {(x := re.sub(r"-\d\.\d$", "", name)).lower(): x for name in self.names if " " not in name}
+        known = "|".join(sorted(map(re.escape, self.cased), key=len, reverse=True))
+        self.mention = rf"(?:the )?({known})(-\d\.\d)?(?:-only|-or-later)?(?: license)?(?![\w.-])"
+        self.choice = re.compile(rf"(?<![\w.-]){self.mention}(?: (?:or|and) {self.mention})+")
         self.lengths = [len(x) for x in coded]
         self.known = np.unique(np.concatenate(coded))
         found = [np.searchsorted(self.known, x) for x in coded]
@@ -86,11 +110,27 @@ class Matcher:
     def _pairs(self, words: np.ndarray) -> np.ndarray:
         return words[:-1] * len(self.words) + words[1:]
 
+    def _as_written(self, words: list[str], start: int, end: int, name: str) -> str:
+        """The licence that the notice at ``words[start:end]`` names: its version, and others to choose from or to add."""
+        margin = max(2, (end - start) // 7)
+        family, _, version = name.rpartition("-")
+        if re.fullmatch(r"\d\.\d", version):
+            versions = re.findall(r"(?<![\d.])\d\.\d(?![\d.]*\d)", _with_identifiers(words[max(0, start - margin):end + margin]))
+            if versions and version not in versions:
+                name = f"{family}-{versions[0]}"
+        for choice in self.choice.finditer(_with_identifiers(words[max(0, start - 12):end + 12])):
+            parts = re.findall(rf"(?:\b(or|and) )?{self.mention}", choice[0])
+            names = [self.cased[x] + number for _, x, number in parts]
+            if name in names:
+                return names[0] + "".join(f" {joint.upper()} {x}" for (joint, *_), x in zip(parts[1:], names[1:], strict=True))
+        return name
+
     def best(self, text: str, min_cosine: float = MIN_COSINE) -> tuple[float, str | None]:
         """The highest cosine of any stretch with any template, and its licence; ``(0.0, None)`` below ``min_cosine``.
 
         A whole licence text comes before the headers and notices within it.
-        Of equals, the longest template counts, then the first name.
+        Of equals, the longest template counts, then the first name.  Several
+        licences joined by "or" or "and" are returned as they are joined, without parentheses.
         """
         words = terms(text)
         if len(words) < 2:
@@ -114,17 +154,19 @@ class Matcher:
                 for length in {min(len(ids), -(-self.lengths[i] * k // 8)) for k in STRETCHES}:
                     if length not in sizes:
                         sizes[length] = np.sqrt(np.maximum(_squared_lengths(ids, squares, length), 1e-9))
-                    cosine = round(min(float(((dots[length:] - dots[:-length]) / sizes[length]).max()), 1.0), 6)
+                    cosines = (dots[length:] - dots[:-length]) / sizes[length]
+                    at = int(cosines.argmax())
+                    cosine = round(min(float(cosines[at]), 1.0), 6)
                     if cosine >= least:
-                        found.append((-cosine, -self.lengths[i], self.names[i]))
+                        found.append((-cosine, -self.lengths[i], self.names[i], at, at + length + 1))
             if found:
-                return -min(found)[0], min(found)[2]
+                cosine, _, name, start, end = min(found)
+                return -cosine, self._as_written(words, start, end, name) if templates.start else name
         return 0.0, None
 
 
 def _is_license_file(path: Column) -> Column:
-    stem = F.lower(F.regexp_extract(path, r"([^/.]*)(\.[^/]*)?$", 1))
-    return F.coalesce(stem.isin(*LICENSE_FILES), F.lit(False))
+    return F.coalesce(path.rlike(LICENSE_FILE), F.lit(False))
 
 
 def notices(files: DataFrame, matcher: Matcher, min_cosine: float = MIN_COSINE) -> DataFrame:
@@ -149,13 +191,19 @@ def scan(files: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
 
     ``directory`` is null where the notice is the file's own, else the
     directory whose licence file applies.  All three are null where nothing
-    applies.  If a directory has several licence files, the closest match
-    counts, then the first name.  Null texts have no notice, and a null path
+    applies.  If the licence files of a directory name several licences, such
+    as LICENSE-MIT and LICENSE-APACHE, there is a choice between them; a NOTICE
+    only counts where no other file names one.  Null texts have no notice, and a null path
     has no directory.  Rows that repeat are each returned.
     """
     found = stored(notices(files, Matcher(), min_cosine).withColumn("dir", F.regexp_replace("path", r"/?[^/]*$", "")), "license-notices")
-    owners = found.filter("is_license_file AND license IS NOT NULL AND dir IS NOT NULL").groupBy("dir").agg(F.min(F.struct(-F.col("cosine"), "license")).alias("best"))
-    owners = stored(owners.select(F.col("dir").alias("directory"), F.col("best.license").alias("from_dir"), (-F.col("best.col1")).alias("dir_cosine")), "license-directories")
+    # The few licences there are bound each directory's set.
+    rank = F.struct(F.col("path").rlike(r"(?i)notice[^/]*$").alias("notice"), (-F.col("cosine")).alias("far"))
+    owners = found.filter("is_license_file AND license IS NOT NULL AND dir IS NOT NULL").groupBy("dir").agg(
+        F.min(rank).alias("best"), F.collect_set(F.when(~rank["notice"], F.split("license", " OR "))).alias("named"), F.min("license").alias("noticed"))
+    choice = F.array_join(F.array_sort(F.array_distinct(F.flatten("named"))), " OR ")
+    owners = stored(owners.select(
+        F.col("dir").alias("directory"), F.when(F.col("best.notice"), F.col("noticed")).otherwise(choice).alias("from_dir"), (-F.col("best.far")).alias("dir_cosine")), "license-directories")
     # Each directory once, with itself and all directories above it; the root is the empty path.
     parts = F.split("dir", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/"))

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 import sentencepiece
 from llm_rows import docs, odd_texts, prose
 from pyspark.sql import functions as F
@@ -11,6 +12,11 @@ from pyspark.sql import functions as F
 from paytally.llm import bottomk, license_scan, license_texts, pii, sentencepiece_codec
 
 
+@pytest.fixture(scope="module")
+def matcher():
+    return license_scan.Matcher()
+
+
 def shingles(text):
     words = (text or "").split()
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
@@ -119,8 +125,7 @@ def test_licences_come_from_the_notice_or_the_nearest_directory(spark):
     assert license_scan.scan(spark.createDataFrame([], "path STRING, text STRING")).count() == 0
 
 
-def test_words_around_a_notice_do_not_count():
-    matcher = license_scan.Matcher()
+def test_words_around_a_notice_do_not_count(matcher):
     notice = "Licensed under the Apache License, Version 2.0."
     for text in (notice, f"Copyright 2021 Example. {notice}", f"Our code is {notice}", f"{prose(900, 1)} {notice} {prose(900, 2)}", "/* Licensed under the\n * Apache License,\n * Version 2.0. */"):
         assert matcher.best(text) == (1.0, "Apache-2.0")
@@ -128,6 +133,33 @@ def test_words_around_a_notice_do_not_count():
         assert matcher.best(text) == (0.0, None)
 
 
+@pytest.mark.parametrize(("text", "name"), [
+    ("Apache License, Version 1.1", "Apache-1.1"),
+    ("Licensed under the Apache License, Version 1.1.", "Apache-1.1"),
+    ("This text is licensed under CC BY-SA 3.0.", "CC-BY-SA-3.0"),
+    ("Licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+    ("SPDX-License-Identifier: MIT OR Apache-2.0", "MIT OR Apache-2.0"),
+    ("license = Apache-2.0 OR MIT", "Apache-2.0 OR MIT"),
+    ("SPDX-License-Identifier: GPL-2.0-only AND MIT", "GPL-2.0 AND MIT"),
+    ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", "Apache-2.0 OR MIT"),
+    ("MIT License\n\nCopyright (c) 2021 Example", "MIT"),
+    ("MIT License\n\nCopyright 2021 Example", "MIT"),
+    ("Released under the ISC License", "ISC"),
+    ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+])
+def test_versions_and_choices_are_kept(matcher, text, name):
+    assert matcher.best(text)[1] == name
+    assert matcher.best(f"{prose(200, 1)}\n{text}\n{prose(200, 2)}")[1] == name
+
+
+def test_several_licence_files_give_a_choice(spark):
+    notice = "Licensed under the Apache License, Version 2.0."
+    files = [("a/LICENSE-MIT", "The MIT License (MIT)"), ("a/LICENSE-APACHE", notice), ("a/x.rs", "x"), ("b/NOTICE", notice), ("b/COPYING", "The MIT License (MIT)"), ("b/y", ""),
+             ("c/NOTICE.txt", notice), ("c/z", None), ("d/license-plates.py", notice), ("d/w", "w")]
+    found = {r.path: r.license for r in license_scan.scan(spark.createDataFrame(files, "path STRING, text STRING")).collect()}
+    assert [found[x] for x in ("a/x.rs", "b/y", "c/z", "d/w", "a/LICENSE-MIT")] == ["Apache-2.0 OR MIT", "MIT", "Apache-2.0", None, "MIT"]
+
+
 def test_lengths_of_stretches_follow_their_definition():
     rng = np.random.default_rng(0)
     ids, squares = rng.integers(0, 5, 40), rng.random(5)
@@ -136,8 +168,7 @@ def test_lengths_of_stretches_follow_their_definition():
         assert np.allclose(license_scan._squared_lengths(ids, squares[ids], length), expected)
 
 
-def test_headers_and_whole_licences_are_told_apart():
-    matcher = license_scan.Matcher()
+def test_headers_and_whole_licences_are_told_apart(matcher):
     header = """# This file is part of Example.
 # Example is free software; you can redistribute it and/or modify
 # it under the terms of the GNU General Public License as published by
