@@ -144,8 +144,9 @@ def _cells(points: DataFrame, spark: SparkSession, min_cosine: float) -> tuple[D
                     cell[at], away[at] = dots.argmax(axis=1), _distance(dots.max(axis=1))
             yield pdf.assign(dim=dims.astype("int32"), cell=cell, away=away)
 
-    schema = "vec_id BIGINT, embedding ARRAY<FLOAT>, copies BIGINT, dim INT, cell INT, away DOUBLE"
-    placed = stored(points.select("vec_id", "embedding", "copies").mapInPandas(assign, schema), "vector-cells")
+    rows = points.select("vec_id", "embedding", "copies")
+    schema = rows.select("*", F.lit(0).alias("dim"), F.lit(0).alias("cell"), F.lit(0.0).alias("away")).schema
+    placed = stored(rows.mapInPandas(assign, schema), "vector-cells")
     sizes = placed.groupBy("dim", "cell").agg(F.count(F.lit(1)).alias("rows"), F.max("away").alias("radius"))
     # At most MAX_CELLS cells of known dimensions, and one for each other dimension.
     cells = sizes.toPandas().sort_values(["dim", "cell"])
@@ -172,17 +173,21 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     ``kept`` marks the row that has it.  A vector that is null, empty, all
     zeros, or holds a null or non-finite component is linked with nothing, nor
     are vectors of different lengths.  Equal vectors are compared once.  Rows
-    that repeat a vec_id each get a result row.  Other columns are ignored.
+    that repeat a vec_id each get a result row.  A row without a vec_id counts
+    as a copy of an equal vector that has one; else it has no links, its
+    component is null, and it is kept.  Other columns are ignored.
     """
     spark = vectors.sparkSession
     ship_package(spark)
-    rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<float>"))
+    # Floats are kept as they are; all other numbers are compared as doubles.
+    kind = "float" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "double"
+    rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast(f"array<{kind}>"))
     usable = F.coalesce(
         F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
         & F.exists("embedding", lambda v: v != 0), F.lit(False))
-    points = stored(rows.filter(usable).groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")), "vectors")
+    points = stored(rows.filter(usable).groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")).filter("vec_id IS NOT NULL"), "vectors")
     blocks, cell_pairs = _cells(points, spark, min_cosine)
-    tree_schema = "dim INT, cell INT, part INT, vec_id BIGINT, embedding ARRAY<FLOAT>, copies BIGINT, levels ARRAY<INT>"
+    tree_schema = f"dim INT, cell INT, part INT, vec_id BIGINT, embedding ARRAY<{kind}>, copies BIGINT, levels ARRAY<INT>"
 
     def build(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("vec_id", ignore_index=True)
@@ -224,7 +229,7 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     )
     joined = rows.withColumn("usable", usable).alias("r").join(classes.alias("c"), F.col("usable") & (F.col("r.embedding") == F.col("c.embedding")), "left")
     component = F.coalesce("component_id", "vec_id")
-    return joined.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
+    return joined.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), component.alias("component_id"), F.col("vec_id").eqNullSafe(component).alias("kept"))
 
 
 def embedding_components(spark: SparkSession, tables_dir: str) -> DataFrame:

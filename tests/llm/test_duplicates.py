@@ -1,5 +1,7 @@
 """Substring, SimHash and embedding near-duplicates against brute force."""
 
+from collections import Counter
+
 import numpy as np
 import xxhash
 from llm_rows import docs, odd_texts, prose
@@ -96,6 +98,15 @@ def test_vectors_are_linked_by_exact_cosine(spark):
     assert embedding_dedup.near_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_without_an_id_and_in_double_precision(spark):
+    big = 2 ** 53 + 1
+    cosine = 0.9499999997
+    rows = [(big, [1.0, 0.0]), (big + 2, [0.99, 0.01]), (None, [0.0, 1.0]), (None, [1.0, 0.0]), (5, [-1.0, 0.0]), (6, [-cosine, (1 - cosine ** 2) ** 0.5])]
+    got = embedding_dedup.near_vectors(spark.createDataFrame(rows, "vec_id BIGINT, embedding ARRAY<DOUBLE>")).collect()
+    assert Counter(map(tuple, got)) == Counter([
+        (big, 2, big, True), (big + 2, 2, big, False), (None, 0, None, True), (None, 2, big, False), (5, 0, 5, True), (6, 0, 6, True)])
+
+
 def test_lower_thresholds_link_vectors_of_different_cells(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 4)
     rng = np.random.default_rng(3)
