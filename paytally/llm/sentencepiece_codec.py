@@ -52,6 +52,9 @@ class Codec:
         self.pieces = ["" if special[i] else self.model.id_to_piece(i) for i in ids]
         self.ids = {self.pieces[i]: i for i in ids if not special[i] and not byte[i]}
         self.scores = {p: self.model.get_score(i) for p, i in self.ids.items()}
+        # Byte-pair models number their merges; unigram models hold log probabilities, by which this walk would give wrong ids.
+        if not all(score.is_integer() for score in self.scores.values()):
+            raise ValueError("the model is not a byte-pair model")
         self.byte_ids = {int(self.pieces[i][3:5], 16): i for i in ids if byte[i]}
         # What each id adds to a text, in UTF-8.
         self.raw = [p.replace(_SPACE, " ").encode() for p in self.pieces]
