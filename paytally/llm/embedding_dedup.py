@@ -27,6 +27,7 @@ from paytally.llm.storage import read_table, stored
 from paytally.session import ship_package
 
 MIN_COSINE = 0.95
+# Cells have about this many vectors, and blocks at most about twice as many.
 BLOCK_ROWS = 4096
 # Upper bound on the cells, and so on what is collected and sent to each task.
 MAX_CELLS = 512
@@ -34,6 +35,8 @@ RADII = (1.0, 0.5, 0.25, 0.125)
 _SLACK = 1e-9
 # A pair of vectors costs about this many times less in a matrix product than on its own.
 DENSE_GAIN = 32
+# New centres looked for at a time.
+CENTRES = 256
 # Components of vectors gathered at a time to compare pairs on their own; bounds memory for any length.
 CHUNK_VALUES = 1 << 22
 
@@ -50,26 +53,39 @@ def _distance(dots: np.ndarray) -> np.ndarray:
 
 
 def cover_levels(x: np.ndarray, radii=RADII) -> np.ndarray:
-    """For each point and radius, the centre that covers it; centres of one level stay centres below it."""
-    centre, near = np.zeros(len(x), np.int64), _distance(x @ x[0])
+    """For each point and radius, the centre that covers it; centres of one level stay centres below it.
+
+    New centres are taken many at a time from the points that none covers yet,
+    and are further apart than the radius.  Where a level would need more than
+    half the points as centres it prunes nothing, so from there on every point
+    is its own centre.
+    """
+    own = np.arange(len(x))
+    centre, near, centres = np.zeros(len(x), np.int64), _distance(x @ x[0]), 1
     levels = []
     for radius in radii:
-        while near.max() > radius:
-            far = int(near.argmax())
-            d = _distance(x @ x[far])
-            d[far] = 0.0
-            closer = d < near
-            centre[closer], near[closer] = far, d[closer]
-        levels.append(centre.copy())
+        while centres * 2 <= len(x) and len(far := np.flatnonzero(near > radius)[:CENTRES]):
+            apart = _distance(x[far] @ x[far].T) > radius
+            chosen = np.zeros(len(far), bool)
+            for i in range(len(far)):
+                chosen[i] = apart[i, :i][chosen[:i]].all()
+            new = far[chosen]
+            d = _distance(x @ x[new].T)
+            d[new, np.arange(len(new))] = 0.0
+            nearest = d.argmin(axis=1)
+            closer = d[own, nearest] < near
+            centre[closer], near[closer] = new[nearest[closer]], d[own, nearest][closer]
+            centres += len(new)
+        levels.append(centre.copy() if centres * 2 <= len(x) else own)
     for i in range(len(levels) - 2, -1, -1):
         levels[i] = levels[i][levels[i + 1]]
     return np.stack(levels, axis=1)
 
 
-def _nodes(x: np.ndarray, levels: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _nodes(x: np.ndarray, levels: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Per level, the points that are nodes, their covering radii and their parents' places one level up."""
     out, above = [], np.zeros(len(x), np.int64)
-    for column in [*levels.T, np.arange(len(x))]:
+    for column in levels:
         node, place = np.unique(column, return_inverse=True)
         radius = np.zeros(len(node))
         np.maximum.at(radius, place, _distance(np.einsum("ij,ij->i", x, x[column])))
@@ -78,6 +94,17 @@ def _nodes(x: np.ndarray, levels: np.ndarray) -> list[tuple[np.ndarray, np.ndarr
     return out
 
 
+def _useful_levels(x_levels: np.ndarray, y_levels: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The levels of two trees, points last, without those that have over half as many pairs of nodes as the next."""
+    kept = [(np.arange(len(x_levels)), np.arange(len(y_levels)))]
+    pairs = len(x_levels) * len(y_levels)
+    for a, b in zip(x_levels.T[::-1], y_levels.T[::-1], strict=True):
+        if (here := len(np.unique(a)) * len(np.unique(b))) * 2 <= pairs:
+            kept.append((a, b))
+            pairs = here
+    return [a for a, _ in kept[::-1]], [b for _, b in kept[::-1]]
+
+
 def _children(up: np.ndarray, parents: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Nodes sorted by parent, and where each parent's nodes start and how many it has."""
     count = np.bincount(up, minlength=parents)
@@ -92,7 +119,10 @@ def close_pairs(x: np.ndarray, y: np.ndarray, x_levels: np.ndarray, y_levels: np
     """
     reach, chunk = float(np.sqrt(max(0.0, 2.0 - 2.0 * min_cosine))), CHUNK_VALUES // x.shape[1] + 1
     i, j, parents = np.zeros(1, np.int64), np.zeros(1, np.int64), (1, 1)
-    pairs = list(zip(_nodes(x, x_levels), _nodes(y, y_levels), strict=True))
+    x_useful, y_useful = _useful_levels(x_levels, y_levels)
+    pairs = list(zip(_nodes(x, x_useful), _nodes(y, y_useful), strict=True))
+    # Whole rows are first compared in single precision, less the most that rounding can take from a dot product.
+    x_single, y_single, rounding = x.astype(np.float32), y.astype(np.float32), (x.shape[1] + 4) * 2.0**-23
     for depth, ((a, a_radius, a_up), (b, b_radius, b_up)) in enumerate(pairs):
         leaf = depth == len(pairs) - 1
 
@@ -115,11 +145,18 @@ def close_pairs(x: np.ndarray, y: np.ndarray, x_levels: np.ndarray, y_levels: np
             alive = np.zeros(parents, bool)
             alive[i, j] = True
             rows, cols = np.flatnonzero(alive.any(axis=1)[a_up]), np.flatnonzero(alive.any(axis=0)[b_up])
+            y_rows, widest = y_single[b[cols]].T, b_radius[cols].max(initial=0.0)
             for at in range(0, len(rows), 512):
                 r = rows[at:at + 512]
-                keep = near(x[a[r]] @ y[b[cols]].T, a_radius[r][:, None] + b_radius[cols][None, :])
-                r_at, c_at = np.nonzero(keep & alive[np.ix_(a_up[r], b_up[cols])])
-                found.append((r[r_at], cols[c_at]))
+                least = min_cosine if leaf else 1.0 - (a_radius[r, None] + widest + reach + _SLACK) ** 2 / 2.0
+                r_at, c_at = np.nonzero(x_single[a[r]] @ y_rows >= np.float32(least - rounding))
+                r_at, c_at = r[r_at], cols[c_at]
+                open_pair = alive[a_up[r_at], b_up[c_at]]
+                r_at, c_at = r_at[open_pair], c_at[open_pair]
+                for part in range(0, len(r_at), chunk):
+                    r, c = r_at[part:part + chunk], c_at[part:part + chunk]
+                    keep = near(np.einsum("ij,ij->i", x[a[r]], y[b[c]]), a_radius[r] + b_radius[c])
+                    found.append((r[keep], c[keep]))
         i, j = (np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64))
         parents = len(a), len(b)
     return i, j
@@ -152,14 +189,14 @@ def _cells(points: DataFrame, spark: SparkSession, min_cosine: float) -> tuple[D
     cells = sizes.toPandas().sort_values(["dim", "cell"])
     close = []
     for dim, g in cells.groupby("dim"):
-        parts = (g.rows // BLOCK_ROWS + 1).tolist()
+        parts = (g.rows // (2 * BLOCK_ROWS) + 1).tolist()
         ids, radius = g.cell.tolist(), g.radius.to_numpy()
         dots = by_dim[dim][ids] @ by_dim[dim][ids].T if dim in by_dim else np.ones((1, 1))
         reach = radius[:, None] + radius[None, :] + np.sqrt(max(0.0, 2 - 2 * min_cosine)) + _SLACK
         for i, j in zip(*np.nonzero(np.triu(_distance(dots) <= reach)), strict=True):
             close.append((int(dim), int(ids[i]), int(ids[j]), int(parts[i]), int(parts[j])))
     pairs = spark.createDataFrame(close, "dim INT, a_cell INT, b_cell INT, a_parts INT, b_parts INT")
-    parts = spark.createDataFrame([(int(r.dim), int(r.cell), int(r.rows // BLOCK_ROWS + 1)) for r in cells.itertuples()], "dim INT, cell INT, parts INT")
+    parts = spark.createDataFrame([(int(r.dim), int(r.cell), int(r.rows // (2 * BLOCK_ROWS) + 1)) for r in cells.itertuples()], "dim INT, cell INT, parts INT")
     blocked = placed.join(F.broadcast(parts), ["dim", "cell"]).withColumn("part", F.expr("pmod(xxhash64(vec_id, 1), parts)").cast("int"))
     return blocked.drop("away", "parts"), pairs
 

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 import xxhash
 from llm_rows import docs, odd_texts, prose
 
@@ -137,3 +138,13 @@ def test_empty_and_repeated_documents(spark):
     assert simhash.near_duplicates(table.limit(0)).count() == 0
     assert [r.n_removed for r in substring_dedup.without_repeats(table, 2).collect()] == [0, 0, 0]
     assert {r.component_id for r in simhash.near_duplicates(table).collect()} == {5}
+
+
+@pytest.mark.parametrize(("clusters", "spread"), [(1, 0.2), (20, 0.02), (300, 0.02), (300, 0.2)])
+@pytest.mark.parametrize("min_cosine", [0.95, 0.3])
+def test_tree_walk_finds_the_pairs_of_a_full_comparison(clusters, spread, min_cosine):
+    rng = np.random.default_rng(clusters)
+    centres = rng.normal(size=(clusters, 8))
+    x, y = (embedding_dedup._unit(centres[rng.integers(0, clusters, n)] + spread * rng.normal(size=(n, 8))) for n in (900, 400))
+    i, j = embedding_dedup.close_pairs(x, y, embedding_dedup.cover_levels(x), embedding_dedup.cover_levels(y), min_cosine)
+    assert sorted(zip(i.tolist(), j.tolist())) == list(zip(*(at.tolist() for at in np.nonzero(x @ y.T >= min_cosine))))
