@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -41,6 +41,29 @@ UNITS = [re.compile(p.replace("S", _SPACE)) for p in (
     rf"S*[^\W\d_{_SIGNS}]+|S*(?:(?!S)[\W\d_{_SIGNS}])+|S+", "S*[^S]+|S+", "(?s:.+)")]
 
 
+class Words(dict):
+    """Ids of words as packed 32-bit numbers, found out when first asked for.
+
+    When full it starts anew and keeps the words before as ``older``; one that
+    occurs again moves back.  Packed ids are no objects that Python's garbage
+    collector must visit, and those of a text are joined at once.
+    """
+
+    def __init__(self, find: Callable[[str], list[int]]):
+        super().__init__()
+        self.find = find
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word) or np.array(self.find(word), np.int32).tobytes()
+        if len(word) <= WORD_CHARS:
+            if len(self) >= WORDS_KEPT:
+                self.older = dict(self)
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class Codec:
     """Encoder and decoder of one byte-pair SentencePiece model, given as the bytes of its file."""
 
@@ -64,17 +87,16 @@ class Codec:
         self.window = max(map(len, self.ids))
         # The finest way to cut a text that cuts no piece of this model.
         self.units = next(u for u in UNITS if all(len(u.findall(p)) == 1 for p in self.ids))
-        # Pieces that the model really makes when their text stands alone.
-        self.whole = {p for p in self.ids if self._merged(p) == [p]}
+        # Pieces that the model really makes when their text stands alone, each with the
+        # pieces that were found before it and whether the two stay apart.
+        self.whole: dict[str, dict[str, bool]] = {p: {} for p in self.ids if self._merged(p) == [p]}
+        self.pairs = 0
         # For the last three characters of a piece, the lengths to look for, longest first.
         self.lengths: dict[str, tuple[int, ...]] = {}
         for n in sorted({len(p) for p in self.whole if len(p) > 2}):
             for ending in {p[-3:] for p in self.whole if len(p) == n}:
                 self.lengths[ending] = (n, *self.lengths.get(ending, (2, 1)))
-        self.apart: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, list[int]] = {}
-        # The words remembered before these; one that occurs again moves up.
-        self.older: dict[str, list[int]] = {}
+        self.words = Words(self._ids_of)
 
     def _merged(self, text: str) -> list[str]:
         """What the model's merges make of a short text: best score first, leftmost of equals."""
@@ -88,29 +110,37 @@ class Codec:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def _stay_apart(self, pair: tuple[str, str]) -> bool:
+    def _stay_apart(self, before: str, piece: str) -> bool:
         """Whether two pieces written together are encoded as just these two."""
-        if len(self.apart) >= WORDS_KEPT:
-            self.apart.clear()
-        self.apart[pair] = known = self._merged(pair[0] + pair[1]) == list(pair)
-        return known
+        if self.pairs >= WORDS_KEPT:
+            for known in self.whole.values():
+                known.clear()
+            self.pairs = 0
+        self.pairs += 1
+        self.whole[piece][before] = apart = self._merged(before + piece) == [before, piece]
+        return apart
 
     def segments(self, text: str) -> Iterator[str]:
         """The pieces of a normalised text, each as soon as it is final."""
         # ends[i] is the last piece of the segmentation of the i characters after the final part.
-        ends, done, window, whole, apart = [""], 0, self.window, self.whole, self.apart
+        ends, done, window, whole, lengths = [""], 0, self.window, self.whole, self.lengths
         for i in range(1, len(text) + 1):
-            for n in self.lengths.get(text[max(i - 3, 0):i], (2, 1)):
+            for n in lengths.get(text[i - 3 if i > 3 else 0:i], (2, 1)):
                 if n > i - done:
                     continue
                 piece = text[i - n:i]
-                if n == 1 or piece in whole:
-                    before = ends[i - n - done]
-                    if not before:
-                        break
-                    known = apart.get(pair := (before, piece))
-                    if known or known is None and self._stay_apart(pair):
-                        break
+                pairs = whole.get(piece)
+                if pairs is None:
+                    if n > 1:
+                        continue
+                    # A character that is no piece is still a segment.
+                    pairs = whole[piece] = {}
+                before = ends[i - n - done]
+                if not before:
+                    break
+                apart = pairs.get(before)
+                if apart or apart is None and self._stay_apart(before, piece):
+                    break
             ends.append(piece)
             if i % window == 0 and len(ends) > 4 * window:
                 open_ends = set(range(len(ends) - window, len(ends)))
@@ -140,19 +170,9 @@ class Codec:
             ids += [known] if known is not None else [self.byte_ids.get(b, self.unknown) for b in piece.encode()]
         return ids
 
-    def encode(self, text: str) -> list[int]:
-        out: list[int] = []
-        words = self.words
-        for unit in self.units.findall(self.model.normalize(text)):
-            ids = words.get(unit)
-            if ids is None:
-                ids = self.older.get(unit) or self._ids_of(unit)
-                if len(unit) <= WORD_CHARS:
-                    if len(words) >= WORDS_KEPT:
-                        self.older, self.words = words, (words := {})
-                    words[unit] = ids
-            out += ids
-        return out
+    def encode(self, text: str) -> np.ndarray:
+        units = self.units.findall(self.model.normalize(text))
+        return np.frombuffer(b"".join(map(self.words.__getitem__, units)), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The text that the ids stand for; bytes that form no character become U+FFFD."""
@@ -186,7 +206,7 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                ids = [np.array(coder.encode(t.as_py() or ""), np.int32) for t in part.column("text")]
+                ids = [coder.encode(t.as_py() or "") for t in part.column("text")]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id BIGINT, ids ARRAY<INT>")
