@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from paytally.session import run_dir, shared_dir
 _SNAPSHOT = re.compile(r"^v(\d{6})$")
 # The list of input files that a snapshot added, stored beside it under the same number.
 _FILE_LIST = re.compile(r"^f(\d{6})$")
+MOVES_AT_ONCE = 16
 
 
 def _fs(spark: SparkSession, path: str):
@@ -61,15 +63,20 @@ def partition_files(spark: SparkSession, root: str, columns: Sequence[str]) -> l
     return [(p, *[part.partition("=")[2] for part in p.split("/")[-1 - len(columns):-1]]) for p in paths]
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Move a file in one step, in place of any file of that name."""
+def move_files(spark: SparkSession, moves: Sequence[tuple[str, str]]) -> None:
+    """Move files, given as ``(source, target)``: each in one step, in place of any file of its new name."""
+    if not moves:
+        return
     jvm = spark.sparkContext._jvm
     hadoop, path = jvm.org.apache.hadoop.fs, jvm.org.apache.hadoop.fs.Path
-    context = hadoop.FileContext.getFileContext(path(source).toUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    context.mkdir(path(target).getParent(), hadoop.permission.FsPermission.getDirDefault(), True)
+    context = hadoop.FileContext.getFileContext(path(moves[0][0]).toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    for folder in sorted({target.rpartition("/")[0] for _, target in moves}):
+        context.mkdir(path(folder), hadoop.permission.FsPermission.getDirDefault(), True)
     replace = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     replace[0] = hadoop.Options.Rename.OVERWRITE
-    context.rename(path(source), path(target), replace)
+    # A move is mostly waiting for the file system.
+    with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+        list(pool.map(lambda move: context.rename(path(move[0]), path(move[1]), replace), moves))
 
 
 def _snapshots(spark: SparkSession, root: str, committed: bool = True, folder: re.Pattern = _SNAPSHOT) -> list[int]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytally.sources.archive import day_file_prefix
-from paytally.sources.tables import move, partition_files, path_exists
+from paytally.sources.tables import move_files, partition_files, path_exists
 
 
 def overwrite_partitions(df: DataFrame, target: str, *partition_cols: str) -> None:
@@ -73,21 +73,27 @@ def current_table_sink(target: str, schema: str, transform: Callable[[DataFrame]
 
 
 def day_files_sink(archive_root: str, file_offsets: int = 1 << 20):
-    """foreachBatch function: write ``(day, seq, value)`` as lines of the archive's daily text files, in order of ``seq``.
+    """foreachBatch function: write ``(day, seq, value)`` as lines of the archive's daily text files, each in order of ``seq``.
 
-    Each micro-batch adds one file for each day and range of ``file_offsets``
-    topic offsets.  Files are written beside the archive and then moved to their
-    place, whose name depends on the messages alone: a batch that runs again
-    replaces them.
+    Each micro-batch adds one file for a day, or several of about
+    ``file_offsets`` messages if the day has more; how far apart their offsets
+    lie does not matter.  Files are written beside the archive and then moved to
+    their place, whose name depends on the messages alone: a batch that runs
+    again replaces them.
     """
     staging = f"{archive_root.rstrip('/')}-staging"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parts = ["day", "part"]
-        lines = batch.withColumn("part", F.floor(F.col("seq") / file_offsets)).repartition(*parts).sortWithinPartitions(*parts, "seq")
-        lines.select(*parts, "value").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*parts).text(staging)
-        for path, day, part in partition_files(batch.sparkSession, staging, parts):
-            move(batch.sparkSession, path, f"{archive_root.rstrip('/')}/{day_file_prefix(day)}-{batch_id:08d}{int(part):010d}.json")
+        # One row for each day.
+        days = batch.groupBy("day").agg(F.ceil(F.count(F.lit(1)) / file_offsets).alias("files"))
+        lines = batch.join(F.broadcast(days), "day", "left").withColumn("file", F.format_string("%s-%d", F.col("day").cast("string"), F.expr("pmod(xxhash64(seq), files)")))
+        placed = lines.repartition("file").sortWithinPartitions("file", "seq").select("file", "value")
+        placed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("file").text(staging)
+        moves = []
+        for path, file in partition_files(batch.sparkSession, staging, ["file"]):
+            day, _, part = file.rpartition("-")
+            moves.append((path, f"{archive_root.rstrip('/')}/{day_file_prefix(day)}-{batch_id:08d}{int(part):010d}.json"))
+        move_files(batch.sparkSession, moves)
 
     return write
 

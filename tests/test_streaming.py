@@ -306,6 +306,20 @@ def test_archive_files_are_replaced_when_a_batch_runs_again(spark, scratch_dir):
     assert read_lines_text(spark, f"{scratch_dir}/archive").count() == 15
 
 
+def test_number_of_archive_files_follows_the_messages_and_not_their_offsets(spark, scratch_dir):
+    from paytally.sources.archive import read_lines_text
+    from paytally.streaming.sinks import day_files_sink
+
+    rows = spark.createDataFrame([(dt.date(2015, 1, 1 + i % 2), i << 30, str(i)) for i in range(60)], "day DATE, seq BIGINT, value STRING")
+    day_files_sink(f"{scratch_dir}/few")(rows, 0)
+    day_files_sink(f"{scratch_dir}/many", file_offsets=10)(rows, 0)
+    few, many = (read_lines_text(spark, f"{scratch_dir}/{name}") for name in ("few", "many"))
+    assert len(few.inputFiles()) == 2 < len(many.inputFiles()) <= 6
+    for lines in (few, many):
+        got = [(r.file_path[:22], r.value) for r in lines.collect()]
+        assert sorted(got) == sorted((f"2015_01/pay_2015_01_0{1 + i % 2}", str(i)) for i in range(60))
+
+
 def test_user_days_add_up_to_the_landed_payments(spark):
     from conftest import tables_dir
     from pyspark.sql import functions as F
