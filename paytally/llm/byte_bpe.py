@@ -18,9 +18,9 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -45,6 +45,9 @@ CHUNK_WORDS = 1 << 21
 # Distinct words whose ids a task remembers.
 KNOWN_WORDS = 1 << 18
 
+# Most bytes that a Python worker is handed at once: by default Spark hands over 10,000 rows, however long their lists of ids are.
+BATCH_CONF = ("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
+
 # A row is either a text (doc_id, places) or those of a chunk's words that share a bucket (places, bucket, sizes, words).
 _PLACES_SCHEMA = "chunk BIGINT, doc_id BIGINT, places BINARY, bucket INT, sizes BINARY, words BINARY"
 
@@ -136,6 +139,7 @@ def encode(docs: DataFrame, ranks: bytes, chunk_words: int = CHUNK_WORDS) -> Dat
     executors need no copy of their file.
     """
     ship_package(docs.sparkSession)
+    docs.sparkSession.conf.set(*BATCH_CONF)
     table = _split(docs, chunk_words)
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,9 +155,9 @@ def encode(docs: DataFrame, ranks: bytes, chunk_words: int = CHUNK_WORDS) -> Dat
                 ids = []
                 for a, b in zip(ends[:-1], ends[1:], strict=True):
                     if (word := text[a:b]) not in known:
-                        known[word] = code(word.decode())
+                        known[word] = array("i", code(word.decode())).tobytes()
                     ids.append(known[word])
-                rows.append((_packed(np.fromiter(map(len, ids), np.int32, len(ids))), _packed(np.fromiter(chain.from_iterable(ids), np.int32))))
+                rows.append((_packed(np.fromiter(map(len, ids), np.int32, len(ids)) // 4), _packed(np.frombuffer(b"".join(ids), np.int32))))
             if rows:
                 yield pa.RecordBatch.from_arrays([
                     batch.column("chunk"), batch.column("bucket"), *(pa.array(c, pa.binary()) for c in zip(*rows, strict=True))], ["chunk", "bucket", "sizes", "ids"])
@@ -171,10 +175,15 @@ def encode(docs: DataFrame, ranks: bytes, chunk_words: int = CHUNK_WORDS) -> Dat
         at = np.empty(len(listed_at), np.int32)
         at[listed_at] = np.arange(len(at))
         ids = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(joined(coded, "sizes"))), pa.int32()), pa.array(joined(coded, "ids")))
-        places = [_unpacked(p) for p in texts["places"].to_pylist()]
-        found = ids.take(pa.array(at[np.concatenate([np.zeros(0, np.int32), *places])]))
-        ends = np.cumsum([0, *map(len, places)])
-        return pa.table({"doc_id": texts["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(found.offsets.to_numpy()[ends]), found.flatten())})
+
+        def ids_of(texts: pa.Table) -> pa.Table:
+            places = [_unpacked(p) for p in texts["places"].to_pylist()]
+            found = ids.take(pa.array(at[np.concatenate([np.zeros(0, np.int32), *places])]))
+            ends = np.cumsum([0, *map(len, places)])
+            return pa.table({"doc_id": texts["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(found.offsets.to_numpy()[ends]), found.flatten())})
+
+        # A few texts at a time, as their ids take far more room than their places.
+        return pa.concat_tables(ids_of(texts.slice(start, 256)) for start in range(0, max(len(texts), 1), 256))
 
     rows = table.select("chunk", "doc_id", "places", "bucket")
     return rows.groupBy("chunk").cogroup(coded.groupBy("chunk")).applyInArrow(join_ids, "doc_id BIGINT, ids ARRAY<INT>")
@@ -187,6 +196,7 @@ def decode(tokens: DataFrame, ranks: bytes) -> DataFrame:
     bytes and not a string.
     """
     ship_package(tokens.sparkSession)
+    tokens.sparkSession.conf.set(*BATCH_CONF)
     schema = tokens.select("*", F.lit(b"").alias("bytes")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,8 +3,10 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import tiktoken
 from llm_rows import docs, odd_texts
+from pyspark.sql import functions as F
 
 from paytally.llm import byte_bpe
 
@@ -32,3 +34,14 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, scratch_dir):
 def test_null_ids_decode_to_nothing(spark):
     tokens = spark.createDataFrame([(1, None), (2, []), (3, [0])], "doc_id INT, ids ARRAY<INT>")
     assert [bytes(r.bytes) for r in sorted(byte_bpe.decode(tokens, byte_bpe.read_ranks()).collect())] == [b"", b"", b"!"]
+
+
+def test_long_lists_of_ids_reach_python_workers_a_few_megabytes_at_once(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], ["n_rows", "n_bytes"])
+
+    texts = spark.range(0, 1000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit(" word"), 4000).alias("text"))
+    got = byte_bpe.encode(texts, byte_bpe.read_ranks()).mapInArrow(sizes, "n_rows BIGINT, n_bytes BIGINT").collect()
+    assert sum(r.n_rows for r in got) == 1000
+    assert max(r.n_bytes for r in got) < 5 << 20
